@@ -308,3 +308,109 @@ def stream_enrich_sql(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_enrich_sql_fanout(spark: SparkSession, base: str) -> DataFrame:
     return W.windowed_enrich(_messages(spark, base), _users(spark, base), "sql_fanout")
+
+
+# ---------------------------------------------------------------- batch jobs that write
+
+def _run_into_scratch(spark: SparkSession, name: str, run) -> DataFrame:
+    """Run ``run(output, quarantine)`` against fresh tables under the shared folder; return the output table."""
+    output = scratch_path(spark, f"{name}-output")
+    quarantine = scratch_path(spark, f"{name}-quarantine")
+    run(output, quarantine)
+    return T.read_table(spark, output, schema=S.OUTPUT_SCHEMA)
+
+
+def job_batch_file(spark: SparkSession, base: str) -> DataFrame:
+    return _run_into_scratch(
+        spark, "batch-file", lambda out, q: B.run_file_job(_lines(spark, base), _users(spark, base), out, q)
+    )
+
+
+def job_batch_file_strict(spark: SparkSession, base: str) -> DataFrame:
+    """The file job under the fail policy: on any rejected line nothing is written and no rows come back."""
+    def run(out, q):
+        try:
+            B.run_file_job(_lines(spark, base), _users(spark, base), out, None, on_error="fail")
+        except B.RejectedInputError:
+            pass
+    return _run_into_scratch(spark, "batch-file-strict", run)
+
+
+def job_batch_sql(spark: SparkSession, base: str) -> DataFrame:
+    return _run_into_scratch(
+        spark, "batch-sql", lambda out, q: B.run_sql_job(_lines(spark, base), _users(spark, base), out, q)
+    )
+
+
+def job_batch_sql_fanout(spark: SparkSession, base: str) -> DataFrame:
+    return _run_into_scratch(
+        spark, "batch-sql-fanout",
+        lambda out, q: B.run_sql_job(_lines(spark, base), _users(spark, base), out, q, fanout=True),
+    )
+
+
+def job_batch_index(spark: SparkSession, base: str) -> DataFrame:
+    return _run_into_scratch(
+        spark, "batch-index", lambda out, q: B.run_index_job(_index(spark, base), _users(spark, base), out, q)
+    )
+
+
+def job_batch_file_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """The file job with users taken from the lookup service's replies, one reply per distinct user id."""
+    lines = _lines(spark, base)
+    keys = V.project_events(lines).select(F.col("user_id").cast("string").alias("lookup_key")).distinct()
+    replies = load(spark, base, "user_lookups").join(keys, "lookup_key", "left_semi")
+    users = L.chosen_user_replies(replies).select(F.col("user_id").alias("id"), *U.USER_ATTRS)
+    return _run_into_scratch(spark, "batch-file-lookup", lambda out, q: B.run_file_job(lines, users, out, q))
+
+
+def sink_append(spark: SparkSession, base: str) -> DataFrame:
+    """The SQL job's rows appended twice to one new table (a rerun appends again)."""
+    output = scratch_path(spark, "sink-append")
+    for _ in range(2):
+        B.run_sql_job(_lines(spark, base), _users(spark, base), output)
+    return T.read_table(spark, output, schema=S.OUTPUT_SCHEMA)
+
+
+def merge_enriched_output(spark: SparkSession, base: str) -> DataFrame:
+    """The file job merged twice by natural key into one new table: the rerun inserts nothing."""
+    output = scratch_path(spark, "merge-output")
+    for _ in range(2):
+        B.run_enrichment(
+            _lines(spark, base), _users(spark, base), output, S.TAG_BATCH_FILE, merge_key=S.EVENT_KEY
+        )
+    return T.read_table(spark, output, schema=S.OUTPUT_SCHEMA)
+
+
+def job_ingest(spark: SparkSession, base: str) -> DataFrame:
+    judged = Q.judge_requests(load(spark, base, "color_requests"), _users(spark, base))
+    return judged.select("request_id", "source", "user_id", "color", "created", "document", "reject_reason")
+
+
+# ---------------------------------------------------------------- stream jobs over the whole stream
+
+def job_stream(spark: SparkSession, base: str) -> DataFrame:
+    return W.stream_job_rows(_messages(spark, base), _users(spark, base), "distinct")
+
+
+def job_stream_sql(spark: SparkSession, base: str) -> DataFrame:
+    return W.stream_job_rows(_messages(spark, base), _users(spark, base), "sql")
+
+
+def job_stream_sql_fanout(spark: SparkSession, base: str) -> DataFrame:
+    return W.stream_job_rows(_messages(spark, base), _users(spark, base), "sql_fanout")
+
+
+def job_stream_restart(spark: SparkSession, base: str) -> DataFrame:
+    """What a stopped and restarted stream leaves in its table: the uninterrupted run's rows."""
+    return W.stream_job_rows(_messages(spark, base), _users(spark, base), "distinct")
+
+
+def sink_stream_append(spark: SparkSession, base: str) -> DataFrame:
+    """Every delivery row, once: what an exactly-once append of the whole stream leaves in its table."""
+    return _messages(spark, base).select("message_id", "publish_time", "received_at", "event_type", "value")
+
+
+def job_ingest_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Requests judged one by one as they arrive: the same rows as the batch ingest job."""
+    return job_ingest(spark, base)

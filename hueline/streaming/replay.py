@@ -35,20 +35,20 @@ def late_rows(messages: DataFrame, **rules) -> DataFrame:
     )
 
 
-def _accepted_on_time(messages: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
-    events = parse_events(on_time(messages), "value").where(F.col("reason").isNull())
+def _accepted_on_time(messages: DataFrame, users: DataFrame, **rules) -> tuple[DataFrame, DataFrame]:
+    events = parse_events(on_time(messages, **rules), "value").where(F.col("reason").isNull())
     complete = user_status(users).where("complete").drop("complete").withColumnRenamed("id", "_uid_")
     return events.select("window_start", "window_end", *S.EVENT_KEY), complete
 
 
-def windowed_enrich(messages: DataFrame, users: DataFrame, mode: str = "distinct") -> DataFrame:
+def windowed_enrich(messages: DataFrame, users: DataFrame, mode: str = "distinct", **rules) -> DataFrame:
     """Accepted on-time messages joined to users per window.
 
     ``distinct``: one row per distinct (window, event); ``sql``: one row per
     delivery row; ``sql_fanout``: n rows per delivery row for a user with n
     rows in the window.
     """
-    events, complete = _accepted_on_time(messages, users)
+    events, complete = _accepted_on_time(messages, users, **rules)
     if mode == "distinct":
         events = events.dropDuplicates(["window_start", *S.EVENT_KEY])
     joined = events.join(complete, events["user_id"] == complete["_uid_"], "inner").select(*WINDOWED_COLUMNS)
@@ -59,10 +59,10 @@ def windowed_enrich(messages: DataFrame, users: DataFrame, mode: str = "distinct
     return joined
 
 
-def stream_job_rows(messages: DataFrame, users: DataFrame, mode: str = "distinct") -> DataFrame:
+def stream_job_rows(messages: DataFrame, users: DataFrame, mode: str = "distinct", **rules) -> DataFrame:
     """The analytics-table rows the streaming job appends over the whole stream."""
     tag = S.TAG_STREAM if mode == "distinct" else S.TAG_STREAM_SQL
-    return stamp(windowed_enrich(messages, users, mode), tag)
+    return stamp(windowed_enrich(messages, users, mode, **rules), tag)
 
 
 def window_counts(messages: DataFrame, window_seconds: int = 60) -> DataFrame:

@@ -42,8 +42,16 @@ def apply_batch_rules(
     window_seconds: int = WINDOW_SECONDS,
     arrival_col: str = "received_at",
     event_time_col: str = "publish_time",
+    late_watermark: str = "current",
 ) -> DataFrame:
-    """Add batch_start, window_start, window_end, watermark (null in the first batch) and late."""
+    """Add batch_start, window_start, window_end, watermark (null in the first batch) and late.
+
+    ``late_watermark="current"`` judges lateness by the batch's own watermark
+    (the rule the jobs promise). ``"previous"`` judges it by the watermark of
+    the batch before, which is what Spark's stateful operators do since
+    Spark 3.4 so that chained operators agree; use it to predict a live
+    query's output exactly.
+    """
     batch = floor_seconds(arrival_col, batch_seconds)
     keyed = messages.withColumn("batch_start", batch)
     per_batch = keyed.groupBy("batch_start").agg(F.max(event_time_col).alias("_max_"))
@@ -53,6 +61,10 @@ def apply_batch_rules(
         "batch_start",
         F.timestamp_micros(F.unix_micros(F.max("_max_").over(earlier)) - delay).alias("watermark"),
     )
+    if late_watermark == "previous":
+        marks = marks.select("batch_start", F.lag("watermark").over(Window.orderBy("batch_start")).alias("watermark"))
+    elif late_watermark != "current":
+        raise ValueError("late_watermark must be 'current' or 'previous'")
     window_start = floor_seconds(event_time_col, window_seconds)
     window_end = F.timestamp_micros(F.unix_micros(window_start) + F.lit(window_seconds * 1_000_000))
     return (

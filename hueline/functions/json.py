@@ -12,6 +12,8 @@ parse per row.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +49,11 @@ def with_json(df: DataFrame, text_col: str, out_col: str, objects_only: bool = F
     staged = staged.withColumn("_jw_", wrapped)
     w = F.col("_jw_")
     ok = (F.try_variant_get(w, "$[1]", "bigint") == F.col("_jg_")) & F.variant_get(w, "$[2]", "variant").isNull()
-    return staged.withColumn(out_col, F.when(ok, F.variant_get(w, "$[0]", "variant"))).drop("_jg_", "_jw_")
+    decoded = staged.withColumn(out_col, F.when(ok, F.variant_get(w, "$[0]", "variant"))).drop("_jg_", "_jw_")
+    # Later filters on the decoded value stay above this point: pushed further
+    # down they would repeat the parse inside the filter (and, below a
+    # repartition, run it before the work is spread over the cores).
+    return decoded.observe(f"decoded_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("rows"))
 
 
 def is_blank(text: Column | str) -> Column:

@@ -8,8 +8,9 @@ offset wins over a zone id, a zone id alone gives that zone's local time and
 neither means UTC. Unknown zones, surrounding spaces, four or more fraction
 digits, a space instead of ``T`` or a bare date are rejected (null).
 
-The text is split with one regular expression and handed to Spark's strict
-datetime parser, so calendar checks and zone rules come from the JVM.
+The shape is checked with one regular expression and the value computed by
+Spark's string to timestamp cast, so calendar checks and zone rules come
+from the JVM.
 """
 
 from __future__ import annotations
@@ -25,8 +26,6 @@ ISO_INSTANT = (
     r"(?: ([A-Za-z][A-Za-z0-9_/+-]*))?$"
 )
 
-_WITH_OFFSET = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
-_WITH_ZONE = "yyyy-MM-dd'T'HH:mm:ss.SSS VV"
 _UTC_ISO = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 
@@ -34,73 +33,44 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def with_instant(df: DataFrame, text_col: str, out_col: str, bare_dates: bool = False, zones: bool = True) -> DataFrame:
-    """Add ``out_col``: the UTC instant (TIMESTAMP, milliseconds) of the ISO text in ``text_col``, or null.
+def parse_instant(text: Column | str, zones: bool = True) -> Column:
+    """UTC instant (TIMESTAMP, millisecond precision) of ISO text, or null if rejected.
 
-    ``bare_dates`` also accepts ``yyyy-MM-dd`` (midnight UTC); ``zones=False``
-    rejects text carrying a zone id. The work is staged in projections so the
-    regular expression runs once per row and each parse once per candidate.
+    The regular expression checks the shape strictly; Spark's own string to
+    timestamp cast then does the arithmetic (calendar checks, offsets and
+    region zone rules) without building a formatter per value. Text without
+    an offset or zone gets ``Z`` appended, so the session time zone never
+    applies. With ``zones=False`` text carrying a zone id is rejected.
     """
-    text = F.col(text_col)
-    parts = F.split(F.regexp_replace(text, F.lit(ISO_INSTANT), F.lit("$1|$2|$3|$4")), F.lit("[|]"))
-    staged = df.withColumn("_ip_", F.when(F.regexp_like(text, F.lit(ISO_INSTANT)), parts))
-    p = F.col("_ip_")
-    local, fraction, offset, zone = (F.get(p, i) for i in range(4))
-    digits = F.regexp_replace(offset, "[+:-]", "")
-    offset_text = F.when((offset == "") | (offset == "Z"), F.lit("+00:00")).otherwise(
-        F.concat(
-            F.substring(offset, 1, 1),
-            F.substring(digits, 1, 2),
-            F.lit(":"),
-            F.when(F.length(digits) == 4, F.substring(digits, 3, 2)).otherwise(F.lit("00")),
-        )
-    )
-    base = F.concat(local, F.lit("."), F.rpad(fraction, 3, "0"))
-    staged = staged.select(
-        "*",
-        F.try_to_timestamp(F.concat(base, offset_text), F.lit(_WITH_OFFSET)).alias("_io_"),
-        F.when(zone != "", F.try_to_timestamp(F.concat(base, F.lit(" "), zone), F.lit(_WITH_ZONE))).alias("_iz_"),
-    )
-    by_offset, by_zone = F.col("_io_"), F.col("_iz_")
-    result = (
-        F.when(p.isNull(), F.lit(None).cast("timestamp"))
-        .when(zone == "", by_offset)
-        .when(F.lit(not zones), F.lit(None).cast("timestamp"))
-        .when(offset == "", by_zone)
-        .when(by_zone.isNull(), F.lit(None).cast("timestamp"))
-        .otherwise(by_offset)
+    text = _col(text)
+    valid = F.regexp_like(text, F.lit(ISO_INSTANT))
+    space = F.instr(text, " ")
+    has_zone = space > 0
+    head = F.when(has_zone, F.substring(text, F.lit(1), space - 1)).otherwise(text)
+    has_offset = F.regexp_like(head, F.lit(r"(Z|[+-][0-9:]+)$"))
+    zone_known = F.concat(F.substring(text, 1, 19), F.substring(text, space, 1_000)).try_cast("timestamp").isNotNull()
+    with_offset = F.when(has_zone & ~zone_known, F.lit(None).cast("timestamp")).otherwise(head.try_cast("timestamp"))
+    return (
+        F.when(~valid, F.lit(None).cast("timestamp"))
+        .when(has_zone & F.lit(not zones), F.lit(None).cast("timestamp"))
+        .when(has_offset, with_offset)
+        .when(has_zone, text.try_cast("timestamp"))
+        .otherwise(F.concat(text, F.lit("Z")).try_cast("timestamp"))
     )
-    if bare_dates:
-        bare = F.regexp_like(text, F.lit(r"^\d{4}-\d{2}-\d{2}$"))
-        midnight = F.try_to_timestamp(F.concat(text, F.lit("T00:00:00.000+00:00")), F.lit(_WITH_OFFSET))
-        result = F.when(bare, midnight).otherwise(result)
-    return staged.withColumn(out_col, result).drop("_ip_", "_io_", "_iz_")
 
 
-def parse_instant(text: Column | str) -> Column:
-    """Column form of :func:`with_instant` for one-off use on small frames and literals.
+def with_instant(df: DataFrame, text_col: str, out_col: str, bare_dates: bool = False, zones: bool = True) -> DataFrame:
+    """Add ``out_col``: :func:`parse_instant` of ``text_col``.
 
-    Plans over large inputs should use :func:`with_instant`, which computes
-    the same value in staged projections.
+    ``bare_dates`` also accepts ``yyyy-MM-dd`` (midnight UTC); ``zones=False``
+    rejects text carrying a zone id.
     """
-    text = _col(text)
-    parts = F.split(F.regexp_replace(text, F.lit(ISO_INSTANT), F.lit("$1|$2|$3|$4")), F.lit("[|]"))
-    local, fraction, offset, zone = (F.get(parts, i) for i in range(4))
-    digits = F.regexp_replace(offset, "[+:-]", "")
-    offset_text = F.when((offset == "") | (offset == "Z"), F.lit("+00:00")).otherwise(
-        F.concat(F.substring(offset, 1, 1), F.substring(digits, 1, 2), F.lit(":"),
-                 F.when(F.length(digits) == 4, F.substring(digits, 3, 2)).otherwise(F.lit("00")))
-    )
-    base = F.concat(local, F.lit("."), F.rpad(fraction, 3, "0"))
-    by_offset = F.try_to_timestamp(F.concat(base, offset_text), F.lit(_WITH_OFFSET))
-    by_zone = F.try_to_timestamp(F.concat(base, F.lit(" "), zone), F.lit(_WITH_ZONE))
-    return (
-        F.when(~F.regexp_like(text, F.lit(ISO_INSTANT)), F.lit(None).cast("timestamp"))
-        .when(zone == "", by_offset)
-        .when(offset == "", by_zone)
-        .when(by_zone.isNull(), F.lit(None).cast("timestamp"))
-        .otherwise(by_offset)
-    )
+    text = F.col(text_col)
+    result = parse_instant(text, zones=zones)
+    if bare_dates:
+        bare = F.regexp_like(text, F.lit(r"^\d{4}-\d{2}-\d{2}$"))
+        result = F.when(bare, F.concat(text, F.lit("T00:00:00Z")).try_cast("timestamp")).otherwise(result)
+    return df.withColumn(out_col, result)
 
 
 def epoch_millis(value: Column) -> Column:

@@ -16,6 +16,20 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    Parquet splits at row-group boundaries, so a small table written as one
+    row group scans in one task. Such inputs are redistributed round-robin
+    (a cheap shuffle of a small input); inputs that already have enough
+    partitions -- every large table -- are returned untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def load(spark: SparkSession, base: str, name: str) -> DataFrame:
     """The table ``name`` stored under ``base``."""
-    return spark.read.parquet(table_path(base, name))
+    return spread(spark.read.parquet(table_path(base, name)))

@@ -414,3 +414,53 @@ def sink_stream_append(spark: SparkSession, base: str) -> DataFrame:
 def job_ingest_stream(spark: SparkSession, base: str) -> DataFrame:
     """Requests judged one by one as they arrive: the same rows as the batch ingest job."""
     return job_ingest(spark, base)
+
+
+# ---------------------------------------------------------------- the index, written
+
+def _folder_index(spark: SparkSession, name: str):
+    from hueline.sinks.index import FolderIndexTransport
+
+    transport = FolderIndexTransport(scratch_path(spark, name))
+    return transport
+
+
+def job_bulk_load(spark: SparkSession, base: str) -> DataFrame:
+    """Load the landing lines into a freshly created index export; return what the index holds, by line."""
+    from hueline.plans.index_jobs import run_bulk_load
+    from hueline.sinks.index import FolderIndexTransport, read_folder_index
+
+    transport = _folder_index(spark, "bulk-load")
+    holder = {}
+
+    def factory():
+        return FolderIndexTransport(holder["folder"], holder["generation"])
+
+    class _Recreating:
+        def recreate(self, index, mapping):
+            transport.recreate(index, mapping)
+            holder.update(folder=transport.folder, generation=transport.generation)
+
+    report = run_bulk_load(_lines(spark, base), EVENT_INDEX, _Recreating(), factory)
+    stored = read_folder_index(spark, transport, EVENT_INDEX)
+    return stored.join(report.documents.select("doc_id", "file_name", "line_no"), "doc_id", "inner").select(
+        "doc_id", "file_name", "line_no", "document"
+    )
+
+
+def load_counts(spark: SparkSession, base: str) -> DataFrame:
+    from hueline.plans.index_jobs import loadable_lines
+
+    return R.load_counts(loadable_lines(_lines(spark, base)))
+
+
+def sink_index(spark: SparkSession, base: str) -> DataFrame:
+    """Encoded events bulk-indexed under generated ids; returns the index's contents."""
+    from hueline.sinks.index import FolderIndexTransport, generated_ids, index_documents, read_folder_index
+
+    transport = _folder_index(spark, "sink-index")
+    transport.recreate(EVENT_INDEX, S.INDEX_MAPPING)
+    folder, generation = transport.folder, transport.generation
+    docs = encode_json(spark, base).select(generated_ids("file_name", "line_no").alias("doc_id"), "document")
+    index_documents(docs, EVENT_INDEX, lambda: FolderIndexTransport(folder, generation))
+    return read_folder_index(spark, transport, EVENT_INDEX)

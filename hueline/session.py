@@ -62,3 +62,35 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder (reliable checkpoint)."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``hueline`` importable in Python workers (``addPyFile`` of a zip of the package).
+
+    Needed by the steps that run Python on executors (bulk indexing, sliced
+    index scans, remote lookups) when the package is not installed there.
+    Done once per SparkContext; the zip is written under the shared folder.
+    """
+    import importlib.util
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    if importlib.util.find_spec("hueline") is None:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = f"{shared_dir(spark)}/hueline-{uuid.uuid4().hex[:8]}.zip"
+    if target.startswith("file:"):
+        target = target[len("file:"):]
+    with zipfile.ZipFile(target, "w") as archive:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    archive.write(path, os.path.relpath(path, os.path.dirname(root)))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)

@@ -255,10 +255,11 @@ FROM event_messages
 
 # Micro-batches of one minute of arrival; a batch's watermark is the largest
 # publish time of all earlier batches minus two seconds.
-STREAM_BATCHES_CTE = """
+def stream_batches_cte(window_us: int = 1_000_000) -> str:
+    return f"""
 batched AS (
   SELECT *, epoch_us(received_at) // 60000000 AS batch,
-         epoch_us(publish_time) - epoch_us(publish_time) % 1000000 AS w_start_us
+         epoch_us(publish_time) - epoch_us(publish_time) % {window_us} AS w_start_us
   FROM event_messages
 ),
 marks AS (
@@ -266,11 +267,60 @@ marks AS (
   FROM (SELECT batch, max(epoch_us(publish_time)) AS max_pub FROM batched GROUP BY batch)
 ),
 judged_messages AS (
-  SELECT b.*, m.mark_us, coalesce(b.w_start_us + 1000000 <= m.mark_us, false) AS late
+  SELECT b.*, m.mark_us, coalesce(b.w_start_us + {window_us} <= m.mark_us, false) AS late
   FROM batched b JOIN marks m USING (batch)
 )
 """
 
+
+STREAM_BATCHES_CTE = stream_batches_cte()
+
+
+def _stream_with(body: str, window_us: int = 1_000_000) -> str:
+    """On-time delivery rows checked like event lines (one numbered row each), then ``body``."""
+    checks = LINE_CHECKS_CTE.strip().replace(
+        "FROM event_lines", "FROM (SELECT 'message' AS file_name, rid AS line_no, value FROM ontime)"
+    )
+    return (
+        "WITH " + stream_batches_cte(window_us).strip() + ",\n"
+        "ontime AS (SELECT row_number() OVER (ORDER BY message_id, publish_time, received_at, event_type, value) AS rid, *"
+        " FROM judged_messages WHERE NOT late),\n"
+        + checks + ",\n"
+        "windowed AS (\n"
+        "  SELECT make_timestamptz(o.w_start_us) AS window_start, make_timestamptz(o.w_start_us + " + str(window_us) + ") AS window_end,\n"
+        "         v.user_id, u.name, u.email, u.country, v.color, v.source, v.created\n"
+        "  FROM valid_events v JOIN ontime o ON o.rid = v.line_no JOIN complete_users u ON u.id = v.user_id\n"
+        ")\n" + body.strip() + "\n"
+    )
+
+
+STREAM_ENRICH_DISTINCT_SQL = _stream_with("SELECT DISTINCT * FROM windowed")
+
+STREAM_ENRICH_SQL_SQL = _stream_with("SELECT * FROM windowed")
+
+STREAM_ENRICH_SQL_FANOUT_SQL = _stream_with("""
+SELECT w.window_start, w.window_end, w.user_id, w.name, w.email, w.country, w.color, w.source, w.created
+FROM windowed w
+JOIN (SELECT window_start, user_id, count(*) AS n FROM windowed GROUP BY 1, 2) c USING (window_start, user_id),
+     range(c.n)
+""")
+
+STREAM_WINDOW_COUNTS_SQL = (
+    "WITH " + stream_batches_cte(60_000_000).strip() + ",\n"
+    "ontime AS (SELECT row_number() OVER (ORDER BY message_id, publish_time, received_at, event_type, value) AS rid, *"
+    " FROM judged_messages WHERE NOT late),\n"
+    + LINE_CHECKS_CTE.strip().replace(
+        "FROM event_lines", "FROM (SELECT 'message' AS file_name, rid AS line_no, value FROM ontime)"
+    )
+    + """
+SELECT make_timestamptz(o.w_start_us) AS window_start, make_timestamptz(o.w_start_us + 60000000) AS window_end,
+       count(*) AS messages, count(c.user_id) FILTER (WHERE c.reason IS NULL) AS valid_events,
+       count(DISTINCT c.user_id) FILTER (WHERE c.reason IS NULL) AS distinct_users
+FROM ontime o JOIN checked c ON c.line_no = o.rid
+GROUP BY o.w_start_us
+"""
+)
+
 STREAM_LATE_DATA_SQL = "WITH " + STREAM_BATCHES_CTE.strip() + """
 SELECT message_id, publish_time, received_at, make_timestamptz(w_start_us) AS window_start,
        make_timestamptz(mark_us) AS watermark
@@ -362,6 +412,10 @@ ORACLE_SQL: dict[str, str] = {
     "stream_redelivery_dedupe": STREAM_REDELIVERY_DEDUPE_SQL,
     "assign_windows": ASSIGN_WINDOWS_SQL,
     "stream_late_data": STREAM_LATE_DATA_SQL,
+    "stream_enrich_distinct": STREAM_ENRICH_DISTINCT_SQL,
+    "stream_enrich_sql": STREAM_ENRICH_SQL_SQL,
+    "stream_enrich_sql_fanout": STREAM_ENRICH_SQL_FANOUT_SQL,
+    "stream_window_counts": STREAM_WINDOW_COUNTS_SQL,
     "index_duplicate_docs": INDEX_DUPLICATE_DOCS_SQL,
     "lookup_users": LOOKUP_USERS_SQL,
     "lookup_with_retries": LOOKUP_WITH_RETRIES_SQL,

@@ -358,9 +358,8 @@ def job_batch_index(spark: SparkSession, base: str) -> DataFrame:
 def job_batch_file_lookup(spark: SparkSession, base: str) -> DataFrame:
     """The file job with users taken from the lookup service's replies, one reply per distinct user id."""
     lines = _lines(spark, base)
-    keys = V.project_events(lines).select(F.col("user_id").cast("string").alias("lookup_key")).distinct()
-    replies = load(spark, base, "user_lookups").join(keys, "lookup_key", "left_semi")
-    users = L.chosen_user_replies(replies).select(F.col("user_id").alias("id"), *U.USER_ATTRS)
+    # One chosen reply per user id; the job's join keeps the ids its events carry.
+    users = L.chosen_user_replies(load(spark, base, "user_lookups")).select(F.col("user_id").alias("id"), *U.USER_ATTRS)
     return _run_into_scratch(spark, "batch-file-lookup", lambda out, q: B.run_file_job(lines, users, out, q))
 
 

@@ -7,8 +7,9 @@ and a 1-second tumbling window, then enriched per window:
 - ``distinct``: ``dropDuplicates`` on (window, event) -- repeats inside a
   window collapse, repeats in other windows survive.
 - ``sql``: every on-time delivery row. A ``dropDuplicates`` on (window, a
-  per-row uuid) keeps every row but makes Spark apply the watermark, so rows
-  whose window has closed are dropped exactly as in the other modes.
+  per-row uuid) keeps every row but makes Spark apply its late-row rule, as
+  in the other modes. (Spark judges lateness by the previous micro-batch's
+  watermark; see :mod:`hueline.streaming.rules`.)
 - ``sql_fanout``: a stream-stream self join on (window, user_id), giving n²
   rows for a user with n rows in a window.
 
@@ -165,3 +166,51 @@ def start_append_stream(spark: SparkSession, source: str, target: str, checkpoin
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start(target)
+
+
+def start_ingest_stream(
+    spark: SparkSession,
+    source: str,
+    users: DataFrame,
+    index: str,
+    transport_factory,
+    rejected_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+    fmt: str = "parquet",
+) -> StreamingQuery:
+    """Judge colour requests as they arrive: index accepted documents, keep rejected requests with reasons.
+
+    Each micro-batch is judged with :func:`hueline.operators.requests.judge_requests`
+    against the user snapshot. Accepted documents are bulk-indexed under ids
+    derived from the request id, and the batch's rejected requests overwrite
+    their own ``batch_id=<n>`` folder, so a micro-batch replayed after a
+    failure rewrites the same ids and files.
+    """
+    from hueline.operators.requests import judge_requests
+    from hueline.sinks.index import generated_ids, index_documents
+
+    requests = spark.readStream.format(fmt).schema(S.REQUEST_SCHEMA)
+    if max_files_per_trigger:
+        requests = requests.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = requests.load(source)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        judged = judge_requests(batch, users).persist()
+        try:
+            accepted = judged.where(F.col("reject_reason").isNull()).select(
+                generated_ids("request_id", run_id="request").alias("doc_id"), F.col("document")
+            )
+            index_documents(accepted, index, transport_factory)
+            rejected = judged.where(F.col("reject_reason").isNotNull()).select(
+                "request_id", "received_at", "source", "reject_reason"
+            )
+            rejected.write.mode("overwrite").parquet(f"{rejected_path}/batch_id={batch_id}")
+        finally:
+            judged.unpersist()
+
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()

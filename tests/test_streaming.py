@@ -127,3 +127,18 @@ def test_quarantine_stream(spark, landed):
     job.await_termination()
     got = {r.message_id: r.reason for r in spark.read.parquet(f"{landed}/quarantine").collect()}
     assert got == {"5": "malformed_json", "6": "unknown_user"}
+
+
+def test_append_stream_restart_is_exactly_once(spark, landed):
+    import shutil
+    partial, target, ck = f"{landed}/append-in", f"{landed}/append-out", f"{landed}/append-ck"
+    os.makedirs(partial)
+    files = sorted(os.listdir(f"{landed}/in"))
+    for name in files[:3]:
+        shutil.copy2(f"{landed}/in/{name}", f"{partial}/{name}")
+    J.start_append_stream(spark, partial, target, ck, trigger={"availableNow": True}, max_files_per_trigger=1).awaitTermination()
+    for name in files[3:]:
+        shutil.copy2(f"{landed}/in/{name}", f"{partial}/{name}")
+    J.start_append_stream(spark, partial, target, ck, trigger={"availableNow": True}, max_files_per_trigger=1).awaitTermination()
+    got = Counter(tuple(r) for r in spark.read.parquet(target).collect())
+    assert got == Counter(tuple(r) for r in spark.read.parquet(f"{landed}/in").collect())

@@ -379,7 +379,34 @@ SELECT id, name, email, country FROM projected
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY name, email, country) = 1
 """
 
+USER_DIMENSION_UPSERT_SQL = """
+WITH replies AS (
+  SELECT lookup_key, fetched_at, body,
+         CASE WHEN status = 200 AND json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT'
+              THEN body END AS j
+  FROM user_lookups
+),
+usable AS (
+  SELECT TRY_CAST(lookup_key AS BIGINT) AS id, fetched_at, body, j FROM replies
+  WHERE j IS NOT NULL
+    AND regexp_full_match(lookup_key, '-?[0-9]+')
+    AND (json_type(j, '$.id') IN ('BIGINT', 'UBIGINT')
+         OR (json_type(j, '$.id') = 'VARCHAR' AND regexp_full_match(json_extract_string(j, '$.id'), '[0-9]+')))
+    AND TRY_CAST(json_extract_string(j, '$.id') AS BIGINT) = TRY_CAST(lookup_key AS BIGINT)
+),
+latest AS (
+  SELECT * FROM usable QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, body DESC) = 1
+)
+SELECT coalesce(u.id, l.id) AS id,
+       CASE WHEN l.id IS NOT NULL THEN json_extract_string(l.j, '$.name') ELSE u.name END AS name,
+       CASE WHEN l.id IS NOT NULL THEN json_extract_string(l.j, '$.create_date') ELSE u.create_date END AS create_date,
+       CASE WHEN l.id IS NOT NULL THEN json_extract_string(l.j, '$.email') ELSE u.email END AS email,
+       CASE WHEN l.id IS NOT NULL THEN json_extract_string(l.j, '$.country') ELSE u.country END AS country
+FROM color_users u FULL OUTER JOIN latest l ON u.id = l.id
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "user_dimension_upsert": USER_DIMENSION_UPSERT_SQL,
     "project_events": PROJECT_EVENTS_SQL,
     "normalize_timestamps": NORMALIZE_TIMESTAMPS_SQL,
     "format_timestamps": FORMAT_TIMESTAMPS_SQL,

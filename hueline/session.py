@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # Settings every hueline job expects: UTC session time, adaptive execution
 # (runtime re-planning, partition coalescing and skew-join splitting for the
@@ -48,7 +49,6 @@ def shared_dir(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     local = tempfile.mkdtemp(prefix="run-", dir=os.environ.get("TMPDIR", "/tmp"))
-    spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
     return local
 
@@ -58,34 +58,21 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder (reliable checkpoint)."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``hueline`` importable in Python workers (``addPyFile`` of a zip of the package).
+    """Make ``hueline`` importable in Python workers, once per application.
 
-    Needed by the steps that run Python on executors (bulk indexing, sliced
-    index scans, remote lookups) when the package is not installed there.
-    Done once per SparkContext; the zip is written under the shared folder.
+    Needed by the steps that run Python on executors when the package is not
+    installed there. The driver packs it into a zip of its own and Spark hands
+    that to the executors, so no folder has to be shared.
     """
-    import importlib.util
-    import zipfile
-
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    if importlib.util.find_spec("hueline") is None:
-        return
     root = os.path.dirname(os.path.abspath(__file__))
-    target = f"{shared_dir(spark)}/hueline-{uuid.uuid4().hex[:8]}.zip"
-    if target.startswith("file:"):
-        target = target[len("file:"):]
+    target = os.path.join(tempfile.mkdtemp(prefix="ship-"), "hueline.zip")
     with zipfile.ZipFile(target, "w") as archive:
         for folder, _, files in os.walk(root):
             for name in files:

@@ -12,13 +12,10 @@ def spark():
         "local[4]",
         "hueline-tests",
         conf={"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "4",
-              "spark.ui.showConsoleProgress": "false"},
+              "spark.ui.showConsoleProgress": "false",
+              "spark.checkpoint.dir": tempfile.mkdtemp(prefix="run-", dir="/tmp")},
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
 

@@ -4,16 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hueline.session import scratch_path, ship_package
 
 
+SLICE_BYTES = 4 << 20
+
+
 def map_batches(df: DataFrame, worker: Callable[[Iterator], Iterator], schema: str) -> DataFrame:
-    """``df.mapInArrow`` with this package importable on the executors."""
+    """``df.mapInArrow`` with this package importable on the executors, in batches of a few megabytes."""
     ship_package(df.sparkSession)
-    return df.mapInArrow(worker, schema)
+
+    def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = max(1, len(batch) * SLICE_BYTES // max(1, batch.nbytes))
+            yield from (batch.slice(at, rows) for at in range(0, len(batch), rows))
+
+    return df.mapInArrow(lambda batches: worker(sliced(batches)), schema)
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:

@@ -57,17 +57,18 @@ _CACHES: dict[int, dict[bytes, int]] = {}
 def _counter(definition, frequent):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, common = load_tokenizer(definition.value), frequent.value
-        cache = _CACHES.setdefault(hash(definition.value), {})
+        lengths = _CACHES.setdefault(hash(definition.value), dict(common))
         for batch in batches:
             texts = batch.column(1).fill_null(b"").to_pylist()
             # bytes.split cuts at ASCII white space alone; the tokenizer sees to any other.
             split = [text.split() for text in texts]
-            new = [w for w in set().union(*split) if w not in common and w not in cache]
-            if len(cache) + len(new) > CACHE_WORDS:
-                cache.clear()
-                new = [w for w in set().union(*split) if w not in common]
-            cache.update(zip(new, count_tokens_of(tokenizer, new)))
-            tokens = [sum(common[w] if w in common else cache[w] for w in words) for words in split]
+            words = set().union(*split)
+            if len(lengths) > CACHE_WORDS:
+                lengths.clear()
+                lengths.update(common)
+            new = [w for w in words if w not in lengths]
+            lengths.update(zip(new, count_tokens_of(tokenizer, new)))
+            tokens = [sum(map(lengths.__getitem__, words)) for words in split]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(map(len, texts), pa.int64()), pa.array(tokens, pa.int64())],
                 names=["id", "n_bytes", "n_tokens"],

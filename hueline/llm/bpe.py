@@ -26,12 +26,12 @@ CUT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 
 
 @lru_cache(maxsize=4)
-def load_ranks(ranks: bytes, pattern: str):
-    """The encoder for a rank file's contents, and the bytes of each id."""
+def load_ranks(ranks: bytes, pattern: str, special: tuple[tuple[str, int], ...] = ()):
+    """The encoder for a rank file's contents, and the bytes of each id. ``special``: (text, id) pairs."""
     import tiktoken
 
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=table, special_tokens={}), {r: t for t, r in table.items()}
+    return tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=table, special_tokens=dict(special)), {r: t for t, r in table.items()}
 
 
 def pack_ids(ids: list[int]) -> bytes:

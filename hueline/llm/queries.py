@@ -77,7 +77,7 @@ def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens."""
-    return sequences.pack_documents(read(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"))
+    return sequences.pack_documents(read(spark, folder, "documents"), tokenizer("byte_bpe_50k.tiktoken"))
 
 
 def scan_documents(spark: SparkSession, folder: str) -> DataFrame:

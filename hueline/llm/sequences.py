@@ -16,14 +16,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hueline.llm.bpe import CUT, load_ranks, pack_ids
 from hueline.llm.tables import map_batches, materialize, number_within
-from hueline.llm.token_counts import load_tokenizer
 from hueline.llm.words import cut_texts, word_text
 
 CACHE_WORDS = 800_000
+_CACHES: dict[int, dict[bytes, bytes]] = {}
 
 
 def complement(gap: int, left: np.ndarray) -> tuple[int, ...]:
@@ -94,32 +96,24 @@ def plan_sequences(counts: dict[int, int], size: int) -> list[tuple[tuple[int, .
     return plan + [group for groups in open_by_gap.values() for group in groups]
 
 
-def _cutter(definition, size: int, end_id: int, keep_ids: bool):
-    cache: dict[bytes, bytes] = {}
-    end = np.array([end_id], "<u4").tobytes()
-
+def _cutter(ranks, pattern: str, special: tuple[tuple[str, int], ...], size: int, end_id: int, keep_ids: bool):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(definition.value)
-        special = [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
+        encoder = load_ranks(ranks.value, pattern, special)[0]
+        cache, end = _CACHES.setdefault(hash(ranks.value), {}), pack_ids([end_id])
         for batch in batches:
             texts = batch.column(1).fill_null("")
             split = cut_texts(texts)
             # A special token's text ends the white space before it, so such texts are encoded whole.
-            whole = {i: t for i, t in enumerate(texts.to_pylist()) if "<|" in t and any(s.decode() in t for s in special)}
-            new = [w for w in set().union(*split) if w not in cache]
-            if len(cache) + len(new) > CACHE_WORDS:
+            marked = [pc.indices_nonzero(pc.match_substring(texts, text)).to_pylist() for text, _ in special]
+            whole = {i: pack_ids(encoder.encode(texts[i].as_py(), allowed_special="all")) for i in set().union(*marked)}
+            if len(cache) > CACHE_WORDS:
                 cache.clear()
-                new = list(set().union(*split))
-            for at in range(0, len(new), 50_000):
-                part = new[at : at + 50_000]
-                encoded = tokenizer.encode_batch_fast([word_text(w) for w in part], add_special_tokens=False)
-                cache.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, encoded))
+            for word in set().union(*split):
+                if word not in cache:
+                    cache[word] = pack_ids(encoder.encode_ordinary(word_text(word)))
             rows = []
             for i, words in enumerate(split):
-                if i in whole:
-                    ids = np.array(tokenizer.encode(whole[i], add_special_tokens=False).ids, "<u4").tobytes() + end
-                else:
-                    ids = b"".join([cache[w] for w in words]) + end
+                ids = (whole[i] if i in whole else b"".join(map(cache.__getitem__, words))) + end
                 n = len(ids) // 4
                 at, stop, piece = 0, n % size or size, 0
                 while at < n:
@@ -136,8 +130,8 @@ def _cutter(definition, size: int, end_id: int, keep_ids: bool):
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_file: str, size: int = 2048, end_id: int = 0, keep_ids: bool = False,
-    id_col: str = "doc_id", text_col: str = "text",
+    docs: DataFrame, ranks_file: str, size: int = 2048, end_id: int = 0, keep_ids: bool = False, pattern: str = CUT,
+    special: tuple[tuple[str, int], ...] = (("<|endoftext|>", 50256),), id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """Place every document's tokens, ``end_id`` behind them, in sequences of at most ``size`` tokens.
 
@@ -146,15 +140,16 @@ def pack_documents(
     unsigned 32-bit integers), ``sequence_id`` and ``offset`` in the sequence;
     with ``keep_ids`` also ``ids``, packed the same way. Documents longer than a
     sequence are cut into full pieces with the remainder first; others stay whole.
+    The texts of ``special`` tokens, (text, id) pairs, stand for those tokens.
     A null or empty text is a document of ``end_id`` alone. Repeated rows are
     packed once each; an empty table gives no rows; other columns are not read.
     """
     spark = docs.sparkSession
-    with open(tokenizer_file, encoding="utf-8") as file:
-        definition = spark.sparkContext.broadcast(file.read())
+    with open(ranks_file, "rb") as file:
+        ranks = spark.sparkContext.broadcast(file.read())
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = f"id {rows.schema['id'].dataType.simpleString()}, piece int, start bigint, length bigint, ids_crc32 bigint"
-    cut = map_batches(rows, _cutter(definition, size, end_id, keep_ids), schema + (", ids binary" if keep_ids else ""))
+    cut = map_batches(rows, _cutter(ranks, pattern, special, size, end_id, keep_ids), schema + (", ids binary" if keep_ids else ""))
     pieces = materialize(cut, "pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most ``size`` rows
     slots, next_rank, next_sequence = [], defaultdict(int), 0

@@ -9,19 +9,24 @@ slow part of BPE runs per distinct word of the corpus and not per occurrence.
 from __future__ import annotations
 
 import base64
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
+from hueline.llm.arrays import pack, unpack
 from hueline.llm.tables import map_batches
 from hueline.llm.words import cut_texts, word_text
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 24 << 20
+BETWEEN = b"\xfe"  # never part of a word in UTF-8
 CUT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -35,7 +40,8 @@ def load_ranks(ranks: bytes, pattern: str, special: tuple[tuple[str, int], ...]
 
 
 def pack_ids(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+    """Token ids as little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,47 +71,60 @@ def read_block(data: bytes) -> pa.Table:
     return pa.ipc.open_stream(data).read_all().combine_chunks()
 
 
-def _block_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each distinct word of each block."""
-    for batch in batches:
-        for name, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            for texts in read_block(data).column("text").chunks:
-                words = pa.array(set().union(*cut_texts(texts)), pa.binary())
-                yield pa.RecordBatch.from_arrays([words, pa.array(np.full(len(words), name))], names=["word", "block"])
+def _words_by_owner(data: bytes, buckets: int) -> list[list[bytes]]:
+    """The distinct words of a block, sorted, for each of the buckets that own them."""
+    owned = [[] for _ in range(buckets)]
+    for texts in read_block(data).column("text").chunks:
+        for word in set().union(*cut_texts(texts)):
+            owned[xxhash.xxh3_64_intdigest(word) % buckets].append(word)
+    return [sorted(words) for words in owned]
 
 
-def _word_encoder(ranks, pattern: str):
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """All requests for a word are in one task, which encodes it when it first appears."""
-        encoder, known = load_ranks(ranks.value, pattern)[0], {}
+def _asker(buckets: int):
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = batch.column(0).to_pylist()
+            for name, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                rows = [(b, name, zstandard.compress(BETWEEN.join(words), 9)) for b, words in enumerate(_words_by_owner(data, buckets)) if words]
+                if rows:
+                    owner, block, asked = zip(*rows)
+                    yield pa.RecordBatch.from_arrays([pa.array(owner, pa.int32()), pa.array(block, pa.int64()), pa.array(asked, pa.binary())], names=["owner", "block", "words"])
+
+    return ask
+
+
+def _owner(ranks, pattern: str):
+    def answer(requests: pa.Table) -> pa.Table:
+        """Encode each distinct word that the bucket owns once, and send its ids to every block that asked."""
+        encoder, known, answers = load_ranks(ranks.value, pattern)[0], {}, []
+        for asked in requests.column("words").to_pylist():
+            words = zstandard.decompress(asked).split(BETWEEN)
             for word in words:
                 if word not in known:
                     known[word] = pack_ids(encoder.encode_ordinary(word_text(word)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([known[w] for w in words], pa.binary())], names=["word", "block", "ids"])
+            ids = [known[w] for w in words]
+            answers.append(pack(np.fromiter(map(len, ids), np.uint32, len(ids)), np.frombuffer(b"".join(ids), "<u4")))
+        return pa.table([requests.column("owner"), requests.column("block"), pa.array(answers, pa.binary())], names=["owner", "block", "ids"])
 
-    return encode
+    return answer
 
 
-def _assembler(ranks, pattern: str, id_type: str):
-    def assemble(blocks: pa.Table, words: pa.Table) -> pa.Table:
-        encoder = load_ranks(ranks.value, pattern)[0]
-        known = dict(zip(words.column("word").to_pylist(), words.column("ids").to_pylist()))
-        rows, ids = [], []
+def _assembler(ranks, pattern: str, buckets: int, id_type: pa.DataType):
+    def assemble(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+        encoder, known, rows, ids = load_ranks(ranks.value, pattern)[0], {}, [], []
+        answered = dict(zip(answers.column("owner").to_pylist(), answers.column("ids").to_pylist()))
         for data in blocks.column("data").to_pylist():
+            if not known:
+                for owner, words in enumerate(_words_by_owner(data, buckets)):
+                    if owner in answered:
+                        sizes, joined = unpack(answered[owner])
+                        ends, joined = np.cumsum(sizes, dtype=np.int64).tolist(), joined.tobytes()
+                        known.update(zip(words, (joined[a:b] for a, b in zip([0, *ends], ends))))
+                    else:  # the block was made anew after a loss, with other texts than those asked for
+                        known.update((w, pack_ids(encoder.encode_ordinary(word_text(w)))) for w in words)
             table = read_block(data)
-            rows.append(table.column("id"))
-            for texts in table.column("text").chunks:
-                for cut in cut_texts(texts):
-                    try:
-                        ids.append(b"".join([known[w] for w in cut]))
-                    except KeyError:  # the block was made anew after a loss, with other texts
-                        known.update((w, pack_ids(encoder.encode_ordinary(word_text(w)))) for w in cut if w not in known)
-                        ids.append(b"".join([known[w] for w in cut]))
-        if not rows:
-            return pa.table({"id": pa.array([], id_type), "ids": pa.array([], pa.binary())})
-        return pa.table({"id": pa.chunked_array([c for r in rows for c in r.chunks]), "ids": pa.array(ids, pa.binary())})
+            rows += table.column("id").chunks
+            ids += [b"".join(map(known.__getitem__, words)) for texts in table.column("text").chunks for words in cut_texts(texts)]
+        return pa.table({"id": pa.chunked_array(rows, id_type), "ids": pa.array(ids, pa.binary())})
 
     return assemble
 
@@ -121,14 +140,15 @@ def encode(docs: DataFrame, ranks_file: str, pattern: str = CUT, id_col: str = "
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     kind = rows.schema["id"].dataType
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = -(-size // BLOCK_BYTES) + 1
     # One exchange of the texts serves both uses of the blocks.
     blocks = map_batches(rows, _pack, "block bigint, data binary").repartition("block")
-    words = map_batches(blocks, _block_words, "word binary, block bigint").repartition("word")
-    encoded = map_batches(words, _word_encoder(ranks, pattern), "word binary, block bigint, ids binary")
-    from pyspark.sql.pandas.types import to_arrow_type
-
-    whole = blocks.groupBy("block").cogroup(encoded.groupBy("block"))
-    return whole.applyInArrow(_assembler(ranks, pattern, to_arrow_type(kind)), f"id {kind.simpleString()}, ids binary").withColumnRenamed("id", id_col)
+    asked = map_batches(blocks, _asker(buckets), "owner int, block bigint, words binary")
+    answers = asked.groupBy("owner").applyInArrow(_owner(ranks, pattern), "owner int, block bigint, ids binary")
+    whole = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    assemble = _assembler(ranks, pattern, buckets, to_arrow_type(kind))
+    return whole.applyInArrow(assemble, f"id {kind.simpleString()}, ids binary").withColumnRenamed("id", id_col)
 
 
 def _decoder(ranks, pattern: str):

@@ -21,11 +21,12 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import xxhash
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
+from hueline.llm.arrays import pack, unpack
 from hueline.llm.tables import map_batches, materialize
 from hueline.session import ship_package
 
@@ -36,16 +37,6 @@ ROW = "block bigint, kind string, bucket int, data binary, seen array<bigint>"
 SCHEMA = pa.schema([("block", pa.int64()), ("kind", pa.string()), ("bucket", pa.int32()), ("data", pa.binary()), ("seen", pa.list_(pa.int64()))])
 
 
-def pack(*arrays: np.ndarray) -> bytes:
-    """Arrays of 64-bit numbers, compressed byte plane by byte plane."""
-    planes = [np.ascontiguousarray(np.ascontiguousarray(a).view(np.uint8).reshape(-1, 8).T) for a in arrays]
-    return zstandard.compress(pickle.dumps([(a.dtype.str, p) for a, p in zip(arrays, planes)], protocol=5), 1)
-
-
-def unpack(data: bytes) -> list[np.ndarray]:
-    return [np.ascontiguousarray(p.T).view(kind).ravel() for kind, p in pickle.loads(zstandard.decompress(data))]
-
-
 def table(rows: list[tuple]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(SCHEMA.names, row)) for row in rows], SCHEMA)
 
@@ -256,8 +247,6 @@ def score_texts(docs: DataFrame, held_out_col: str, least: int = 2, id_col: str
     backoff. A null text is an empty one: its end alone; a null mark is not held out. Repeated
     rows are learnt and scored each; an empty table gives no rows; other columns are not read.
     """
-    from pyspark.sql.pandas.types import to_arrow_type
-
     ship_package(docs.sparkSession)
     texts = docs.select(
         F.col(id_col).alias("id"), F.coalesce(F.col(held_out_col), F.lit(False)).alias("held"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text")

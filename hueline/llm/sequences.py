@@ -24,7 +24,7 @@ from hueline.llm.bpe import CUT, load_ranks, pack_ids
 from hueline.llm.tables import map_batches, materialize, number_within
 from hueline.llm.words import cut_texts, word_text
 
-CACHE_WORDS = 800_000
+CACHE_WORDS = 1_500_000
 _CACHES: dict[int, dict[bytes, bytes]] = {}
 
 

@@ -108,6 +108,14 @@ def _invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+SALTS = 16
+
+
+def salted(groups: DataFrame) -> DataFrame:
+    """Each group's row once for every salt."""
+    return groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+
+
 def robust_scatter(stats: DataFrame, core: float, steps: int) -> DataFrame:
     """Per language and source the ``center`` and ``inverse`` scatter of its most central rows.
 
@@ -117,6 +125,8 @@ def robust_scatter(stats: DataFrame, core: float, steps: int) -> DataFrame:
     shuffle, so a source of any size is spread over all tasks.
     """
     n, by = len(FEATURES), ["lang", "source"]
+    # A large source meets its estimates in several tasks: rows and estimates join on a salt as well.
+    stats = stats.withColumn("salt", F.pmod(F.xxhash64("x"), F.lit(SALTS)).cast("int"))
     medians = stats.groupBy(by).agg(F.array(*[F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in range(n)]).alias("center"))
     start = [1 / s**2 if i == j else 0.0 for i, s in enumerate(FEATURES.values()) for j in range(n)]
     model = materialize(medians.withColumn("inverse", F.array(*map(F.lit, start))), "centres")
@@ -124,9 +134,9 @@ def robust_scatter(stats: DataFrame, core: float, steps: int) -> DataFrame:
     draws = np.sort(np.random.default_rng(1).chisquare(n, 200_001))
     scale = core / (draws[: int(core * len(draws))].sum() / len(draws) / n)
     for _ in range(steps):
-        near = stats.join(model, by).withColumn("d", _distance("center", "inverse")).drop("center", "inverse")
+        near = stats.join(salted(model), [*by, "salt"]).withColumn("d", _distance("center", "inverse")).drop("center", "inverse")
         limits = near.groupBy(by).agg(F.percentile_approx("d", core, 1000).alias("limit"))
-        inner = near.join(limits, by).where("d <= limit")
+        inner = near.join(salted(limits), [*by, "salt"]).where("d <= limit")
         sums = inner.groupBy(by).agg(
             F.count("*").alias("rows"), F.lit(float(scale)).alias("scale"),
             F.array(*[F.sum(F.col("x")[i]) for i in range(n)]).alias("sums"),
@@ -158,7 +168,8 @@ def judge_quality(
         .withColumn("x", F.array(*[F.expr(f) for f in FEATURES])), "statistics",
     )
     model = robust_scatter(stats.where("not base_failed").select("lang", "source", "x"), core, steps)
-    judged = stats.join(model, ["lang", "source"], "left").withColumn("distance", _distance("center", "inverse"))
+    stats = stats.withColumn("salt", F.pmod(F.xxhash64("x"), F.lit(SALTS)).cast("int"))
+    judged = stats.join(salted(model), ["lang", "source", "salt"], "left").withColumn("distance", _distance("center", "inverse"))
     return judged.select(
         F.col("id").alias(id_col), *COUNTS, "base_failed", "distance",
         F.when(F.col("base_failed"), False).otherwise(F.col("distance") <= limit).alias("kept"),

@@ -85,10 +85,10 @@ def scan_documents(spark: SparkSession, folder: str) -> DataFrame:
     found = secret_scan.find_secrets(read(spark, folder, "documents"))
     kinds = ["assign", "access", "hex"]
     text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    general = F.filter("secrets", lambda s: s["kind"].isin(kinds))
+    of = lambda *kinds: F.filter("secrets", lambda s: s["kind"].isin(*kinds))
     return found.select(
-        "doc_id", *[F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in kinds],
-        F.sha2(text(general), 256).alias("base_sha256"), text(F.col("secrets")).alias("spans"),
+        "doc_id", *[F.size(of(k)).cast("long").alias(f"n_{k}") for k in kinds],
+        F.sha2(text(of(*kinds)), 256).alias("base_sha256"), text(F.col("secrets")).alias("spans"),
     )
 
 

@@ -35,6 +35,11 @@ class Heads:
         rest = np.maximum(0, self.longest**2 - np.square(vectors).sum(axis=1))
         return np.column_stack([vectors, np.sqrt(rest)]).astype(np.float32)
 
+    def aim(self, queries: np.ndarray) -> np.ndarray:
+        """Queries among lifted vectors: brought to their length, with nothing in the added coordinate."""
+        length = np.sqrt(np.square(queries).sum(axis=1, keepdims=True))
+        return np.column_stack([queries * (self.longest / length), np.zeros(len(queries))]).astype(np.float32)
+
     def search(self, points: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``wanted`` nearest centres that a best-first walk finds, nearest first, and their squared distances.
 
@@ -91,15 +96,15 @@ def build_heads(sample: np.ndarray, lists: int, longest: float, links: int = 24)
     return heads
 
 
-def near_lists(heads: Heads, vectors: np.ndarray, most: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+def near_lists(heads: Heads, points: np.ndarray, most: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (position, list) for the lists whose distance is within ``ratio`` of the nearest one's.
 
     In a dense spot, where many centres lie close together, the nearest one's
     counts as no less than is typical, or the ratio would leave out its neighbours.
     """
     where, found = [], []
-    for at in range(0, len(vectors), 1024):
-        lists, distance = heads.search(heads.lift(vectors[at : at + 1024]), min(most, len(heads.centres)))
+    for at in range(0, len(points), 1024):
+        lists, distance = heads.search(points[at : at + 1024], min(most, len(heads.centres)))
         nearest_one = np.sqrt(distance[:, :1])
         i, j = np.nonzero(np.sqrt(distance) <= nearest_one + (ratio - 1) * np.maximum(nearest_one, heads.typical))
         where.append(i + at)
@@ -107,14 +112,15 @@ def near_lists(heads: Heads, vectors: np.ndarray, most: int, ratio: float) -> tu
     return np.concatenate([[], *where]).astype(int), np.concatenate([[], *found]).astype(int)
 
 
-def _lister(shared, most: int, ratio: float):
+def _lister(shared, most: int, ratio: float, asking: bool):
     """Adds the lists that each vector belongs to, or should read."""
 
     def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = np.array(batch.column(1).to_pylist(), np.float32)
             if len(vectors):
-                where, found = near_lists(shared.value, vectors, most, ratio)
+                points = shared.value.aim(vectors) if asking else shared.value.lift(vectors)
+                where, found = near_lists(shared.value, points, most, ratio)
                 rows = batch.take(pa.array(where))
                 yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), *rows.columns], names=["list", "id", "vector"])
 
@@ -186,8 +192,8 @@ def nearest(
     sample = classes.orderBy("id").limit(sample_rows).select("vector").toArrow().column(0).to_pylist()
     heads = spark.sparkContext.broadcast(build_heads(np.array(sample, np.float32).reshape(len(sample), size), lists, longest or 0.0) if sample else None)
     schema = "list int, id bigint, vector array<float>"
-    stored = map_batches(classes.select("id", "vector"), _lister(heads, 2, border), schema)
-    reading = map_batches(classes.join(wanted.select(F.col("class").alias("id")).distinct(), "id").select("id", "vector"), _lister(heads, 64, reach), schema)
+    stored = map_batches(classes.select("id", "vector"), _lister(heads, 2, border, False), schema)
+    reading = map_batches(classes.join(wanted.select(F.col("class").alias("id")).distinct(), "id").select("id", "vector"), _lister(heads, 64, reach, True), schema)
     # Long lists are compared in blocks: each block of queries meets each block of vectors.
     blocks = max(1, -(-n // (lists * 4 * list_size)))
     block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")

@@ -23,7 +23,7 @@ ISO_INSTANT = (
     r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})"
     r"(?:\.(\d{1,3}))?"
     r"(Z|[+-]\d{2}(?::?\d{2})?)?"
-    r"(?: ([A-Za-z][A-Za-z0-9_/+-]*))?$"
+    r"(?: ([A-Za-z][A-Za-z0-9_/+-]*))?\z"
 )
 
 _UTC_ISO = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
@@ -47,8 +47,8 @@ def parse_instant(text: Column | str, zones: bool = True) -> Column:
     space = F.instr(text, " ")
     has_zone = space > 0
     head = F.when(has_zone, F.substring(text, F.lit(1), space - 1)).otherwise(text)
-    has_offset = F.regexp_like(head, F.lit(r"(Z|[+-][0-9:]+)$"))
-    zone_known = F.concat(F.substring(text, 1, 19), F.substring(text, space, 1_000)).try_cast("timestamp").isNotNull()
+    has_offset = F.regexp_like(head, F.lit(r"(Z|[+-][0-9:]+)\z"))
+    zone_known = F.concat(F.substring(text, 1, 19), F.substring(text, space, F.length(text))).try_cast("timestamp").isNotNull()
     with_offset = F.when(has_zone & ~zone_known, F.lit(None).cast("timestamp")).otherwise(head.try_cast("timestamp"))
     return (
         F.when(~valid, F.lit(None).cast("timestamp"))
@@ -68,14 +68,15 @@ def with_instant(df: DataFrame, text_col: str, out_col: str, bare_dates: bool =
     text = F.col(text_col)
     result = parse_instant(text, zones=zones)
     if bare_dates:
-        bare = F.regexp_like(text, F.lit(r"^\d{4}-\d{2}-\d{2}$"))
+        bare = F.regexp_like(text, F.lit(r"^\d{4}-\d{2}-\d{2}\z"))
         result = F.when(bare, F.concat(text, F.lit("T00:00:00Z")).try_cast("timestamp")).otherwise(result)
     return df.withColumn(out_col, result)
 
 
 def epoch_millis(value: Column) -> Column:
-    """TIMESTAMP of a count of milliseconds since the epoch."""
-    return F.timestamp_millis(value)
+    """TIMESTAMP of a count of milliseconds since the epoch; null outside of the type's range."""
+    most = (2**63 - 1) // 1000
+    return F.when(value.between(-most, most), F.timestamp_millis(value))
 
 
 def truncate_millis(ts: Column | str) -> Column:
@@ -85,7 +86,8 @@ def truncate_millis(ts: Column | str) -> Column:
 
 def utc_wall_time(ts: Column | str) -> Column:
     """The UTC wall-clock reading of an instant, as TIMESTAMP_NTZ, whatever the session time zone."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
+    start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), start)
 
 
 def utc_date(ts: Column | str) -> Column:

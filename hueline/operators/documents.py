@@ -30,10 +30,10 @@ def conform_documents(indexed: DataFrame) -> DataFrame:
     created_text = F.col("_ct_")
     created_ts = (
         F.when(J.is_json_integer(created), epoch_millis(J.as_bigint(created)))
-        .when(F.regexp_like(created_text, F.lit("^[0-9]+$")), epoch_millis(created_text.try_cast("bigint")))
+        .when(F.regexp_like(created_text, F.lit(r"^[0-9]+\z")), epoch_millis(created_text.try_cast("bigint")))
         .otherwise(F.col("_cd_"))
     )
-    user_kw = F.when(J.is_json_string(user), J.as_string(user)).when(J.is_json_integer(user), J.as_bigint(user).cast("string"))
+    user_kw = F.when(J.is_json_string(user), J.as_string(user)).when(J.is_json_integer(user) | F.regexp_like(J.as_string(user), F.lit(r"^-?[0-9]+\z")), J.as_string(user))
     return staged.select(
         "doc_id",
         "index_name",

@@ -18,6 +18,8 @@ from hueline.operators.events import parse_events
 from hueline.operators.users import USER_ATTRS, user_status
 
 EVENT_COLUMNS = ["user_id", "color", "source", "created"]
+FAN_OUT_SALTS = 64
+COPY_BLOCK = 10_000
 
 
 def classify_lines(parsed: DataFrame, users: DataFrame) -> DataFrame:
@@ -84,11 +86,18 @@ def fan_out(rows: DataFrame, group_cols: list[str]) -> DataFrame:
     This reproduces a join whose user side holds one row per event, giving n²
     rows per group, without pairing rows: n is counted with a partially
     aggregated ``groupBy`` and joined back to every row, then each row is
-    expanded in place. A hot group's rows stay spread over all tasks.
+    expanded in place, a block of copies at a time. The counts repeat once per
+    salt and rows carry one, so a hot group's rows are expanded in many tasks.
     """
-    counts = rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n_"))
-    with_n = rows.join(counts, group_cols, "inner")
-    return with_n.withColumn("_copy_", F.explode(F.sequence(F.lit(1), F.col("_n_").cast("int")))).drop("_n_", "_copy_")
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(FAN_OUT_SALTS - 1)))
+    counts = rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n_")).withColumn("_salt_", every_salt)
+    salted = rows.withColumn("_salt_", F.pmod(F.xxhash64(*rows.columns), F.lit(FAN_OUT_SALTS)).cast("int"))
+    block = F.lit(COPY_BLOCK)
+    blocks = salted.join(counts, [*group_cols, "_salt_"], "inner").withColumn(
+        "_from_", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_n_") - 1, block))
+    )
+    copies = F.sequence(F.lit(1).cast("bigint"), F.least(block, F.col("_n_") - F.col("_from_")))
+    return blocks.withColumn("_copy_", F.explode(copies)).drop("_n_", "_salt_", "_from_", "_copy_")
 
 
 def enrich_sql_fanout(events: DataFrame, users: DataFrame) -> DataFrame:

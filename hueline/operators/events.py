@@ -29,7 +29,7 @@ PARSED_COLUMNS = ["user_id", "color", "source", "created", "created_text", "reas
 
 
 def _digits_to_bigint(s: Column) -> Column:
-    return F.when(F.regexp_like(s, F.lit("^[0-9]+$")), s.try_cast("bigint"))
+    return F.when(F.regexp_like(s, F.lit(r"^[0-9]+\z")), s.try_cast("bigint"))
 
 
 def parse_events(df: DataFrame, text_col: str = "value", index_rules: bool = False) -> DataFrame:

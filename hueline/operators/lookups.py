@@ -91,10 +91,10 @@ def usable_user_replies(replies: DataFrame) -> DataFrame:
     obj = F.col("_obj_")
     f_id = J.field(obj, "id")
     id_value = F.when(J.is_json_integer(f_id), J.as_bigint(f_id)).when(
-        J.is_json_string(f_id) & F.regexp_like(J.as_string(f_id), F.lit("^[0-9]+$")),
+        J.is_json_string(f_id) & F.regexp_like(J.as_string(f_id), F.lit(r"^[0-9]+\z")),
         J.as_string(f_id).try_cast("bigint"),
     )
-    key_value = F.when(F.regexp_like(F.col("lookup_key"), F.lit("^-?[0-9]+$")), F.col("lookup_key").try_cast("bigint"))
+    key_value = F.when(F.regexp_like(F.col("lookup_key"), F.lit(r"^-?[0-9]+\z")), F.col("lookup_key").try_cast("bigint"))
     staged = J.with_json(replies.where(F.col("status") == 200), "body", "_obj_", objects_only=True)
     attrs = ["name", "create_date", "email", "country"]
     return staged.where(obj.isNotNull() & (id_value == key_value)).select(
@@ -130,7 +130,7 @@ def chosen_user_replies(replies: DataFrame) -> DataFrame:
     Returns user_id, name, email, country and ``complete``; keys whose chosen
     reply fails the id check are absent (their events count as unknown).
     """
-    key_value = F.when(F.regexp_like(F.col("lookup_key"), F.lit("^-?[0-9]+$")), F.col("lookup_key").try_cast("bigint"))
+    key_value = F.when(F.regexp_like(F.col("lookup_key"), F.lit(r"^-?[0-9]+\z")), F.col("lookup_key").try_cast("bigint"))
     candidates = (
         J.with_json(replies.where(F.col("status") == 200), "body", "_obj_", objects_only=True)
         .where(F.col("_obj_").isNotNull())

@@ -16,6 +16,7 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from http.client import HTTPException
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -49,7 +50,7 @@ def _call_with_retries(client, key: str, retries: int, backoff: float) -> tuple[
             status, body = client.fetch(key)
             if status < 500:
                 return status, body
-        except Exception as error:  # network errors and timeouts are retried
+        except (OSError, HTTPException) as error:  # network errors and timeouts are retried
             status, body = None, f"{type(error).__name__}: {error}"
         if attempt < retries:
             time.sleep(backoff * (2 ** attempt))

@@ -50,9 +50,13 @@ def key_skew_report(events: DataFrame, min_share: float = 0.01) -> DataFrame:
     )
 
 
-def approx_distinct_users_by_color(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per colour (relative standard deviation ``rsd``)."""
-    return events.groupBy("color").agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_users"))
+def approx_distinct_users_by_color(events: DataFrame, precision: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct users per colour, from sketches of 2**precision registers.
+
+    The sketch lists small sets as they are, so colours with few users are counted exactly.
+    """
+    sketch = F.hll_sketch_agg("user_id", precision)
+    return events.groupBy("color").agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_users"))
 
 
 def color_by_country(enriched: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 
 def requested_user_id() -> Column:
     """The id path segment as an integer when it is all ASCII digits (leading zeros allowed), else null."""
-    return F.when(F.regexp_like(F.col("id"), F.lit("^[0-9]+$")), F.col("id").try_cast("bigint"))
+    return F.when(F.regexp_like(F.col("id"), F.lit(r"^[0-9]+\z")), F.col("id").try_cast("bigint"))
 
 
 def _with_user_match(requests: DataFrame, users: DataFrame) -> DataFrame:

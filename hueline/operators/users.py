@@ -67,11 +67,11 @@ def one_user_per_key(users: DataFrame, key: str = "id") -> DataFrame:
 
 def user_by_id(users: DataFrame, ids: DataFrame, id_col: str = "user_id") -> DataFrame:
     """Stored user rows whose id is in ``ids`` (a left semi join; each user at most once)."""
-    keys = ids.select(F.col(id_col).alias("_key_"))
+    keys = ids.select(F.col(id_col).alias("_key_")).distinct()
     return users.join(keys, users["id"] == keys["_key_"], "left_semi")
 
 
 def users_without_events(users: DataFrame, events: DataFrame) -> DataFrame:
     """Users whose id carries no valid event (left anti join)."""
-    keys = events.select(F.col("user_id").alias("_key_"))
+    keys = events.select(F.col("user_id").alias("_key_")).distinct()
     return users.join(keys, users["id"] == keys["_key_"], "left_anti").select("id", "name")

@@ -25,11 +25,13 @@ from hueline.operators import users as U
 from hueline.plans import batch as B
 from hueline.session import scratch_path
 from hueline.sinks import tables as T
-from hueline.sources.tables import load
+from hueline.sources.tables import load, stream_path
+from hueline.streaming import jobs as live
 from hueline.streaming import replay as W
 from hueline.streaming.rules import assign_windows as _assign_windows
 
 EVENT_INDEX = "color"
+INGEST_COLUMNS = ["request_id", "source", "user_id", "color", "created", "document", "reject_reason"]
 
 
 # ---------------------------------------------------------------- inputs
@@ -74,7 +76,7 @@ def lookup_keys(spark: SparkSession, base: str) -> DataFrame:
 
 
 def filter_created_range(spark: SparkSession, base: str) -> DataFrame:
-    return V.filter_created_range(_events(spark, base), "2024-03-10 00:00:00.000", "2024-03-19 23:59:59.999")
+    return V.filter_created_range(_events(spark, base), "2024-03-10 00:00:00.000Z", "2024-03-19 23:59:59.999Z")
 
 
 def encode_json(spark: SparkSession, base: str) -> DataFrame:
@@ -279,7 +281,12 @@ def _messages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def scan_stream(spark: SparkSession, base: str) -> DataFrame:
-    return _messages(spark, base).select("value", "publish_time")
+    """Message bodies as a stream delivers them, landed in a new table."""
+    target = scratch_path(spark, "stream-scan")
+    bodies = live.scan_stream(live.read_messages(spark, stream_path(base, "event_messages")))
+    writer = bodies.writeStream.format("parquet").option("checkpointLocation", scratch_path(spark, "stream-scan-state"))
+    writer.trigger(availableNow=True).start(target).awaitTermination()
+    return spark.read.schema(bodies.schema).parquet(target)
 
 
 def assign_windows(spark: SparkSession, base: str) -> DataFrame:
@@ -382,8 +389,18 @@ def merge_enriched_output(spark: SparkSession, base: str) -> DataFrame:
 
 
 def job_ingest(spark: SparkSession, base: str) -> DataFrame:
-    judged = Q.judge_requests(load(spark, base, "color_requests"), _users(spark, base))
-    return judged.select("request_id", "source", "user_id", "color", "created", "document", "reject_reason")
+    """All requests with their verdict; accepted documents are written to an index export."""
+    from hueline.sinks.index import generated_ids, index_documents
+
+    judged = Q.judge_requests(load(spark, base, "color_requests"), _users(spark, base)).select(*INGEST_COLUMNS)
+    path = scratch_path(spark, "ingest")  # colours and times are drawn once, for the index and the answer
+    judged.write.parquet(path)
+    judged = spark.read.schema(judged.schema).parquet(path)
+    transport = _folder_index(spark, "ingest-index")
+    transport.recreate(EVENT_INDEX, S.INDEX_MAPPING)
+    accepted = judged.where(F.col("reject_reason").isNull()).select(generated_ids("request_id").alias("doc_id"), "document")
+    index_documents(accepted, EVENT_INDEX, lambda: transport)
+    return judged
 
 
 # ---------------------------------------------------------------- stream jobs over the whole stream
@@ -406,13 +423,24 @@ def job_stream_restart(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sink_stream_append(spark: SparkSession, base: str) -> DataFrame:
-    """Every delivery row, once: what an exactly-once append of the whole stream leaves in its table."""
-    return _messages(spark, base).select("message_id", "publish_time", "received_at", "event_type", "value")
+    """The message stream appended to a new table; started again from its checkpoint, it adds nothing twice."""
+    target, state = scratch_path(spark, "stream-append"), scratch_path(spark, "stream-append-state")
+    for _ in range(2):
+        live.start_append_stream(spark, stream_path(base, "event_messages"), target, state, {"availableNow": True}).awaitTermination()
+    return spark.read.schema(S.MESSAGE_SCHEMA).parquet(target)
 
 
 def job_ingest_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Requests judged one by one as they arrive: the same rows as the batch ingest job."""
-    return job_ingest(spark, base)
+    """Requests judged as they arrive: accepted documents go to an index export, and all verdicts come back."""
+    transport = _folder_index(spark, "ingest-stream-index")
+    transport.recreate(EVENT_INDEX, S.INDEX_MAPPING)
+    judged, rejected, state = (scratch_path(spark, f"ingest-stream-{part}") for part in ("judged", "rejected", "state"))
+    query = live.start_ingest_stream(
+        spark, stream_path(base, "color_requests"), _users(spark, base), EVENT_INDEX, lambda: transport, rejected, state,
+        trigger={"availableNow": True}, judged_path=judged,
+    )
+    query.awaitTermination()
+    return spark.read.parquet(judged).select(*INGEST_COLUMNS)
 
 
 # ---------------------------------------------------------------- the index, written

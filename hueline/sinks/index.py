@@ -5,24 +5,21 @@ batches: a batch is flushed once it holds ``max_docs`` documents or
 ``max_bytes`` bytes (the document that crosses the limit is part of the batch
 it closes) and at the end of the partition. Each task builds one transport,
 so connections are shared by all batches of a partition. Per-document
-results come back as rows; one error lists every failed document.
+results come back as rows; one error lists the failed documents.
 
 Ids are chosen by the caller (deterministic ids make a retried task
 overwrite rather than duplicate). Transports:
 
 - :class:`HttpIndexTransport` speaks the Elasticsearch REST API (``_bulk``,
   index create/delete, sliced scroll search) with the standard library.
-- :class:`FolderIndexTransport` writes each batch as a JSON-lines file under
-  a shared folder -- an export that other jobs or a loader can pick up. File
-  names come from the partition and batch number, so a retried task
-  replaces its own files.
+- :class:`FolderIndexTransport` lets Spark write each load as JSON lines under
+  a shared folder -- an export that other jobs or a loader can pick up.
 """
 
 from __future__ import annotations
 
 import base64
 import json
-import os
 import urllib.error
 import urllib.request
 import uuid
@@ -30,11 +27,12 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hueline.session import ship_package
 
+MAX_FAILURES = 1_000  # failed documents that an error carries
 MAX_DOCS = 1000
 MAX_BYTES = 5 * 1024 * 1024
 
@@ -120,8 +118,10 @@ class HttpIndexTransport:
         status, body = self._call("POST", "/_bulk", ("\n".join(lines) + "\n").encode(), "application/x-ndjson")
         if status >= 300 or body is None:
             return [BulkResult(d, False, "http_error", f"status {status}") for d, _ in docs]
-        results = []
-        for (doc_id, _), item in zip(docs, body.get("items", [])):
+        results, items = [], body.get("items", [])
+        if len(items) != len(docs):
+            return [BulkResult(d, False, "short_reply", f"{len(items)} answers to {len(docs)} documents") for d, _ in docs]
+        for (doc_id, _), item in zip(docs, items):
             outcome = next(iter(item.values()))
             error = outcome.get("error")
             if error:
@@ -154,7 +154,11 @@ class HttpIndexTransport:
 
 
 class FolderIndexTransport:
-    """An index exported as JSON-lines files (``doc_id``, ``document``) under ``folder/<index>/<generation>``."""
+    """An index exported as JSON lines (``doc_id``, ``document``) under ``folder/<index>/<generation>``.
+
+    Spark writes the files, one folder per load, so any file system will do and
+    loads add up; a load repeated under its own name replaces itself.
+    """
 
     def __init__(self, folder: str, generation: str | None = None):
         self.folder = folder.rstrip("/")
@@ -168,20 +172,15 @@ class FolderIndexTransport:
     def recreate(self, index: str, mapping: dict) -> None:
         """Start a new, empty generation; earlier generations are left for their readers."""
         self.generation = f"gen-{uuid.uuid4().hex[:12]}"
-        path = self.location(index)
-        os.makedirs(path, exist_ok=True)
-        with open(f"{path}/_mapping.json", "w") as out:
-            json.dump(mapping, out)
-
-    def bulk(self, index: str, docs: list[tuple[str, str]], name: str | None = None) -> list[BulkResult]:
-        path = self.location(index)
-        os.makedirs(path, exist_ok=True)
-        name = name or f"batch-{uuid.uuid4().hex}"
-        with open(f"{path}/{name}.jsonl.tmp", "w") as out:
-            for doc_id, document in docs:
-                out.write(json.dumps({"doc_id": doc_id, "document": document}) + "\n")
-        os.replace(f"{path}/{name}.jsonl.tmp", f"{path}/{name}.jsonl")
-        return [BulkResult(doc_id, True) for doc_id, _ in docs]
+        spark = SparkSession.active()
+        spark.createDataFrame([(json.dumps(mapping),)], "value string").coalesce(1).write.text(f"{self.location(index)}/_mapping")
+
+    def load(self, index: str, docs: DataFrame, name: str) -> int:
+        """Write one load's documents; returns their number."""
+        counts = Observation(f"load-{uuid.uuid4().hex}")
+        rows = docs.select("doc_id", "document").observe(counts, F.count(F.lit(1)).alias("written"))
+        rows.write.mode("overwrite").json(f"{self.location(index)}/load={name}")
+        return int(counts.get["written"])
 
 
 def write_documents(
@@ -195,21 +194,14 @@ def write_documents(
     ship_package(docs.sparkSession)
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-
         transport = transport_factory()
-        context = TaskContext.get()
-        part = context.partitionId() if context else 0
 
         def rows():
             for pdf in batches:
                 yield from zip(pdf["doc_id"], pdf["document"])
 
-        for seq, batch in enumerate(bulk_batches(rows(), max_docs, max_bytes)):
-            if isinstance(transport, FolderIndexTransport):
-                results = transport.bulk(index, batch, name=f"part-{part:05d}-{seq:06d}")
-            else:
-                results = transport.bulk(index, batch)
+        for batch in bulk_batches(rows(), max_docs, max_bytes):
+            results = transport.bulk(index, batch)
             yield pd.DataFrame(
                 [(r.doc_id, r.ok, r.error_type, r.reason) for r in results],
                 columns=["doc_id", "ok", "error_type", "reason"],
@@ -219,13 +211,20 @@ def write_documents(
 
 
 def index_documents(docs: DataFrame, index: str, transport_factory: Callable[[], object],
-                    max_docs: int = MAX_DOCS, max_bytes: int = MAX_BYTES) -> int:
-    """Bulk-index ``docs`` in one Spark job; returns the number indexed or raises :class:`BulkIndexError`."""
+                    max_docs: int = MAX_DOCS, max_bytes: int = MAX_BYTES, load: str | None = None) -> int:
+    """Bulk-index ``docs`` in one Spark job; returns the number indexed or raises :class:`BulkIndexError`.
+
+    ``load`` names the load in a folder export; repeating a load replaces it.
+    The error carries up to ``MAX_FAILURES`` of the failed documents.
+    """
+    transport = transport_factory()
+    if isinstance(transport, FolderIndexTransport):
+        return transport.load(index, docs, load or uuid.uuid4().hex)
     counts = Observation("bulk_index")
     results = write_documents(docs, index, transport_factory, max_docs, max_bytes).observe(
         counts, F.count(F.lit(1)).alias("sent"), F.count_if(F.col("ok")).alias("indexed")
     )
-    failures = results.where(~F.col("ok")).select("doc_id", "error_type", "reason").collect()
+    failures = results.where(~F.col("ok")).select("doc_id", "error_type", "reason").limit(MAX_FAILURES).collect()
     if failures:
         raise BulkIndexError([(r.doc_id, r.error_type, r.reason) for r in failures])
     return int(counts.get["indexed"])
@@ -233,7 +232,7 @@ def index_documents(docs: DataFrame, index: str, transport_factory: Callable[[],
 
 def read_folder_index(spark, transport: FolderIndexTransport, index: str) -> DataFrame:
     """The documents of a folder-exported index generation."""
-    return spark.read.schema("doc_id string, document string").json(f"{transport.location(index)}/*.jsonl")
+    return spark.read.schema("doc_id string, document string").json(transport.location(index)).select("doc_id", "document")
 
 
 def generated_ids(*cols, run_id: str | None = None):

@@ -16,6 +16,11 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(base: str, name: str) -> str:
+    """The table for a streaming read: as a pattern, because Spark takes a plain path for a folder."""
+    return f"{table_path(base, name)}*"
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give a scan at least one partition per core.
 

@@ -26,7 +26,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from hueline import schemas as S
 from hueline.operators.enrich import classify_lines
@@ -95,12 +95,40 @@ def quarantine_stream(messages: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+class LateRows(StreamingQueryListener):
+    """Rows dropped as late, by query and micro-batch."""
+
+    def __init__(self):
+        self.dropped: dict[str, dict[int, int]] = {}
+
+    def note(self, query_id, reports) -> None:
+        batches = self.dropped.setdefault(str(query_id), {})
+        for report in reports:
+            batches[report.batchId] = sum(op.numRowsDroppedByWatermark for op in report.stateOperators)
+
+    def total(self, query_id) -> int:
+        return sum(self.dropped.get(str(query_id), {}).values())
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        self.note(event.progress.id, [event.progress])
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+
 @dataclass
 class StreamJob:
     """The running queries of a streaming job."""
 
     output: StreamingQuery
     quarantine: StreamingQuery | None
+    late: LateRows
 
     def await_termination(self, timeout: float | None = None) -> None:
         for q in (self.output, self.quarantine):
@@ -113,12 +141,10 @@ class StreamJob:
                 q.stop()
 
     def late_rows(self) -> int:
-        """Rows the output query dropped as late so far (from its progress reports)."""
-        total = 0
-        for progress in self.output.recentProgress:
-            for op in progress.get("stateOperators", []):
-                total += int(op.get("numRowsDroppedByWatermark", 0))
-        return total
+        """Rows the output query has dropped as late since it was started."""
+        # A listener has seen all batches but the newest few, which the recent reports still hold.
+        self.late.note(self.output.id, self.output.recentProgress)
+        return self.late.total(self.output.id)
 
 
 def start_stream_job(
@@ -146,6 +172,8 @@ def start_stream_job(
     writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{checkpoint}/output")
     if trigger:
         writer = writer.trigger(**trigger)
+    late = LateRows()
+    spark.streams.addListener(late)
     output = writer.start(output_path)
     quarantine = None
     if quarantine_path is not None:
@@ -154,7 +182,7 @@ def start_stream_job(
         if trigger:
             qwriter = qwriter.trigger(**trigger)
         quarantine = qwriter.start(quarantine_path)
-    return StreamJob(output, quarantine)
+    return StreamJob(output, quarantine, late)
 
 
 def start_append_stream(spark: SparkSession, source: str, target: str, checkpoint: str, trigger: dict | None = None,
@@ -179,6 +207,7 @@ def start_ingest_stream(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
     fmt: str = "parquet",
+    judged_path: str | None = None,
 ) -> StreamingQuery:
     """Judge colour requests as they arrive: index accepted documents, keep rejected requests with reasons.
 
@@ -186,7 +215,8 @@ def start_ingest_stream(
     against the user snapshot. Accepted documents are bulk-indexed under ids
     derived from the request id, and the batch's rejected requests overwrite
     their own ``batch_id=<n>`` folder, so a micro-batch replayed after a
-    failure rewrites the same ids and files.
+    failure rewrites the same ids and files. ``judged_path`` keeps every judged
+    request, accepted or not, in the same way.
     """
     from hueline.operators.requests import judge_requests
     from hueline.sinks.index import generated_ids, index_documents
@@ -197,12 +227,14 @@ def start_ingest_stream(
     stream = requests.load(source)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        judged = judge_requests(batch, users).persist()
+        judged = judge_requests(batch, users).persist()  # colours and times are drawn once
         try:
+            if judged_path:
+                judged.write.mode("overwrite").parquet(f"{judged_path}/batch_id={batch_id}")
             accepted = judged.where(F.col("reject_reason").isNull()).select(
                 generated_ids("request_id", run_id="request").alias("doc_id"), F.col("document")
             )
-            index_documents(accepted, index, transport_factory)
+            index_documents(accepted, index, transport_factory, load=f"batch-{batch_id}")
             rejected = judged.where(F.col("reject_reason").isNotNull()).select(
                 "request_id", "received_at", "source", "reject_reason"
             )

@@ -72,16 +72,16 @@ def test_colours_are_uniform(spark):
 
 def test_ingest_stream_indexes_accepted_and_keeps_rejected(spark, scratch, requests):
     source = os.path.join(scratch, "requests")
-    requests.limit(7).write.parquet(os.path.join(source, "a"))
-    requests.write.parquet(os.path.join(scratch, "all"))
-    spark.read.parquet(os.path.join(scratch, "all")).where("request_id > 7").write.parquet(os.path.join(source, "b"))
+    for part in range(3):
+        requests.where(F.col("request_id") % 3 == part).coalesce(1).write.parquet(os.path.join(source, str(part)))
     transport = FolderIndexTransport(os.path.join(scratch, "index"))
     transport.recreate("color", S.INDEX_MAPPING)
     folder, generation = transport.folder, transport.generation
     query = start_ingest_stream(spark, source + "/*", users_df(spark, USERS), "color",
                                 lambda: FolderIndexTransport(folder, generation), os.path.join(scratch, "rejected"),
-                                os.path.join(scratch, "ck"), trigger={"availableNow": True})
+                                os.path.join(scratch, "ck"), trigger={"availableNow": True}, max_files_per_trigger=1)
     query.awaitTermination()
+    assert query.lastProgress.batchId == 2
     docs = read_folder_index(spark, transport, "color").collect()
     assert len(docs) == 3
     rejected = {r.request_id: r.reject_reason for r in spark.read.parquet(os.path.join(scratch, "rejected")).collect()}

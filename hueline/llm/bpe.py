@@ -25,7 +25,7 @@ from hueline.llm.arrays import pack, unpack
 from hueline.llm.tables import map_batches
 from hueline.llm.words import cut_texts, word_text
 
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 6 << 20
 BETWEEN = b"\xfe"  # never part of a word in UTF-8
 CUT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -68,15 +68,16 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_block(data: bytes) -> pa.Table:
-    return pa.ipc.open_stream(data).read_all().combine_chunks()
+    return pa.ipc.open_stream(data).read_all()
 
 
 def _words_by_owner(data: bytes, buckets: int) -> list[list[bytes]]:
     """The distinct words of a block, sorted, for each of the buckets that own them."""
-    owned = [[] for _ in range(buckets)]
-    for texts in read_block(data).column("text").chunks:
-        for word in set().union(*cut_texts(texts)):
-            owned[xxhash.xxh3_64_intdigest(word) % buckets].append(word)
+    owned, distinct = [[] for _ in range(buckets)], set()
+    for texts in read_block(data).column("text").chunks:  # a few megabytes each: cut words take ten times their text
+        distinct.update(*cut_texts(texts))
+    for word in distinct:
+        owned[xxhash.xxh3_64_intdigest(word) % buckets].append(word)
     return [sorted(words) for words in owned]
 
 

@@ -30,7 +30,7 @@ from hueline.llm.arrays import pack, unpack
 from hueline.llm.tables import map_batches, materialize
 from hueline.session import ship_package
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 12 << 20
 DISCOUNTED = 5  # counts above this are taken as they are
 END, START = b" ", b"\t"  # cannot be words
 ROW = "block bigint, kind string, bucket int, data binary, seen array<bigint>"

@@ -80,8 +80,8 @@ def enrich_sql(events: DataFrame, users: DataFrame) -> DataFrame:
     return spark.sql(ENRICH_SQL, users=users.select("id", *USER_ATTRS), events=events.select(*EVENT_COLUMNS))
 
 
-def fan_out(rows: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Repeat each row n times, n being the number of rows of its group.
+def fan_out(rows: DataFrame, group_cols: list[str], partners: DataFrame | None = None) -> DataFrame:
+    """Repeat each row n times, n being the number of its group's rows in ``partners`` (by default ``rows`` itself).
 
     This reproduces a join whose user side holds one row per event, giving n²
     rows per group, without pairing rows: n is counted with a partially
@@ -90,7 +90,7 @@ def fan_out(rows: DataFrame, group_cols: list[str]) -> DataFrame:
     salt and rows carry one, so a hot group's rows are expanded in many tasks.
     """
     every_salt = F.explode(F.sequence(F.lit(0), F.lit(FAN_OUT_SALTS - 1)))
-    counts = rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n_")).withColumn("_salt_", every_salt)
+    counts = (rows if partners is None else partners).groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n_")).withColumn("_salt_", every_salt)
     salted = rows.withColumn("_salt_", F.pmod(F.xxhash64(*rows.columns), F.lit(FAN_OUT_SALTS)).cast("int"))
     block = F.lit(COPY_BLOCK)
     blocks = salted.join(counts, [*group_cols, "_salt_"], "inner").withColumn(

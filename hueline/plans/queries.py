@@ -274,7 +274,7 @@ def reconcile_file_index(spark: SparkSession, base: str) -> DataFrame:
     return D.reconcile(file_side, index_side)
 
 
-# ---------------------------------------------------------------- streams, by the micro-batch rules
+# ---------------------------------------------------------------- streams
 
 def _messages(spark: SparkSession, base: str) -> DataFrame:
     return load(spark, base, "event_messages")
@@ -305,16 +305,31 @@ def stream_window_counts(spark: SparkSession, base: str) -> DataFrame:
     return W.window_counts(_messages(spark, base), window_seconds=60)
 
 
+def _streamed(spark: SparkSession, base: str, mode: str, stamped: bool) -> DataFrame:
+    """Run the stream job over all landed messages into a new table; return the table."""
+    output, rejected, state = (scratch_path(spark, f"stream-{mode}-{part}") for part in ("output", "rejected", "state"))
+    live.start_stream_job(
+        spark, stream_path(base, "event_messages"), _users(spark, base), output, state, mode,
+        quarantine_path=rejected if stamped else None, trigger={"availableNow": True}, stamped=stamped,
+    ).await_termination()
+    return spark.read.parquet(output).drop("stream", "batch_id")
+
+
 def stream_enrich_distinct(spark: SparkSession, base: str) -> DataFrame:
-    return W.windowed_enrich(_messages(spark, base), _users(spark, base), "distinct")
+    return _streamed(spark, base, "distinct", stamped=False)
 
 
 def stream_enrich_sql(spark: SparkSession, base: str) -> DataFrame:
-    return W.windowed_enrich(_messages(spark, base), _users(spark, base), "sql")
+    return _streamed(spark, base, "sql", stamped=False)
 
 
 def stream_enrich_sql_fanout(spark: SparkSession, base: str) -> DataFrame:
-    return W.windowed_enrich(_messages(spark, base), _users(spark, base), "sql_fanout")
+    return _streamed(spark, base, "sql_fanout", stamped=False)
+
+
+def stream_enrich_distinct_live(spark: SparkSession, base: str) -> DataFrame:
+    """What a query with Spark's own watermark keeps: lateness by the watermark of the minute before."""
+    return W.windowed_enrich(_messages(spark, base), _users(spark, base), "distinct", late_watermark="previous")
 
 
 # ---------------------------------------------------------------- batch jobs that write
@@ -406,20 +421,28 @@ def job_ingest(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- stream jobs over the whole stream
 
 def job_stream(spark: SparkSession, base: str) -> DataFrame:
-    return W.stream_job_rows(_messages(spark, base), _users(spark, base), "distinct")
+    return _streamed(spark, base, "distinct", stamped=True)
 
 
 def job_stream_sql(spark: SparkSession, base: str) -> DataFrame:
-    return W.stream_job_rows(_messages(spark, base), _users(spark, base), "sql")
+    return _streamed(spark, base, "sql", stamped=True)
 
 
 def job_stream_sql_fanout(spark: SparkSession, base: str) -> DataFrame:
-    return W.stream_job_rows(_messages(spark, base), _users(spark, base), "sql_fanout")
+    return _streamed(spark, base, "sql_fanout", stamped=True)
 
 
 def job_stream_restart(spark: SparkSession, base: str) -> DataFrame:
-    """What a stopped and restarted stream leaves in its table: the uninterrupted run's rows."""
-    return W.stream_job_rows(_messages(spark, base), _users(spark, base), "distinct")
+    """The stream job stopped twice while messages arrive, and started again from its checkpoint."""
+    messages, minute = _messages(spark, base), F.floor(F.unix_micros("received_at") / 60_000_000)
+    landing, output, state = (scratch_path(spark, f"stream-restart-{part}") for part in ("landing", "output", "state"))
+    first, last = messages.agg(F.min(minute), F.max(minute)).first()
+    third = ((last or 0) - (first or 0)) // 3 + 1
+    for part in range(3):
+        arrived = messages.where(F.floor((minute - F.lit(first)) / third) == part)
+        arrived.write.mode("append").parquet(landing)
+        live.start_stream_job(spark, landing, _users(spark, base), output, state, trigger={"availableNow": True}).await_termination()
+    return spark.read.parquet(output).drop("stream", "batch_id")
 
 
 def sink_stream_append(spark: SparkSession, base: str) -> DataFrame:

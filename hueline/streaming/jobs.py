@@ -1,42 +1,38 @@
 """Structured Streaming jobs: message stream -> windowed enrichment -> analytics table.
 
 Messages (``message_id, publish_time, received_at, event_type, value``) are
-read as a stream, given a watermark on publish_time (default delay 2 seconds)
-and a 1-second tumbling window, then enriched per window:
-
-- ``distinct``: ``dropDuplicates`` on (window, event) -- repeats inside a
-  window collapse, repeats in other windows survive.
-- ``sql``: every on-time delivery row. A ``dropDuplicates`` on (window, a
-  per-row uuid) keeps every row but makes Spark apply its late-row rule, as
-  in the other modes. (Spark judges lateness by the previous micro-batch's
-  watermark; see :mod:`hueline.streaming.rules`.)
-- ``sql_fanout``: a stream-stream self join on (window, user_id), giving n²
-  rows for a user with n rows in a window.
-
-``publish_time`` is dropped right after windowing so the window is the only
-event-time column; the state of each window is evicted once the watermark
-passes its end. Users are a static snapshot joined stream-static (Spark picks
-broadcast or shuffle by the snapshot's size). Output goes to a checkpointed
-file sink, which commits each micro-batch exactly once across restarts.
+enriched per one-second window of publish_time:
+
+- ``distinct``: repeats inside a window collapse, repeats in other windows survive.
+- ``sql``: every on-time delivery row.
+- ``sql_fanout``: n² rows for a user with n rows in a window.
+
+Late messages are judged minute by minute of arrival, as
+:func:`hueline.streaming.rules.apply_batch_rules` states, however many minutes a
+trigger holds. So a stream that has fallen behind drops the same rows as one that
+keeps up. What later triggers need is kept per micro-batch beside the checkpoint: the
+largest publish time so far, and the rows of windows that can still grow.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming import StreamingQuery
 
 from hueline import schemas as S
-from hueline.operators.enrich import classify_lines
+from hueline.operators.enrich import classify_lines, fan_out
 from hueline.operators.events import parse_events
-from hueline.operators.users import USER_ATTRS, user_status
 from hueline.plans.batch import stamp
-from hueline.streaming.replay import WINDOWED_COLUMNS
+from hueline.streaming.replay import windowed_rows
+from hueline.streaming.rules import DELAY_SECONDS, apply_batch_rules
 
-DELAY = "2 seconds"
-WINDOW = "1 second"
+MARK_SCHEMA = "newest bigint, late bigint"
+WINDOW_EVENT = ["window_start", *S.EVENT_KEY]
+WINDOW_USER = ["window_start", "user_id"]
 
 
 def read_messages(spark: SparkSession, path: str, fmt: str = "parquet", max_files_per_trigger: int | None = None,
@@ -53,98 +49,39 @@ def scan_stream(messages: DataFrame) -> DataFrame:
     return messages.select("value", "publish_time")
 
 
-def _windowed(messages: DataFrame, delay: str, window: str) -> DataFrame:
-    return (
-        messages.withWatermark("publish_time", delay)
-        .withColumn("window", F.window("publish_time", window))
-        .drop("publish_time")
-    )
-
+def add_to_windows(fresh: DataFrame, open_rows: DataFrame, mode: str) -> tuple[DataFrame, DataFrame]:
+    """The rows to append for newly arrived ones, and the rows that their windows hold from now on.
 
-def windowed_enrich_stream(messages: DataFrame, users: DataFrame, mode: str = "distinct",
-                           delay: str = DELAY, window: str = WINDOW) -> DataFrame:
-    """Accepted on-time messages joined to complete users per window (columns of the batch form)."""
-    staged = _windowed(messages, delay, window)
-    events = parse_events(staged, "value").where(F.col("reason").isNull()).select("window", *S.EVENT_KEY)
+    ``open_rows`` are those that earlier triggers left in windows still open.
+    """
     if mode == "distinct":
-        events = events.dropDuplicates(["window", *S.EVENT_KEY])
-    elif mode in ("sql", "sql_fanout"):
-        events = events.withColumn("_row_", F.expr("uuid()")).dropDuplicates(["window", "_row_"]).drop("_row_")
-    else:
-        raise ValueError(f"unknown mode {mode!r}")
-    if mode == "sql_fanout":
-        partners = events.select(F.col("window").alias("_w_"), F.col("user_id").alias("_u_"))
-        events = events.join(
-            partners, (F.col("window") == F.col("_w_")) & (F.col("user_id") == F.col("_u_")), "inner"
-        ).drop("_w_", "_u_")
-    complete = user_status(users).where("complete").drop("complete").withColumnRenamed("id", "_uid_")
-    joined = events.join(complete, events["user_id"] == complete["_uid_"], "inner")
-    return joined.select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "user_id", *USER_ATTRS, "color", "source", "created",
-    ).select(*WINDOWED_COLUMNS)
-
-
-def quarantine_stream(messages: DataFrame, users: DataFrame) -> DataFrame:
-    """Delivery rows the job rejects (invalid body, unknown or incomplete user), with the reason."""
-    parsed = parse_events(messages, "value")
-    classified = classify_lines(parsed, users)
-    return classified.where(F.col("reason").isNotNull()).select(
-        "message_id", "publish_time", "received_at", "value", "reason"
-    )
-
-
-class LateRows(StreamingQueryListener):
-    """Rows dropped as late, by query and micro-batch."""
-
-    def __init__(self):
-        self.dropped: dict[str, dict[int, int]] = {}
-
-    def note(self, query_id, reports) -> None:
-        batches = self.dropped.setdefault(str(query_id), {})
-        for report in reports:
-            batches[report.batchId] = sum(op.numRowsDroppedByWatermark for op in report.stateOperators)
-
-    def total(self, query_id) -> int:
-        return sum(self.dropped.get(str(query_id), {}).values())
-
-    def onQueryStarted(self, event) -> None:
-        pass
-
-    def onQueryProgress(self, event) -> None:
-        self.note(event.progress.id, [event.progress])
-
-    def onQueryIdle(self, event) -> None:
-        pass
-
-    def onQueryTerminated(self, event) -> None:
-        pass
+        new = fresh.join(open_rows.select(*WINDOW_EVENT), WINDOW_EVENT, "left_anti").select(*fresh.columns)
+        return new, open_rows.union(new)
+    if mode == "sql":
+        return fresh, fresh.limit(0)
+    held = open_rows.union(fresh)
+    # Each new row pairs with all rows of its window and user, each earlier one with the new rows.
+    pairs = fan_out(fresh, WINDOW_USER, held).unionByName(fan_out(open_rows, WINDOW_USER, fresh))
+    return pairs.select(*fresh.columns), held
 
 
 @dataclass
 class StreamJob:
-    """The running queries of a streaming job."""
+    """The running query of a streaming job."""
 
     output: StreamingQuery
-    quarantine: StreamingQuery | None
-    late: LateRows
+    checkpoint: str
 
     def await_termination(self, timeout: float | None = None) -> None:
-        for q in (self.output, self.quarantine):
-            if q is not None:
-                q.awaitTermination(timeout)
+        self.output.awaitTermination(timeout)
 
     def stop(self) -> None:
-        for q in (self.output, self.quarantine):
-            if q is not None:
-                q.stop()
+        self.output.stop()
 
-    def late_rows(self) -> int:
-        """Rows the output query has dropped as late since it was started."""
-        # A listener has seen all batches but the newest few, which the recent reports still hold.
-        self.late.note(self.output.id, self.output.recentProgress)
-        return self.late.total(self.output.id)
+    def late_rows(self, spark: SparkSession) -> int:
+        """Rows dropped as late in all micro-batches so far, restarts included."""
+        marks = spark.read.schema(MARK_SCHEMA).parquet(f"{self.checkpoint}/marks")
+        return marks.agg(F.coalesce(F.sum("late"), F.lit(0))).first()[0]
 
 
 def start_stream_job(
@@ -158,31 +95,56 @@ def start_stream_job(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
     fmt: str = "parquet",
+    stamped: bool = True,
 ) -> StreamJob:
     """Start the streaming enrichment job.
 
-    ``subscription`` is the landing folder of the message stream; ``checkpoint``
-    keeps offsets, window state and the watermark, so a restart with the same
-    folder resumes after the last committed micro-batch. ``trigger`` is passed
-    to ``DataStreamWriter.trigger`` (e.g. ``{"availableNow": True}``).
+    ``subscription`` is the landing folder of the message stream. ``checkpoint``
+    keeps offsets, the largest publish time and open windows, so a restart with the
+    same folder resumes after the last committed micro-batch. Each micro-batch has
+    a folder of its own in the output, named by the checkpoint and its number; one
+    that is replayed after a failure replaces its own rows. Rejected messages go to
+    ``quarantine_path`` with their reason. ``stamped=False`` writes the windows'
+    bounds instead of the analytics table's stamps. ``trigger`` is passed to
+    ``DataStreamWriter.trigger`` (e.g. ``{"availableNow": True}``).
     """
+    if mode not in ("distinct", "sql", "sql_fanout"):
+        raise ValueError(f"unknown mode {mode!r}")
     tag = S.TAG_STREAM if mode == "distinct" else S.TAG_STREAM_SQL
+    stream_id = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
+
+    def write(rows: DataFrame, path: str, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{path}/stream=s{stream_id}/batch_id={batch_id}")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        session, before = batch.sparkSession, None
+        if batch_id:
+            before = session.read.schema(MARK_SCHEMA).parquet(f"{checkpoint}/marks/batch_id={batch_id - 1}").first()["newest"]
+        judged = apply_batch_rules(batch, newest_before=before)
+        newest, late = judged.agg(F.max(F.unix_micros("publish_time")), F.count_if("late")).first()
+        newest = max((t for t in (before, newest) if t is not None), default=None)
+        fresh = windowed_rows(judged.where(~F.col("late")), users, distinct=mode == "distinct").persist()
+        try:
+            open_rows = fresh.limit(0)
+            if batch_id:
+                open_rows = session.read.schema(fresh.schema).parquet(f"{checkpoint}/windows/batch_id={batch_id - 1}")
+            rows, held = add_to_windows(fresh, open_rows, mode)
+            write(stamp(rows, tag) if stamped else rows, output_path, batch_id)
+            if quarantine_path is not None:
+                rejected = classify_lines(parse_events(batch, "value"), users).where(F.col("reason").isNotNull())
+                write(rejected.select("message_id", "publish_time", "received_at", "value", "reason"), quarantine_path, batch_id)
+            growing = F.unix_micros("window_end") > F.lit(newest) - DELAY_SECONDS * 1_000_000
+            held.where(growing).write.mode("overwrite").parquet(f"{checkpoint}/windows/batch_id={batch_id}")
+            mark = session.createDataFrame([(newest, late)], MARK_SCHEMA)
+            mark.write.mode("overwrite").parquet(f"{checkpoint}/marks/batch_id={batch_id}")
+        finally:
+            fresh.unpersist()
+
     messages = read_messages(spark, subscription, fmt, max_files_per_trigger)
-    rows = stamp(windowed_enrich_stream(messages, users, mode), tag)
-    writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{checkpoint}/output")
+    writer = messages.writeStream.foreachBatch(handle).option("checkpointLocation", f"{checkpoint}/progress")
     if trigger:
         writer = writer.trigger(**trigger)
-    late = LateRows()
-    spark.streams.addListener(late)
-    output = writer.start(output_path)
-    quarantine = None
-    if quarantine_path is not None:
-        qrows = quarantine_stream(read_messages(spark, subscription, fmt, max_files_per_trigger), users)
-        qwriter = qrows.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/quarantine")
-        if trigger:
-            qwriter = qwriter.trigger(**trigger)
-        quarantine = qwriter.start(quarantine_path)
-    return StreamJob(output, quarantine, late)
+    return StreamJob(writer.start(), checkpoint)
 
 
 def start_append_stream(spark: SparkSession, source: str, target: str, checkpoint: str, trigger: dict | None = None,

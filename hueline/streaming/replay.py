@@ -35,10 +35,16 @@ def late_rows(messages: DataFrame, **rules) -> DataFrame:
     )
 
 
-def _accepted_on_time(messages: DataFrame, users: DataFrame, **rules) -> tuple[DataFrame, DataFrame]:
-    events = parse_events(on_time(messages, **rules), "value").where(F.col("reason").isNull())
+def windowed_rows(kept: DataFrame, users: DataFrame, distinct: bool = False) -> DataFrame:
+    """The accepted events among on-time messages, joined to users, with their windows.
+
+    With ``distinct`` an event counts once per window.
+    """
+    events = parse_events(kept, "value").where(F.col("reason").isNull()).select("window_start", "window_end", *S.EVENT_KEY)
+    if distinct:
+        events = events.dropDuplicates(["window_start", *S.EVENT_KEY])
     complete = user_status(users).where("complete").drop("complete").withColumnRenamed("id", "_uid_")
-    return events.select("window_start", "window_end", *S.EVENT_KEY), complete
+    return events.join(complete, events["user_id"] == complete["_uid_"], "inner").select(*WINDOWED_COLUMNS)
 
 
 def windowed_enrich(messages: DataFrame, users: DataFrame, mode: str = "distinct", **rules) -> DataFrame:
@@ -48,15 +54,10 @@ def windowed_enrich(messages: DataFrame, users: DataFrame, mode: str = "distinct
     delivery row; ``sql_fanout``: n rows per delivery row for a user with n
     rows in the window.
     """
-    events, complete = _accepted_on_time(messages, users, **rules)
-    if mode == "distinct":
-        events = events.dropDuplicates(["window_start", *S.EVENT_KEY])
-    joined = events.join(complete, events["user_id"] == complete["_uid_"], "inner").select(*WINDOWED_COLUMNS)
-    if mode == "sql_fanout":
-        joined = fan_out(joined, ["window_start", "user_id"]).select(*WINDOWED_COLUMNS)
-    elif mode not in ("distinct", "sql"):
+    if mode not in ("distinct", "sql", "sql_fanout"):
         raise ValueError(f"unknown mode {mode!r}")
-    return joined
+    joined = windowed_rows(on_time(messages, **rules), users, distinct=mode == "distinct")
+    return fan_out(joined, ["window_start", "user_id"]).select(*WINDOWED_COLUMNS) if mode == "sql_fanout" else joined
 
 
 def stream_job_rows(messages: DataFrame, users: DataFrame, mode: str = "distinct", **rules) -> DataFrame:

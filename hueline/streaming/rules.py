@@ -3,8 +3,8 @@
 The streaming jobs read the message stream in micro-batches and drop a
 message as late when its window has closed: each batch's watermark is the
 largest publish_time seen in all earlier batches minus a delay, and a
-message whose window ends at or before that watermark is dropped. Spark's
-``withWatermark`` + ``window`` implement exactly this rule per micro-batch.
+message whose window ends at or before that watermark is dropped. (Spark's own
+``withWatermark`` judges lateness by the watermark of the batch before.)
 
 For backfills, audits and reconciliation the same rule is needed over
 messages already landed, where each micro-batch is a fixed slice of arrival
@@ -43,28 +43,25 @@ def apply_batch_rules(
     arrival_col: str = "received_at",
     event_time_col: str = "publish_time",
     late_watermark: str = "current",
+    newest_before: int | None = None,
 ) -> DataFrame:
     """Add batch_start, window_start, window_end, watermark (null in the first batch) and late.
 
     ``late_watermark="current"`` judges lateness by the batch's own watermark
     (the rule the jobs promise). ``"previous"`` judges it by the watermark of
-    the batch before, which is what Spark's stateful operators do since
-    Spark 3.4 so that chained operators agree; use it to predict a live
-    query's output exactly.
+    the slice of arrival time before, which is what Spark's stateful operators
+    do since Spark 3.4 so that chained operators agree; a slice without messages
+    counts. ``newest_before`` is the largest event time, in epoch microseconds,
+    of messages that arrived before all of these.
     """
-    batch = floor_seconds(arrival_col, batch_seconds)
-    keyed = messages.withColumn("batch_start", batch)
-    per_batch = keyed.groupBy("batch_start").agg(F.max(event_time_col).alias("_max_"))
-    earlier = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
-    delay = F.lit(delay_seconds * 1_000_000)
-    marks = per_batch.select(
-        "batch_start",
-        F.timestamp_micros(F.unix_micros(F.max("_max_").over(earlier)) - delay).alias("watermark"),
-    )
-    if late_watermark == "previous":
-        marks = marks.select("batch_start", F.lag("watermark").over(Window.orderBy("batch_start")).alias("watermark"))
-    elif late_watermark != "current":
+    if late_watermark not in ("current", "previous"):
         raise ValueError("late_watermark must be 'current' or 'previous'")
+    keyed = messages.withColumn("batch_start", floor_seconds(arrival_col, batch_seconds))
+    per_batch = keyed.groupBy("batch_start").agg(F.max(F.unix_micros(event_time_col)).alias("_max_"))
+    skipped = (1 if late_watermark == "current" else 2) * batch_seconds * 1_000_000
+    earlier = Window.orderBy(F.unix_micros("batch_start")).rangeBetween(Window.unboundedPreceding, -skipped)
+    newest = F.greatest(F.max("_max_").over(earlier), F.lit(newest_before).cast("bigint"))
+    marks = per_batch.select("batch_start", F.timestamp_micros(newest - delay_seconds * 1_000_000).alias("watermark"))
     window_start = floor_seconds(event_time_col, window_seconds)
     window_end = F.timestamp_micros(F.unix_micros(window_start) + F.lit(window_seconds * 1_000_000))
     return (

@@ -1,4 +1,4 @@
-"""The live streaming job against the batch form of its micro-batch rules.
+"""The streaming job against the batch form of its rules.
 
 Messages are landed as one file per minute of arrival and read one file per
 micro-batch, so each micro-batch is one minute of received_at.
@@ -71,7 +71,6 @@ def landed(spark):
 
 @pytest.mark.parametrize("mode", ["distinct", "sql", "sql_fanout"])
 def test_live_stream_equals_batch_rules(spark, landed, mode):
-    """Spark drops late rows by the previous batch's watermark; the rules can mirror that exactly."""
     users = users_df(spark, USERS)
     out, ck = f"{landed}/out-{mode}", f"{landed}/ck-{mode}"
     job = J.start_stream_job(spark, f"{landed}/in", users, out, ck, mode=mode,
@@ -79,10 +78,10 @@ def test_live_stream_equals_batch_rules(spark, landed, mode):
     job.await_termination()
     live = spark.read.parquet(out).collect()
     messages = spark.read.parquet(f"{landed}/in")
-    expected = R.stream_job_rows(messages, users, mode, late_watermark="previous").collect()
+    expected = R.stream_job_rows(messages, users, mode).collect()
     assert _fixed(live) == _fixed(expected)
-    promised = R.stream_job_rows(messages, users, mode).collect()
-    colors = Counter(r.color for r in promised if r.user_id == 1)
+    assert job.late_rows(spark) == 2
+    colors = Counter(r.color for r in live if r.user_id == 1)
     assert "late" not in colors
     if mode == "distinct":
         assert colors == Counter({"red": 2, "blue": 1, "green": 1, "violet": 1})
@@ -108,10 +107,30 @@ def test_restart_from_checkpoint_loses_and_repeats_nothing(spark, landed):
         shutil.copy2(f"{landed}/in/{name}", f"{partial}/{name}")
     second = J.start_stream_job(spark, partial, users, out, ck, trigger={"availableNow": True}, max_files_per_trigger=1)
     second.await_termination()
-    expected = R.stream_job_rows(spark.read.parquet(f"{landed}/in"), users, "distinct", late_watermark="previous")
+    expected = R.stream_job_rows(spark.read.parquet(f"{landed}/in"), users, "distinct")
     assert _fixed(spark.read.parquet(out).collect()) == _fixed(expected.collect())
 
 
+@pytest.mark.parametrize("mode", ["distinct", "sql", "sql_fanout"])
+def test_windows_stay_open_across_triggers_and_replays(spark, landed, mode):
+    """One minute of arrival comes in three triggers, and the last of them is run twice."""
+    import shutil
+    rows = [_msg(i, 0, s, _a(color=c)) for i, (s, c) in enumerate([(3.1, "red"), (3.2, "red"), (3.3, "blue"), (3.4, "red"), (4.5, "red")])]
+    source, out, ck = (f"{landed}/{part}-open-{mode}" for part in ("in", "out", "ck"))
+    users = users_df(spark, USERS)
+    frame = spark.createDataFrame([tuple(r.values()) for r in rows], S.MESSAGE_SCHEMA)
+    run = lambda: J.start_stream_job(spark, source, users, out, ck, mode=mode, trigger={"availableNow": True}).await_termination()
+    for ids in (["0", "1"], ["2"], ["3", "4"]):
+        frame.where(frame.message_id.isin(ids)).coalesce(1).write.mode("append").parquet(source)
+        run()
+    # Without its commit entry the last micro-batch counts as unfinished.
+    for name in ("2", ".2.crc"):
+        os.remove(f"{ck}/progress/commits/{name}".replace("file:", ""))
+    run()
+    colors = Counter(r.color for r in spark.read.parquet(out).collect())
+    assert colors == {"distinct": {"red": 2, "blue": 1}, "sql": {"red": 4, "blue": 1}, "sql_fanout": {"red": 13, "blue": 4}}[mode]
+
+
 def test_late_rows_report(spark, landed):
     late = {r.message_id: r for r in R.late_rows(spark.read.parquet(f"{landed}/in")).collect()}
     assert sorted(late) == ["11", "2"]

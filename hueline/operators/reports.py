@@ -122,3 +122,31 @@ def load_counts(lines: DataFrame, ok_col: str = "ok") -> DataFrame:
         F.count_if(F.col(ok_col)).cast("bigint").alias("loaded"),
         F.count_if(~F.col(ok_col)).cast("bigint").alias("failed"),
     )
+
+
+def rejects_by_file(classified: DataFrame) -> DataFrame:
+    """Per file and reason: the rejected lines and their share of all lines of the file."""
+    counts = classified.groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("lines"))
+    whole = F.sum("lines").over(Window.partitionBy("file_name"))
+    return counts.withColumn("share", F.col("lines") / whole).where(F.col("reason").isNotNull())
+
+
+def user_sessions(enriched: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Split each user's events into sessions that lie ``gap_seconds`` or more apart.
+
+    Events of one aligned slice of that length always share a session. So events
+    are first added up per slice, and only slices are put in order: a user has
+    no more of them than the time span holds, whatever the number of events.
+    """
+    slice_of = F.floor(F.unix_micros("created") / F.lit(gap_seconds * 1_000_000)).alias("slice")
+    parts = enriched.groupBy("user_id", slice_of, "color").agg(
+        F.min("created").alias("first"), F.max("created").alias("last"), F.count(F.lit(1)).alias("n")
+    )
+    slices = parts.groupBy("user_id", "slice").agg(F.min("first").alias("from"), F.max("last").alias("to"))
+    by_time = Window.partitionBy("user_id").orderBy("slice")
+    gap = F.unix_micros("from") - F.unix_micros(F.lag("to").over(by_time))
+    begins = F.when(gap.isNull() | (gap >= gap_seconds * 1_000_000), F.col("from"))
+    starts = slices.withColumn("begins", begins).select("user_id", "slice", F.max("begins").over(by_time).alias("session_start"))
+    return parts.join(starts, ["user_id", "slice"]).groupBy("user_id", "session_start").agg(
+        F.max("last").alias("session_end"), F.sum("n").alias("events"), F.count_distinct("color").alias("colors")
+    )

@@ -163,3 +163,23 @@ def run_index_job(documents: DataFrame, users: DataFrame, output_table: str, qua
         documents, users, output_table, tag, quarantine_table=quarantine_table,
         text_col="body", id_cols=("doc_id",), index_rules=True,
     )
+
+
+def replay_quarantine(quarantine: DataFrame, users: DataFrame, output_table: str, remaining_table: str,
+                      rows_table: str, tag: str = S.TAG_BATCH_FILE) -> DataFrame:
+    """Judge again the lines that were rejected for their user, after the user table was refreshed.
+
+    Distinct events of users now complete are appended to ``output_table``;
+    all other lines go to ``remaining_table`` with the reason they had. The
+    appended rows are returned, kept in ``rows_table``.
+    """
+    spark = quarantine.sparkSession
+    for_user = F.col("before").isin(S.REASON_UNKNOWN_USER, S.REASON_INCOMPLETE_USER)
+    judged = classified_lines(quarantine.withColumnRenamed("reason", "before"), users)
+    accepted = for_user & F.col("reason").isNull()
+    tables.append(judged.where(~accepted).select("file_name", "line_no", "value", F.col("before").alias("reason")), remaining_table, QUARANTINE_SCHEMA)
+    events = judged.where(accepted).select(*S.EVENT_KEY, *USER_ATTRS).dropDuplicates(S.EVENT_KEY)
+    tables.append(stamp(events, tag), rows_table, S.OUTPUT_SCHEMA)  # ids and clock are drawn once
+    rows = tables.read_table(spark, rows_table, schema=S.OUTPUT_SCHEMA)
+    tables.append(rows, output_table, S.OUTPUT_SCHEMA)
+    return rows

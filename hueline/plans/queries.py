@@ -165,6 +165,14 @@ def reject_report(spark: SparkSession, base: str) -> DataFrame:
     return R.reject_report(B.classified_lines(_lines(spark, base), _users(spark, base)))
 
 
+def quarantine_report_by_file(spark: SparkSession, base: str) -> DataFrame:
+    return R.rejects_by_file(B.classified_lines(_lines(spark, base), _users(spark, base)))
+
+
+def user_sessions(spark: SparkSession, base: str) -> DataFrame:
+    return R.user_sessions(_enriched(spark, base))
+
+
 def duplicate_event_report(spark: SparkSession, base: str) -> DataFrame:
     return R.duplicate_event_report(V.parse_events(_lines(spark, base)))
 
@@ -305,14 +313,18 @@ def stream_window_counts(spark: SparkSession, base: str) -> DataFrame:
     return W.window_counts(_messages(spark, base), window_seconds=60)
 
 
-def _streamed(spark: SparkSession, base: str, mode: str, stamped: bool) -> DataFrame:
-    """Run the stream job over all landed messages into a new table; return the table."""
+def _run_stream(spark: SparkSession, base: str, mode: str, stamped: bool) -> str:
+    """Run the stream job over all landed messages into a new table; return the table's path."""
     output, rejected, state = (scratch_path(spark, f"stream-{mode}-{part}") for part in ("output", "rejected", "state"))
     live.start_stream_job(
         spark, stream_path(base, "event_messages"), _users(spark, base), output, state, mode,
         quarantine_path=rejected if stamped else None, trigger={"availableNow": True}, stamped=stamped,
     ).await_termination()
-    return spark.read.parquet(output).drop("stream", "batch_id")
+    return output
+
+
+def _streamed(spark: SparkSession, base: str, mode: str, stamped: bool) -> DataFrame:
+    return spark.read.parquet(_run_stream(spark, base, mode, stamped)).drop("stream", "batch_id")
 
 
 def stream_enrich_distinct(spark: SparkSession, base: str) -> DataFrame:
@@ -385,6 +397,14 @@ def job_batch_file_lookup(spark: SparkSession, base: str) -> DataFrame:
     return _run_into_scratch(spark, "batch-file-lookup", lambda out, q: B.run_file_job(lines, users, out, q))
 
 
+def job_quarantine_replay(spark: SparkSession, base: str) -> DataFrame:
+    """The file job, then its quarantine judged again with users refreshed from the lookup service."""
+    output, quarantine, remaining, rows = (scratch_path(spark, f"replay-{part}") for part in ("output", "quarantine", "remaining", "rows"))
+    B.run_file_job(_lines(spark, base), _users(spark, base), output, quarantine)
+    rejected = T.read_table(spark, quarantine, schema=B.QUARANTINE_SCHEMA)
+    return B.replay_quarantine(rejected, user_dimension_upsert(spark, base), output, remaining, rows)
+
+
 def sink_append(spark: SparkSession, base: str) -> DataFrame:
     """The SQL job's rows appended twice to one new table (a rerun appends again)."""
     output = scratch_path(spark, "sink-append")
@@ -445,6 +465,13 @@ def job_stream_restart(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(output).drop("stream", "batch_id")
 
 
+def job_stream_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """Append to the stream job's table the events that it dropped as late; return those."""
+    added = f"{_run_stream(spark, base, 'distinct', stamped=True)}/stream=backfill/batch_id=0"
+    B.stamp(W.missed_rows(_messages(spark, base), _users(spark, base)), S.TAG_STREAM).write.parquet(added)
+    return spark.read.parquet(added)
+
+
 def sink_stream_append(spark: SparkSession, base: str) -> DataFrame:
     """The message stream appended to a new table; started again from its checkpoint, it adds nothing twice."""
     target, state = scratch_path(spark, "stream-append"), scratch_path(spark, "stream-append-state")

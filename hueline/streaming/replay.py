@@ -60,6 +60,14 @@ def windowed_enrich(messages: DataFrame, users: DataFrame, mode: str = "distinct
     return fan_out(joined, ["window_start", "user_id"]).select(*WINDOWED_COLUMNS) if mode == "sql_fanout" else joined
 
 
+def missed_rows(messages: DataFrame, users: DataFrame, **rules) -> DataFrame:
+    """Distinct events per window that arrived only in late messages, which the stream dropped."""
+    judged = apply_batch_rules(messages, **rules)
+    kept, dropped = (windowed_rows(judged.where(late), users, distinct=True) for late in (~F.col("late"), F.col("late")))
+    event = ["window_start", *S.EVENT_KEY]
+    return dropped.join(kept.select(*event), event, "left_anti").select(*WINDOWED_COLUMNS)
+
+
 def stream_job_rows(messages: DataFrame, users: DataFrame, mode: str = "distinct", **rules) -> DataFrame:
     """The analytics-table rows the streaming job appends over the whole stream."""
     tag = S.TAG_STREAM if mode == "distinct" else S.TAG_STREAM_SQL

@@ -2,8 +2,8 @@
 
 A bounded sample is halved again and again into clusters of equal size, whose
 centres are the heads of the posting lists. A vector near a border is stored in
-each list it is almost as close to. A query walks a graph over the centres and
-reads the lists whose distance is within a ratio of the nearest one's; vectors
+each list it is almost as close to. A query is compared with all centres and
+reads every list whose distance is within a ratio of the nearest one's; vectors
 there are compared exactly. Every vector is indexed; equal vectors are indexed
 once, with their smallest ids.
 """
@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,12 +24,13 @@ from hueline.llm.tables import map_batches, materialize
 
 @dataclass
 class Heads:
-    """The posting lists' centres, each with its nearest others as neighbours in the search graph."""
+    """The posting lists' centres, and the sample they come from with each vector's own list."""
 
     centres: np.ndarray
-    graph: np.ndarray
     longest: float  # the largest vector length, for turning inner products into distances
     typical: float = 0.0  # mean distance of a vector from its centre
+    sample: np.ndarray | None = None
+    home: np.ndarray | None = None
 
     def lift(self, vectors: np.ndarray) -> np.ndarray:
         """Add a coordinate that makes all stored vectors equally long: then the largest product is the nearest."""
@@ -40,41 +42,15 @@ class Heads:
         length = np.sqrt(np.square(queries).sum(axis=1, keepdims=True))
         return np.column_stack([queries * (self.longest / length), np.zeros(len(queries))]).astype(np.float32)
 
-    def search(self, points: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``wanted`` nearest centres that a best-first walk finds, nearest first, and their squared distances.
-
-        All points walk at once: each expands the nearest centre it has not yet
-        expanded, and keeps the best few it has seen, until those are all expanded.
-        """
-        n, k = len(points), len(self.centres)
-        row = np.arange(n)
-        length = np.square(self.centres).sum(axis=1)
-        beam = min(k, 2 * wanted)
-        entry = np.unique(np.linspace(0, k - 1, beam).astype(int))
-        known = np.tile(entry, (n, 1))
-        cost = length[entry] - 2 * points @ self.centres[entry].T
-        expanded = np.zeros(known.shape, bool)
-        seen = np.zeros((n, k), bool)
-        seen[:, entry] = True
-        while not expanded.all():
-            best = np.where(expanded, np.inf, cost).argmin(axis=1)
-            expanded[row, best] = True
-            near = self.graph[known[row, best]]
-            there = length[near] - 2 * np.einsum("nd,nmd->nm", points, self.centres[near])
-            there[seen[row[:, None], near]] = np.inf
-            seen[row[:, None], near] = True
-            known, cost = np.hstack([known, near]), np.hstack([cost, there])
-            expanded = np.hstack([expanded, ~np.isfinite(there)])
-            keep = np.argpartition(cost, beam - 1, axis=1)[:, :beam]
-            known, cost, expanded = (x[row[:, None], keep] for x in (known, cost, expanded))
-        order = np.argsort(cost, axis=1)[:, :wanted]
-        found = cost[row[:, None], order] + np.square(points).sum(axis=1)[:, None]
-        return known[row[:, None], order], np.maximum(found, 0)
-
-
-def build_heads(sample: np.ndarray, lists: int, longest: float, links: int = 24) -> Heads:
+    def distances(self, points: np.ndarray) -> np.ndarray:
+        """From each point to every centre. There are few enough centres for that, and a partial search misses near ones."""
+        squares = np.square(self.centres).sum(axis=1) - 2 * points @ self.centres.T + np.square(points).sum(axis=1)[:, None]
+        return np.sqrt(np.maximum(squares, 0))
+
+
+def build_heads(sample: np.ndarray, lists: int, longest: float) -> Heads:
     """Halve the sample along its widest direction until it makes ``lists`` clusters of equal size."""
-    heads = Heads(np.empty((0, 0)), np.empty((0, 0), int), longest)
+    heads = Heads(np.empty((0, 0)), longest)
     points = heads.lift(sample)
     parts = [np.arange(len(points))]
     while len(parts) < lists:
@@ -87,73 +63,98 @@ def build_heads(sample: np.ndarray, lists: int, longest: float, links: int = 24)
         parts = halves
     heads.centres = np.stack([points[part].mean(axis=0) for part in parts])
     heads.typical = float(np.mean([np.sqrt(np.square(points[part] - c).sum(axis=1)).mean() for part, c in zip(parts, heads.centres)]))
-    length = np.square(heads.centres).sum(axis=1)
-    apart = length[None, :] - 2 * heads.centres @ heads.centres.T
-    np.fill_diagonal(apart, np.inf)
-    if len(parts) > 1:
-        apart[np.arange(len(parts)), np.roll(np.arange(len(parts)), -1)] = -np.inf  # a ring keeps every centre reachable
-    heads.graph = np.argsort(apart, axis=1)[:, : min(links, len(parts) - 1)]
+    heads.sample = sample
+    heads.home = np.concatenate([heads.distances(points[at : at + 1024]).argmin(axis=1) for at in range(0, len(points), 1024)])
     return heads
 
 
-def near_lists(heads: Heads, points: np.ndarray, most: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (position, list) for the lists whose distance is within ``ratio`` of the nearest one's.
+def least_scores(heads: Heads, queries: np.ndarray, where: np.ndarray, lists: np.ndarray, k: int) -> np.ndarray:
+    """For each query the ``k``-th best product with sampled vectors in the lists it reads: lower ones cannot be among its ``k`` best."""
+    least = np.full(len(queries), -np.inf)
+    if k <= len(heads.sample):
+        read = np.zeros((len(queries), len(heads.centres)), bool)
+        read[where, lists] = True
+        for at in range(0, len(queries), 128):
+            products = np.where(read[at : at + 128, heads.home], queries[at : at + 128] @ heads.sample.T, -np.inf)
+            least[at : at + 128] = np.partition(products, -k, axis=1)[:, -k]
+    rounding = 1e-7 * queries.shape[1] * heads.longest * np.sqrt(np.square(queries).sum(axis=1))
+    return least - rounding
+
+
+def matrix(column: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
+    """Vectors of one length as rows."""
+    return np.asarray(pc.list_flatten(column)).reshape(len(column), -1).astype(kind)
+
+
+def near_lists(heads: Heads, points: np.ndarray, ratio: float, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (position, list) for the lists, or the ``most`` nearest, whose distance is within ``ratio`` of the nearest one's.
 
     In a dense spot, where many centres lie close together, the nearest one's
     counts as no less than is typical, or the ratio would leave out its neighbours.
     """
-    where, found = [], []
-    for at in range(0, len(points), 1024):
-        lists, distance = heads.search(points[at : at + 1024], min(most, len(heads.centres)))
-        nearest_one = np.sqrt(distance[:, :1])
-        i, j = np.nonzero(np.sqrt(distance) <= nearest_one + (ratio - 1) * np.maximum(nearest_one, heads.typical))
-        where.append(i + at)
-        found.append(lists[i, j])
-    return np.concatenate([[], *where]).astype(int), np.concatenate([[], *found]).astype(int)
+    distance = heads.distances(points)
+    nearest_one = distance.min(axis=1, keepdims=True)
+    limit = nearest_one + (ratio - 1) * np.maximum(nearest_one, heads.typical)
+    if most is None or most >= distance.shape[1]:
+        return np.nonzero(distance <= limit)
+    lists = np.argpartition(distance, most - 1, axis=1)[:, :most]
+    where, at = np.nonzero(np.take_along_axis(distance, lists, axis=1) <= limit)
+    return where, lists[where, at]
+
+
+def _lister(shared, ratio: float, most: int | None):
+    """Adds the lists that each vector belongs to."""
+
+    def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch.slice(at, 1024) for batch in batches for at in range(0, len(batch), 1024)):
+            where, found = near_lists(shared.value, shared.value.lift(matrix(part.column(1), np.float32)), ratio, most)
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), *part.take(pa.array(where)).columns], names=["list", "id", "vector"])
+
+    return lists
 
 
-def _lister(shared, most: int, ratio: float, asking: bool):
-    """Adds the lists that each vector belongs to, or should read."""
+def _reader(shared, ratio: float, k: int):
+    """Adds the lists that each query reads, and the least score that can be among its ``k`` best."""
 
     def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = np.array(batch.column(1).to_pylist(), np.float32)
-            if len(vectors):
-                points = shared.value.aim(vectors) if asking else shared.value.lift(vectors)
-                where, found = near_lists(shared.value, points, most, ratio)
-                rows = batch.take(pa.array(where))
-                yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), *rows.columns], names=["list", "id", "vector"])
+        for part in (batch.slice(at, 1024) for batch in batches for at in range(0, len(batch), 1024)):
+            vectors = matrix(part.column(1), np.float32)
+            where, found = near_lists(shared.value, shared.value.aim(vectors), ratio)
+            least = least_scores(shared.value, vectors, where, found, k)
+            for at in range(0, len(where), 32_768):  # a query may read hundreds of lists
+                some = slice(at, at + 32_768)
+                columns = [pa.array(found[some], pa.int32()), *part.take(pa.array(where[some])).columns, pa.array(least[where[some]])]
+                yield pa.RecordBatch.from_arrays(columns, names=["list", "id", "vector", "least"])
 
     return lists
 
 
 def _scanner(k: int):
     def scan(queries: pa.Table, stored: pa.Table) -> pa.Table:
-        """The ``k`` best stored vectors of each query, ties to the smaller id."""
-        ids, near, scores = [], [], []
+        """The ``k`` best stored vectors of each query that reach its least score, ties to the smaller id."""
+        parts = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         if len(queries) and len(stored):
-            q, x = (np.array(t.column("vector").to_pylist(), np.float64) for t in (queries, stored))
-            x_ids, q_ids = stored.column("id").to_numpy(), queries.column("id").to_numpy()
+            q, x = (matrix(t.column("vector"), np.float64) for t in (queries, stored))
+            x_ids, q_ids, least = stored.column("id").to_numpy(), queries.column("id").to_numpy(), queries.column("least").to_numpy()
             for at in range(0, len(q), 256):
                 products = q[at : at + 256] @ x.T
                 most = min(k, len(x))
-                limit = -np.partition(-products, most - 1, axis=1)[:, most - 1]
-                for i, (row, least) in enumerate(zip(products, limit)):
-                    found = np.flatnonzero(row >= least - 1e-9 * (1 + abs(least)))
-                    exact = (x[found] * q[at + i]).sum(axis=1)
-                    order = np.lexsort((x_ids[found], -exact))[:most]
-                    ids.append(np.full(most, q_ids[at + i]))
-                    near.append(x_ids[found[order]])
-                    scores.append(exact[order])
-        join = lambda parts, kind: np.concatenate(parts) if parts else np.empty(0, kind)
-        return pa.table({"query": pa.array(join(ids, np.int64)), "near": pa.array(join(near, np.int64)), "score": pa.array(join(scores, np.float64))})
+                limit = np.partition(products, -most, axis=1)[:, -most]
+                limit = np.maximum(limit - 1e-9 * (1 + np.abs(limit)), least[at : at + 256])
+                row, found = np.nonzero(products >= limit[:, None])
+                exact = (x[found] * q[at + row]).sum(axis=1)
+                order = np.lexsort((x_ids[found], -exact, row))
+                place = np.arange(len(row)) - np.searchsorted(row, row)  # rows stay in order
+                order = order[place < most]
+                parts.append((q_ids[at + row[order]], x_ids[found[order]], exact[order]))
+        return pa.table(dict(zip(("query", "near", "score"), map(np.concatenate, zip(*parts)))))
 
     return scan
 
 
 def nearest(
     vectors: DataFrame, queries: DataFrame, k: int = 20, list_size: int = 800, most_lists: int = 4096, sample_rows: int = 65_536,
-    border: float = 1.02, reach: float = 1.12, id_col: str = "vec_id", vector_col: str = "embedding",
+    border: float = 1.02, reach: float = 1.2, id_col: str = "vec_id", vector_col: str = "embedding",
 ) -> DataFrame:
     """The ``k`` stored vectors with the largest inner product for each query: ``query_id, rank, id, score``.
 
@@ -161,7 +162,7 @@ def nearest(
     neighbour of its own id. The centres come from at most ``sample_rows``
     vectors chosen by hash, every vector is indexed. ``border`` and ``reach`` are the distance
     ratios within which a vector is stored in a second list and a query reads
-    on. Vectors that are null, zero, of another length than the longest, or hold null or non-finite
+    on; more lists need a larger ``reach``, and the default finds over 0.9 of the neighbours with ``most_lists`` too. Vectors that are null, zero, of another length than the longest, or hold null or non-finite
     numbers take no part. Rows equal in id and vector count once. With too few
     candidates there are fewer ranks; without any, no rows.
     """
@@ -192,13 +193,13 @@ def nearest(
     sample = classes.orderBy("id").limit(sample_rows).select("vector").toArrow().column(0).to_pylist()
     heads = spark.sparkContext.broadcast(build_heads(np.array(sample, np.float32).reshape(len(sample), size), lists, longest or 0.0) if sample else None)
     schema = "list int, id bigint, vector array<float>"
-    stored = map_batches(classes.select("id", "vector"), _lister(heads, 2, border, False), schema)
-    reading = map_batches(classes.join(wanted.select(F.col("class").alias("id")).distinct(), "id").select("id", "vector"), _lister(heads, 64, reach, True), schema)
+    stored = map_batches(classes.select("id", "vector"), _lister(heads, border, 2), schema)
+    reading = map_batches(classes.join(wanted.select(F.col("class").alias("id")).distinct(), "id").select("id", "vector"), _reader(heads, reach, k + 1), schema + ", least double")
     # Long lists are compared in blocks: each block of queries meets each block of vectors.
     blocks = max(1, -(-n // (lists * 4 * list_size)))
     block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
     every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    left = reading.select("list", block.alias("a"), every.alias("b"), "id", "vector").groupBy("list", "a", "b")
+    left = reading.select("list", block.alias("a"), every.alias("b"), "id", "vector", "least").groupBy("list", "a", "b")
     right = stored.select("list", every.alias("a"), block.alias("b"), "id", "vector").groupBy("list", "a", "b")
     found = left.cogroup(right).applyInArrow(_scanner(k + 1), "query bigint, near bigint, score double")
     best = Window.partitionBy("query").orderBy(F.desc("score"), "first")

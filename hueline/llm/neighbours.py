@@ -162,7 +162,7 @@ def nearest(
     neighbour of its own id. The centres come from at most ``sample_rows``
     vectors chosen by hash, every vector is indexed. ``border`` and ``reach`` are the distance
     ratios within which a vector is stored in a second list and a query reads
-    on; more lists need a larger ``reach``, and the default finds over 0.9 of the neighbours with ``most_lists`` too. Vectors that are null, zero, of another length than the longest, or hold null or non-finite
+    on; more lists need a larger ``reach``, and the default finds over 0.9 of the neighbours with ``most_lists`` too. Vectors that are null, zero, of another length than most, or hold null or non-finite
     numbers take no part. Rows equal in id and vector count once. With too few
     candidates there are fewer ranks; without any, no rows.
     """
@@ -175,7 +175,9 @@ def nearest(
         return rows.where(F.col("id").isNotNull() & F.col("vector").isNotNull() & finite & some)
 
     rows = clean(vectors)
-    size = rows.agg(F.max(F.size("vector"))).first()[0] or 0
+    # The most frequent length is the valid one, so a malformed row shuts out no others.
+    common = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
+    size = common["size"] if common else 0
     rows, asked = (df.where(F.size("vector") == size).distinct() for df in (rows, clean(queries)))
     first = Window.partitionBy("vector").orderBy("id")
     few = rows.withColumn("n", F.row_number().over(first)).where(F.col("n") <= k + 1)

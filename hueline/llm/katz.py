@@ -1,8 +1,7 @@
 """Scoring texts under a bigram model with Katz backoff, learnt from the corpus itself.
 
-Counts are Good-Turing discounted. What a context's discounts and its pairs seen
-only once leave over goes to the words not kept after it, in proportion to
-their unigram probability; the backoff weight makes each context sum to one.
+Counts are Good-Turing discounted. What a context's discounts leave over goes to
+the words not seen after it, in proportion to their unigram probability; the backoff weight makes each context sum to one.
 
 Both vocabulary and pairs outgrow any one machine, so neither is broadcast. Texts
 are coded into blocks of word numbers. A block asks the owners of its words,
@@ -238,7 +237,7 @@ def _scorer(buckets: int, unigrams: Unigrams, factors: np.ndarray, total: int, w
     return score
 
 
-def score_texts(docs: DataFrame, held_out_col: str, least: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, held_out_col: str, least: int = 1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: the log10 probability of the text, under a model of the rows not held out.
 
     Tokens are the words, A-Z lower-cased, and one end. Returns the id, ``held_out``,

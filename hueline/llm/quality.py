@@ -147,14 +147,15 @@ def robust_scatter(stats: DataFrame, core: float, steps: int) -> DataFrame:
 
 
 def judge_quality(
-    docs: DataFrame, limit: float = 45.0, core: float = 0.75, steps: int = 3, id_col: str = "doc_id", text_col: str = "text",
+    docs: DataFrame, limit: float = 45.0, core: float = 0.55, steps: int = 3, id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """Per row: the id, its text statistics, ``base_failed``, ``distance`` and ``kept``.
 
     ``base_failed``: fewer than 20 words, or over 30% of them in repeated windows
     of eight. Of the others, a document is kept if its squared Mahalanobis
     distance from the bulk of its language and source is at most ``limit``. The
-    estimates take all rows that pass the fixed limits. Null texts have no
+    estimates take all rows that pass the fixed limits; their ``core``, just over half, stays
+    clean while fewer than the others are alike and bad, such as copies of one page. Null texts have no
     words and fail; a null language or source is a group like any other. Repeated
     rows each get their verdict; an empty table gives no rows; other columns are
     not read.

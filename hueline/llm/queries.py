@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hueline.llm import bpe, katz, neighbours, quality, secret_scan, sequences, shards, simhash, token_counts, toxicity
+from hueline.llm import bpe, katz, languages, middles, neighbours, phrases, quality, secret_scan, sequences, shards, simhash, token_counts, toxicity
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -95,3 +95,24 @@ def scan_documents(spark: SparkSession, folder: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document and the smallest id among its near copies."""
     return simhash.near_duplicates(read(spark, folder, "documents"))
+
+
+def identify_document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, by profiles of the documents outside the held-out fold."""
+    docs = read(spark, folder, "documents")
+    named = languages.identify_languages(docs, languages.learn_profiles(docs.where(fold(3) != 1)))
+    return named.select("doc_id", (fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def rearrange_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training and restored again, with digests of both texts."""
+    filled = middles.restore_texts(middles.fill_in_middle(read(spark, folder, "documents")))
+    return filled.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"),
+    )
+
+
+def mine_document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return phrases.mine_phrases(read(spark, folder, "documents"))

@@ -36,6 +36,12 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job itself wrote in this run."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def require_non_null(df: DataFrame, columns: list[str] | None = None, what: str = "row") -> DataFrame:
     """Fail the job on the first row with a null in ``columns`` (all columns by default).
 

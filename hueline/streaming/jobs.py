@@ -8,10 +8,11 @@ enriched per one-second window of publish_time:
 - ``sql_fanout``: n² rows for a user with n rows in a window.
 
 Late messages are judged minute by minute of arrival, as
-:func:`hueline.streaming.rules.apply_batch_rules` states, however many minutes a
-trigger holds. So a stream that has fallen behind drops the same rows as one that
-keeps up. What later triggers need is kept per micro-batch beside the checkpoint: the
-largest publish time so far, and the rows of windows that can still grow.
+:func:`hueline.streaming.rules.apply_batch_rules` states, whether a trigger holds
+many minutes or a minute comes in many triggers. So a stream that has fallen behind
+drops the same rows as one that keeps up. What later triggers need is kept
+beside the checkpoint, replaced by each micro-batch: the largest publish time of
+each minute of arrival, and the rows of windows that can still grow.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,10 +28,12 @@ from hueline import schemas as S
 from hueline.operators.enrich import classify_lines, fan_out
 from hueline.operators.events import parse_events
 from hueline.plans.batch import stamp
+from hueline.sinks.tables import remove_folder
 from hueline.streaming.replay import windowed_rows
 from hueline.streaming.rules import DELAY_SECONDS, apply_batch_rules
 
-MARK_SCHEMA = "newest bigint, late bigint"
+MINUTE_SCHEMA = "batch_start timestamp, newest bigint, late bigint"
+KEPT_MINUTES = 1440  # older minutes are summed up in one row
 WINDOW_EVENT = ["window_start", *S.EVENT_KEY]
 WINDOW_USER = ["window_start", "user_id"]
 
@@ -65,6 +68,18 @@ def add_to_windows(fresh: DataFrame, open_rows: DataFrame, mode: str) -> tuple[D
     return pairs.select(*fresh.columns), held
 
 
+def add_minutes(before: DataFrame, judged: DataFrame) -> DataFrame:
+    """The summary per minute of arrival after another trigger: largest publish time, and rows dropped as late.
+
+    Minutes more than a day before the newest are folded into one row, so the
+    summary stops growing. A message that lands later than that counts as of that row's minute.
+    """
+    arrived = judged.groupBy("batch_start").agg(F.max(F.unix_micros("publish_time")).alias("newest"), F.count_if("late").alias("late"))
+    last = F.unix_micros(F.max("batch_start").over(Window.partitionBy()))
+    day = F.greatest("batch_start", F.timestamp_micros(last - KEPT_MINUTES * 60_000_000))
+    return before.union(arrived).withColumn("batch_start", day).groupBy("batch_start").agg(F.max("newest").alias("newest"), F.sum("late").alias("late"))
+
+
 @dataclass
 class StreamJob:
     """The running query of a streaming job."""
@@ -80,8 +95,9 @@ class StreamJob:
 
     def late_rows(self, spark: SparkSession) -> int:
         """Rows dropped as late in all micro-batches so far, restarts included."""
-        marks = spark.read.schema(MARK_SCHEMA).parquet(f"{self.checkpoint}/marks")
-        return marks.agg(F.coalesce(F.sum("late"), F.lit(0))).first()[0]
+        minutes = spark.read.schema(f"{MINUTE_SCHEMA}, batch_id bigint").parquet(f"{self.checkpoint}/minutes")
+        latest = minutes.groupBy("batch_id").agg(F.sum("late").alias("late")).orderBy(F.desc("batch_id")).first()
+        return latest.late if latest else 0
 
 
 def start_stream_job(
@@ -100,7 +116,7 @@ def start_stream_job(
     """Start the streaming enrichment job.
 
     ``subscription`` is the landing folder of the message stream. ``checkpoint``
-    keeps offsets, the largest publish time and open windows, so a restart with the
+    keeps offsets, the publish times seen and open windows, so a restart with the
     same folder resumes after the last committed micro-batch. Each micro-batch has
     a folder of its own in the output, named by the checkpoint and its number; one
     that is replayed after a failure replaces its own rows. Rejected messages go to
@@ -113,32 +129,42 @@ def start_stream_job(
     tag = S.TAG_STREAM if mode == "distinct" else S.TAG_STREAM_SQL
     stream_id = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
 
+    kept_states: list[str] = []
+
     def write(rows: DataFrame, path: str, batch_id: int) -> None:
         rows.write.mode("overwrite").parquet(f"{path}/stream=s{stream_id}/batch_id={batch_id}")
 
+    def keep(state: DataFrame, name: str, batch_id: int) -> None:
+        path = f"{checkpoint}/{name}/batch_id={batch_id}"
+        state.write.mode("overwrite").parquet(path)
+        kept_states.append(path)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        session, before = batch.sparkSession, None
-        if batch_id:
-            before = session.read.schema(MARK_SCHEMA).parquet(f"{checkpoint}/marks/batch_id={batch_id - 1}").first()["newest"]
-        judged = apply_batch_rules(batch, newest_before=before)
-        newest, late = judged.agg(F.max(F.unix_micros("publish_time")), F.count_if("late")).first()
-        newest = max((t for t in (before, newest) if t is not None), default=None)
+        session = batch.sparkSession
+
+        def kept(name: str, schema) -> DataFrame:
+            return session.read.schema(schema).parquet(f"{checkpoint}/{name}/batch_id={batch_id - 1}") if batch_id else session.createDataFrame([], schema)
+
+        before = kept("minutes", MINUTE_SCHEMA)
+        judged = apply_batch_rules(batch, earlier=before)
         fresh = windowed_rows(judged.where(~F.col("late")), users, distinct=mode == "distinct").persist()
         try:
-            open_rows = fresh.limit(0)
-            if batch_id:
-                open_rows = session.read.schema(fresh.schema).parquet(f"{checkpoint}/windows/batch_id={batch_id - 1}")
-            rows, held = add_to_windows(fresh, open_rows, mode)
+            rows, held = add_to_windows(fresh, kept("windows", fresh.schema), mode)
             write(stamp(rows, tag) if stamped else rows, output_path, batch_id)
             if quarantine_path is not None:
                 rejected = classify_lines(parse_events(batch, "value"), users).where(F.col("reason").isNotNull())
                 write(rejected.select("message_id", "publish_time", "received_at", "value", "reason"), quarantine_path, batch_id)
-            growing = F.unix_micros("window_end") > F.lit(newest) - DELAY_SECONDS * 1_000_000
-            held.where(growing).write.mode("overwrite").parquet(f"{checkpoint}/windows/batch_id={batch_id}")
-            mark = session.createDataFrame([(newest, late)], MARK_SCHEMA)
-            mark.write.mode("overwrite").parquet(f"{checkpoint}/marks/batch_id={batch_id}")
+            keep(add_minutes(before, judged), "minutes", batch_id)
+            minutes = sorted(session.read.schema(MINUTE_SCHEMA).parquet(kept_states[-1]).select(F.unix_micros("batch_start"), "newest").collect())
+            # Further messages may still arrive in the newest minute, which is judged by those before it.
+            newest = max((time for _, time in minutes[:-1]), default=None)
+            growing = F.lit(newest is None) | (F.unix_micros("window_end") > F.lit(newest) - DELAY_SECONDS * 1_000_000)
+            keep(held.where(growing), "windows", batch_id)
         finally:
             fresh.unpersist()
+        # A replay needs the state of the micro-batch before; what this query kept earlier can go.
+        while len(kept_states) > 4:
+            remove_folder(session, kept_states.pop(0))
 
     messages = read_messages(spark, subscription, fmt, max_files_per_trigger)
     writer = messages.writeStream.foreachBatch(handle).option("checkpointLocation", f"{checkpoint}/progress")

@@ -43,7 +43,7 @@ def apply_batch_rules(
     arrival_col: str = "received_at",
     event_time_col: str = "publish_time",
     late_watermark: str = "current",
-    newest_before: int | None = None,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Add batch_start, window_start, window_end, watermark (null in the first batch) and late.
 
@@ -51,16 +51,18 @@ def apply_batch_rules(
     (the rule the jobs promise). ``"previous"`` judges it by the watermark of
     the slice of arrival time before, which is what Spark's stateful operators
     do since Spark 3.4 so that chained operators agree; a slice without messages
-    counts. ``newest_before`` is the largest event time, in epoch microseconds,
-    of messages that arrived before all of these.
+    counts. ``earlier`` summarises slices judged before, which may reach into the
+    first of these: ``batch_start`` and ``newest``, the largest event time in epoch microseconds.
     """
     if late_watermark not in ("current", "previous"):
         raise ValueError("late_watermark must be 'current' or 'previous'")
     keyed = messages.withColumn("batch_start", floor_seconds(arrival_col, batch_seconds))
     per_batch = keyed.groupBy("batch_start").agg(F.max(F.unix_micros(event_time_col)).alias("_max_"))
+    if earlier is not None:
+        per_batch = per_batch.union(earlier.select("batch_start", "newest")).groupBy("batch_start").agg(F.max("_max_").alias("_max_"))
     skipped = (1 if late_watermark == "current" else 2) * batch_seconds * 1_000_000
-    earlier = Window.orderBy(F.unix_micros("batch_start")).rangeBetween(Window.unboundedPreceding, -skipped)
-    newest = F.greatest(F.max("_max_").over(earlier), F.lit(newest_before).cast("bigint"))
+    before = Window.orderBy(F.unix_micros("batch_start")).rangeBetween(Window.unboundedPreceding, -skipped)
+    newest = F.max("_max_").over(before)
     marks = per_batch.select("batch_start", F.timestamp_micros(newest - delay_seconds * 1_000_000).alias("watermark"))
     window_start = floor_seconds(event_time_col, window_seconds)
     window_end = F.timestamp_micros(F.unix_micros(window_start) + F.lit(window_seconds * 1_000_000))

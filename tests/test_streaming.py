@@ -131,6 +131,38 @@ def test_windows_stay_open_across_triggers_and_replays(spark, landed, mode):
     assert colors == {"distinct": {"red": 2, "blue": 1}, "sql": {"red": 4, "blue": 1}, "sql_fanout": {"red": 13, "blue": 4}}[mode]
 
 
+@pytest.mark.parametrize("mode", ["distinct", "sql", "sql_fanout"])
+def test_any_trigger_length_gives_the_same_rows(spark, landed, mode):
+    """Messages of one minute count as on time whichever trigger brings them, and old state is removed."""
+    seconds = [(0, 1, 5.1, "red"), (0, 2, 40.0, "red"), (0, 3, 5.2, "red"), (0, 4, 5.3, "blue"), (1, 1, 40.5, "red"), (1, 2, 5.4, "late"), (1, 3, 40.6, "red")]
+    rows = [_msg(i, minute, s, _a(color=c), recv_extra=extra) for i, (minute, extra, s, c) in enumerate(seconds)]
+    messages = spark.createDataFrame([tuple(r.values()) for r in rows], S.MESSAGE_SCHEMA)
+    users = users_df(spark, USERS)
+    found = {}
+    for size in (2, len(rows)):
+        source, out, ck = (f"{landed}/{part}-{mode}-by-{size}" for part in ("in", "out", "ck"))
+        for i in range(0, len(rows), size):
+            messages.where(messages.message_id.cast("int").between(i, i + size - 1)).coalesce(1).write.mode("append").parquet(source)
+            name = next(n for n in os.listdir(source) if n.endswith(".parquet") and not n.startswith("done"))
+            os.rename(f"{source}/{name}", f"{source}/done-{i}.parquet")
+            os.utime(f"{source}/done-{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+        job = J.start_stream_job(spark, source, users, out, ck, mode=mode, trigger={"availableNow": True}, max_files_per_trigger=1)
+        job.await_termination()
+        found[size] = _fixed(spark.read.parquet(out).collect())
+        assert job.late_rows(spark) == 1
+        for state in ("minutes", "windows"):
+            assert len([n for n in os.listdir(f"{ck}/{state}") if n.startswith("batch_id")]) == min(2, -(-len(rows) // size))
+    assert found[2] == found[len(rows)] == _fixed(R.stream_job_rows(messages, users, mode).collect())
+    assert sum(found[2].values()) == {"distinct": 3, "sql": 6, "sql_fanout": 18}[mode]
+
+
+def test_minutes_older_than_a_day_are_summed_up(spark):
+    judged = spark.createDataFrame([(utc(2024, 3, day, 10, 0, 0), utc(2024, 3, day, 10, 0, 1), True) for day in (1, 2, 15)], "batch_start timestamp, publish_time timestamp, late boolean")
+    minutes = J.add_minutes(spark.createDataFrame([], J.MINUTE_SCHEMA), judged)
+    again = J.add_minutes(minutes, judged.limit(0)).orderBy("batch_start").collect()
+    assert [(r.newest // 86_400_000_000, r.late) for r in again] == [(19784, 2), (19797, 1)]
+
+
 def test_late_rows_report(spark, landed):
     late = {r.message_id: r for r in R.late_rows(spark.read.parquet(f"{landed}/in")).collect()}
     assert sorted(late) == ["11", "2"]

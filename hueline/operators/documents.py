@@ -33,7 +33,10 @@ def conform_documents(indexed: DataFrame) -> DataFrame:
         .when(F.regexp_like(created_text, F.lit(r"^[0-9]+\z")), epoch_millis(created_text.try_cast("bigint")))
         .otherwise(F.col("_cd_"))
     )
-    user_kw = F.when(J.is_json_string(user), J.as_string(user)).when(J.is_json_integer(user) | F.regexp_like(J.as_string(user), F.lit(r"^-?[0-9]+\z")), J.as_string(user))
+    user_text = J.as_string(user)
+    # Whole numbers beyond 64 bits are decimals to the parser; so is 5.0, which is no integer.
+    beyond = F.regexp_like(user_text, F.lit(r"^-?[0-9]+\z")) & user_text.try_cast("bigint").isNull()
+    user_kw = F.when(J.is_json_string(user) | J.is_json_integer(user) | beyond, user_text)
     return staged.select(
         "doc_id",
         "index_name",

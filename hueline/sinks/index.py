@@ -4,16 +4,17 @@ Documents (``doc_id``, ``document``) are sent from every partition in bulk
 batches: a batch is flushed once it holds ``max_docs`` documents or
 ``max_bytes`` bytes (the document that crosses the limit is part of the batch
 it closes) and at the end of the partition. Each task builds one transport,
-so connections are shared by all batches of a partition. Per-document
-results come back as rows; one error lists the failed documents.
+so connections are shared by all batches of a partition. Every document is sent
+once, and its outcome is kept in a table; if any was refused, one error at the end
+counts the refusals and names that table.
 
 Ids are chosen by the caller (deterministic ids make a retried task
 overwrite rather than duplicate). Transports:
 
 - :class:`HttpIndexTransport` speaks the Elasticsearch REST API (``_bulk``,
   index create/delete, sliced scroll search) with the standard library.
-- :class:`FolderIndexTransport` lets Spark write each load as JSON lines under
-  a shared folder -- an export that other jobs or a loader can pick up.
+- :class:`FolderIndexTransport` lets Spark write each load's batches as JSON lines
+  under a shared folder -- an export that other jobs or a loader can pick up.
 """
 
 from __future__ import annotations
@@ -30,13 +31,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hueline.session import ship_package
+from hueline.session import scratch_path, ship_package
 
-MAX_FAILURES = 1_000  # failed documents that an error carries
+NAMED_FAILURES = 20  # refused documents that an error's message names
 MAX_DOCS = 1000
 MAX_BYTES = 5 * 1024 * 1024
 
 RESULT_SCHEMA = "doc_id string, ok boolean, error_type string, reason string"
+BATCH_SCHEMA = "doc_ids array<string>, documents array<string>"
 
 
 @dataclass
@@ -48,12 +50,21 @@ class BulkResult:
 
 
 class BulkIndexError(RuntimeError):
-    """One or more documents were refused; ``failures`` lists (doc_id, error_type, reason)."""
+    """Documents were refused: ``refused`` of ``sent``. All are in the table ``outcomes``, with type and reason."""
 
-    def __init__(self, failures: list[tuple[str, str | None, str | None]]):
-        self.failures = failures
-        listed = "; ".join(f"{d} [{t}] {r}" for d, t, r in failures)
-        super().__init__(f"{len(failures)} documents failed to index: {listed}")
+    def __init__(self, refused: int, sent: int, outcomes: str, named: list):
+        self.refused, self.sent, self.outcomes = refused, sent, outcomes
+        listed = "; ".join(f"{r.doc_id} [{r.error_type}] {r.reason}" for r in named)
+        more = ", among them" if refused > len(named) else ""
+        super().__init__(f"{refused} of {sent} documents failed to index{more}: {listed}. All are listed in {outcomes}")
+
+    def failures(self, spark: SparkSession) -> DataFrame:
+        """Every refused document: ``doc_id``, ``error_type``, ``reason``."""
+        return refusals(spark, self.outcomes)
+
+
+def refusals(spark: SparkSession, outcomes: str) -> DataFrame:
+    return spark.read.schema(RESULT_SCHEMA).parquet(outcomes).where("not ok").select("doc_id", "error_type", "reason")
 
 
 def bulk_batches(docs: Iterator[tuple[str, str]], max_docs: int = MAX_DOCS, max_bytes: int = MAX_BYTES):
@@ -154,7 +165,7 @@ class HttpIndexTransport:
 
 
 class FolderIndexTransport:
-    """An index exported as JSON lines (``doc_id``, ``document``) under ``folder/<index>/<generation>``.
+    """An index exported as JSON lines under ``folder/<index>/<generation>``, one line for each bulk batch.
 
     Spark writes the files, one folder per load, so any file system will do and
     loads add up; a load repeated under its own name replaces itself.
@@ -175,14 +186,26 @@ class FolderIndexTransport:
         spark = SparkSession.active()
         spark.createDataFrame([(json.dumps(mapping),)], "value string").coalesce(1).write.text(f"{self.location(index)}/_mapping")
 
-    def load(self, index: str, docs: DataFrame, name: str) -> int:
-        """Write one load's documents; returns their number."""
+    def load(self, index: str, docs: DataFrame, name: str, max_docs: int, max_bytes: int) -> int:
+        """Write one load's documents in bulk batches; returns their number."""
         counts = Observation(f"load-{uuid.uuid4().hex}")
-        rows = docs.select("doc_id", "document").observe(counts, F.count(F.lit(1)).alias("written"))
-        rows.write.mode("overwrite").json(f"{self.location(index)}/load={name}")
+
+        def batches(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in bulk_batches(_pairs(parts), max_docs, max_bytes):
+                ids, documents = zip(*batch)
+                yield pd.DataFrame({"doc_ids": [list(ids)], "documents": [list(documents)]})
+
+        ship_package(docs.sparkSession)
+        sent = docs.select("doc_id", "document").mapInPandas(batches, BATCH_SCHEMA).observe(counts, F.coalesce(F.sum(F.size("doc_ids")), F.lit(0)).alias("written"))
+        sent.write.mode("overwrite").json(f"{self.location(index)}/load={name}")
         return int(counts.get["written"])
 
 
+def _pairs(parts: Iterator[pd.DataFrame]) -> Iterator[tuple[str, str]]:
+    for part in parts:
+        yield from zip(part["doc_id"], part["document"])
+
+
 def write_documents(
     docs: DataFrame,
     index: str,
@@ -195,12 +218,7 @@ def write_documents(
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = transport_factory()
-
-        def rows():
-            for pdf in batches:
-                yield from zip(pdf["doc_id"], pdf["document"])
-
-        for batch in bulk_batches(rows(), max_docs, max_bytes):
+        for batch in bulk_batches(_pairs(batches), max_docs, max_bytes):
             results = transport.bulk(index, batch)
             yield pd.DataFrame(
                 [(r.doc_id, r.ok, r.error_type, r.reason) for r in results],
@@ -211,28 +229,29 @@ def write_documents(
 
 
 def index_documents(docs: DataFrame, index: str, transport_factory: Callable[[], object],
-                    max_docs: int = MAX_DOCS, max_bytes: int = MAX_BYTES, load: str | None = None) -> int:
-    """Bulk-index ``docs`` in one Spark job; returns the number indexed or raises :class:`BulkIndexError`.
+                    max_docs: int = MAX_DOCS, max_bytes: int = MAX_BYTES, load: str | None = None,
+                    outcomes: str | None = None) -> int:
+    """Bulk-index ``docs``; returns the number indexed or raises :class:`BulkIndexError`.
 
+    All documents are sent before an error is raised. ``outcomes`` is the folder
+    for the table of their outcomes, by default a new one in the shared folder.
     ``load`` names the load in a folder export; repeating a load replaces it.
-    The error carries up to ``MAX_FAILURES`` of the failed documents.
     """
-    transport = transport_factory()
+    spark, transport = docs.sparkSession, transport_factory()
     if isinstance(transport, FolderIndexTransport):
-        return transport.load(index, docs, load or uuid.uuid4().hex)
-    counts = Observation("bulk_index")
-    results = write_documents(docs, index, transport_factory, max_docs, max_bytes).observe(
-        counts, F.count(F.lit(1)).alias("sent"), F.count_if(F.col("ok")).alias("indexed")
-    )
-    failures = results.where(~F.col("ok")).select("doc_id", "error_type", "reason").limit(MAX_FAILURES).collect()
-    if failures:
-        raise BulkIndexError([(r.doc_id, r.error_type, r.reason) for r in failures])
-    return int(counts.get["indexed"])
+        return transport.load(index, docs, load or uuid.uuid4().hex, max_docs, max_bytes)
+    outcomes = outcomes or scratch_path(spark, "bulk-outcomes")
+    write_documents(docs, index, transport_factory, max_docs, max_bytes).write.parquet(outcomes)
+    sent, indexed = spark.read.schema(RESULT_SCHEMA).parquet(outcomes).agg(F.count(F.lit(1)), F.count_if("ok")).first()
+    if sent > indexed:
+        raise BulkIndexError(sent - indexed, sent, outcomes, refusals(spark, outcomes).limit(NAMED_FAILURES).collect())
+    return indexed
 
 
 def read_folder_index(spark, transport: FolderIndexTransport, index: str) -> DataFrame:
     """The documents of a folder-exported index generation."""
-    return spark.read.schema("doc_id string, document string").json(transport.location(index)).select("doc_id", "document")
+    batches = spark.read.schema(BATCH_SCHEMA).json(transport.location(index))
+    return batches.select(F.inline(F.arrays_zip(F.col("doc_ids").alias("doc_id"), F.col("documents").alias("document"))))
 
 
 def generated_ids(*cols, run_id: str | None = None):

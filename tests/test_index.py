@@ -92,5 +92,35 @@ def test_bulk_write_and_one_error_listing_failures(spark, scratch):
     assert index_documents(docs, "color", lambda: FakeIndex(scratch)) == len(DOCS)
     with pytest.raises(BulkIndexError) as caught:
         index_documents(docs, "color", lambda: FakeIndex(scratch, refuse={"d3", "d400"}))
-    assert sorted(d for d, _, _ in caught.value.failures) == ["d3", "d400"]
+    assert sorted(r.doc_id for r in caught.value.failures(spark).collect()) == ["d3", "d400"]
     assert "mapper_parsing_exception" in str(caught.value)
+
+
+class RefusingIndex(FakeIndex):
+    """Refuses every document and notes each that it was sent."""
+
+    def bulk(self, index, docs):
+        with open(f"{self.log_folder}/sent-{docs[0][0]}", "w") as log:
+            log.write("\n".join(i for i, _ in docs))
+        return [BulkResult(i, False, "made_up", "full") for i, _ in docs]
+
+
+def test_every_document_is_sent_and_recorded_though_all_are_refused(spark, scratch):
+    import glob
+    docs = spark.range(40_000).selectExpr("cast(id as string) as doc_id", "'{}' as document").repartition(3)
+    with pytest.raises(BulkIndexError, match="40000 of 40000") as caught:
+        index_documents(docs, "color", lambda: RefusingIndex(scratch))
+    sent = [line for path in glob.glob(f"{scratch}/sent-*") for line in open(path).read().split("\n")]
+    assert sorted(sent, key=int) == [str(i) for i in range(40_000)]
+    assert caught.value.failures(spark).distinct().count() == 40_000
+
+
+def test_folder_export_holds_bulk_batches(spark, scratch):
+    from hueline.sinks.index import FolderIndexTransport, read_folder_index
+    index = FolderIndexTransport(scratch)
+    index.recreate("color", {})
+    docs = spark.createDataFrame(DOCS, "doc_id string, document string").coalesce(1)
+    assert index_documents(docs, "color", lambda: index, max_docs=100) == len(DOCS)
+    sizes = [len(r.doc_ids) for r in spark.read.json(index.location("color")).where("doc_ids is not null").collect()]
+    assert sorted(sizes) == [37, 100, 100, 100, 100, 100]
+    assert sorted(tuple(r) for r in read_folder_index(spark, index, "color").collect()) == sorted(DOCS)

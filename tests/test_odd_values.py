@@ -60,16 +60,28 @@ def test_small_groups_are_counted_exactly(spark):
     assert {r.color: round(r.approx_users, 3) for r in approx_distinct_users_by_color(events).collect()} == {"red": 19, "blue": 1}
 
 
+def test_only_integers_and_texts_are_user_keywords(spark):
+    values = ["5", "5.0", "5.5", '"5.0"', "-3", "1e2", "true", "null", "12345678901234567890"]
+    docs = spark.createDataFrame([(v, "color", f'{{"user_id": {v}}}') for v in values], "doc_id string, index_name string, body string")
+    found = {r.doc_id: r.user_id for r in conform_documents(docs).collect()}
+    assert found == {**dict.fromkeys(values), "5": "5", '"5.0"': "5.0", "-3": "-3", "12345678901234567890": "12345678901234567890"}
+
+
 def test_a_hot_user_fans_out_in_several_tasks(spark):
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Neither a broadcast nor merged partitions: the rows are dealt as those of a large table.
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
     try:
         events = spark.range(300).select(F.lit(7).cast("bigint").alias("user_id"), F.concat(F.lit("c"), "id").alias("color"), F.lit("site").alias("source"), F.timestamp_seconds("id").alias("created"))
         users = spark.createDataFrame([(7, "n", "2024", "e", "c")], S.USER_SCHEMA)
         parts = enrich_sql_fanout(events, users).groupBy(F.spark_partition_id()).count().collect()
     finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     assert sum(r["count"] for r in parts) == 300**2
+    assert len(parts) >= 4 and max(r["count"] for r in parts) < 300**2 / 2
 
 
 def test_loads_add_up_and_a_repeated_load_replaces_itself(spark, scratch):

@@ -23,8 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hueline.session import ship_package
+from hueline.sinks.tables import read_table
 
 RESULT_SCHEMA = "lookup_key string, status int, body string"
+REPLY_SCHEMA = f"{RESULT_SCHEMA}, fetched_at timestamp"
 
 
 class HttpUserClient:
@@ -87,3 +89,16 @@ def lookup_join(events: DataFrame, client_factory: Callable[[], object], **optio
     """Fetch each distinct user id of ``events`` once; returns lookup_key, status, body."""
     keys = events.select(F.col("user_id").cast("string").alias("lookup_key")).distinct()
     return async_lookup(keys, client_factory, **options)
+
+
+def fetch_new_replies(keys: DataFrame, client_factory: Callable[[], object], table: str, **options) -> DataFrame:
+    """Replies for all ``keys``, calling the service only for those that ``table`` doesn't answer yet.
+
+    The table keeps ``lookup_key, status, body, fetched_at`` of every call and is
+    created if absent. Keys whose calls failed (no status, or 5xx) are asked for again next time.
+    """
+    spark = keys.sparkSession
+    answered = read_table(spark, table, schema=REPLY_SCHEMA).where("status < 500").select("lookup_key")
+    new = keys.select("lookup_key").distinct().join(answered, "lookup_key", "left_anti")
+    async_lookup(new, client_factory, **options).withColumn("fetched_at", F.current_timestamp()).write.mode("append").parquet(table)
+    return read_table(spark, table)

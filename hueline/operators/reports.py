@@ -150,3 +150,14 @@ def user_sessions(enriched: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     return parts.join(starts, ["user_id", "slice"]).groupBy("user_id", "session_start").agg(
         F.max("last").alias("session_end"), F.sum("n").alias("events"), F.count_distinct("color").alias("colors")
     )
+
+
+def user_retention(enriched: DataFrame) -> DataFrame:
+    """Of the users first active on a UTC day, how many are active again after each number of days."""
+    days = enriched.select("user_id", F.to_date("created").alias("day")).distinct()
+    first = days.groupBy("user_id").agg(F.min("day").alias("cohort_day"))
+    active = days.join(first, "user_id").groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("day_number")).agg(F.count(F.lit(1)).alias("active_users"))
+    sizes = first.groupBy("cohort_day").agg(F.count(F.lit(1)).alias("cohort_users"))
+    return active.join(sizes, "cohort_day").select(
+        "cohort_day", "day_number", "cohort_users", "active_users", (F.col("active_users") / F.col("cohort_users")).alias("share")
+    )

@@ -1,10 +1,10 @@
 """End-to-end batch jobs: landing files or index documents -> analytics table.
 
-Each job is two independent Spark plans over the same input: the quarantine
-plan (every rejected line with its reason) and the output plan (accepted
-events, deduplicated or not, joined to users and stamped). Neither caches the
-input, so an executor loss only re-runs the lost tasks, and nothing larger
-than a partial aggregate ever crosses to the driver.
+Each job reads and parses its input once. Every record is judged and written
+to a table partitioned by outcome; the quarantine takes the rejected records
+from it, the output the accepted events (deduplicated or not, and stamped).
+So a source that is slow or counts its calls, such as a search index, is read
+once, and nothing larger than a partial aggregate ever crosses to the driver.
 
 Error policies: ``"quarantine"`` writes rejected lines aside and carries on;
 ``"fail"`` stops before writing anything when any line would be rejected,
@@ -13,18 +13,24 @@ naming the first offending file and line it finds.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hueline import schemas as S
 from hueline.functions.stamps import event_id, processing_time
-from hueline.operators.enrich import classify_lines, enrich_distinct, enrich_sql, fan_out
-from hueline.operators.events import parse_events
+from hueline.operators.enrich import classify_lines, fan_out
+from hueline.operators.events import lookup_keys, parse_events, project_events
+from hueline.operators.lookups import chosen_user_replies, user_dimension_upsert
+from hueline.operators.remote import fetch_new_replies
 from hueline.operators.users import USER_ATTRS
+from hueline.session import scratch_path
 from hueline.sinks import tables
+from hueline.sources.index import read_index
+from hueline.sources.lines import read_lines
 
 QUARANTINE_SCHEMA = T.StructType(
     [
@@ -75,19 +81,32 @@ def classified_lines(lines: DataFrame, users: DataFrame, text_col: str = "value"
     return classify_lines(parse_events(lines, text_col, index_rules=index_rules), users)
 
 
-def accepted_rows(parsed: DataFrame, users: DataFrame, mode: str) -> DataFrame:
-    """Accepted events turned into enriched rows under ``mode``.
-
-    ``parsed`` is the output of :func:`parse_events`. Deduplication runs before
-    the join with users, so the join only sees distinct events.
-    """
-    events = parsed.where(F.col("reason").isNull()).select(*S.EVENT_KEY)
+def enriched_rows(accepted: DataFrame, mode: str) -> DataFrame:
+    """Accepted events with their user's attributes, turned into output rows under ``mode``."""
+    rows = accepted.select(*S.EVENT_KEY, *USER_ATTRS)
     if mode == MODE_DISTINCT:
-        return enrich_distinct(events, users)
+        return rows.distinct()
     if mode not in (MODE_SQL, MODE_SQL_FANOUT):
         raise ValueError(f"unknown mode {mode!r}")
-    joined = enrich_sql(events, users).withColumnRenamed("id", "user_id")
-    return fan_out(joined, ["user_id"]) if mode == MODE_SQL_FANOUT else joined
+    return fan_out(rows, ["user_id"]) if mode == MODE_SQL_FANOUT else rows
+
+
+def split_by_outcome(judged: DataFrame, id_cols: list[str], text_col: str, keep: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Accepted and rejected records of ``judged``, which is computed once.
+
+    Both are read from a table in the shared folder. Accepted records have the
+    columns ``keep``, rejected ones ``id_cols``, ``value`` (their text) and ``reason``.
+    """
+    spark, bad = judged.sparkSession, F.col("reason").isNotNull()
+    rows = judged.select(
+        bad.alias("rejected"), "reason", *[F.when(bad, F.col(c)).alias(f"_{c}") for c in id_cols],
+        F.when(bad, F.col(text_col)).alias("value"), *[F.when(~bad, F.col(c)).alias(c) for c in keep],
+    )
+    path = scratch_path(spark, "judged")
+    rows.write.partitionBy("rejected").parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    rejected = stored.where("rejected").select(*[F.col(f"_{c}").alias(c) for c in id_cols], "value", "reason")
+    return stored.where("not rejected").select(*keep), rejected
 
 
 def quarantined(classified: DataFrame, id_cols: list[str], text_col: str) -> DataFrame:
@@ -107,17 +126,20 @@ def run_enrichment(
     id_cols: tuple[str, ...] = ("file_name", "line_no"),
     index_rules: bool = False,
     merge_key: list[str] | None = None,
+    labels: dict[str, str] | None = None,
 ) -> JobReport:
     """Validate, enrich, stamp and append; the shared body of the batch jobs.
 
     ``lines`` holds one row per input record with ``id_cols`` and ``text_col``.
     With ``merge_key`` rows whose key already exists in the output are skipped
-    (rerun-safe load) instead of appended again.
+    (rerun-safe load) instead of appended again, as are records already in quarantine.
+    ``labels`` are further columns of the output with one value each.
     """
     if on_error not in ("quarantine", "fail"):
         raise ValueError("on_error must be 'quarantine' or 'fail'")
-    parsed = parse_events(lines, text_col, index_rules=index_rules)
-    rejected = quarantined(classify_lines(parsed, users), list(id_cols), text_col)
+    accepted, rejected = split_by_outcome(
+        classified_lines(lines, users, text_col, index_rules), list(id_cols), text_col, [*S.EVENT_KEY, *USER_ATTRS]
+    )
 
     if on_error == "fail":
         first = rejected.limit(1).collect()
@@ -130,17 +152,22 @@ def run_enrichment(
     if quarantine_table is not None and on_error == "quarantine":
         q_obs = Observation("quarantine")
         q_schema = QUARANTINE_SCHEMA if list(id_cols) == ["file_name", "line_no"] else None
-        tables.append(rejected.observe(q_obs, F.count(F.lit(1)).alias("rows")), quarantine_table, q_schema)
-        quarantined_rows = q_obs.get["rows"]
+        rejected = rejected.observe(q_obs, F.count(F.lit(1)).alias("rows"))
+        if merge_key:
+            tables.merge_new_keys(rejected, quarantine_table, list(id_cols), q_schema or rejected.schema)
+        else:
+            tables.append(rejected, quarantine_table, q_schema)
+        quarantined_rows = tables.observed(q_obs, "rows")
 
     out_obs = Observation("output")
-    rows = stamp(accepted_rows(parsed, users, mode), tag).observe(out_obs, F.count(F.lit(1)).alias("rows"))
+    rows = stamp(enriched_rows(accepted, mode), tag).withColumns({k: F.lit(v) for k, v in (labels or {}).items()})
+    rows = rows.observe(out_obs, F.count(F.lit(1)).alias("rows"))
+    schema = T.StructType([*S.OUTPUT_SCHEMA.fields, *[T.StructField(k, T.StringType(), False) for k in labels or {}]])
     if merge_key:
-        tables.merge_new_keys(rows, output_table, merge_key, S.OUTPUT_SCHEMA)
+        tables.merge_new_keys(rows, output_table, merge_key, schema)
     else:
-        tables.append(rows, output_table, S.OUTPUT_SCHEMA)
-    written = out_obs.get["rows"] if out_obs.get else 0
-    return JobReport(output_rows=written, quarantined_rows=quarantined_rows)
+        tables.append(rows, output_table, schema)
+    return JobReport(output_rows=tables.observed(out_obs, "rows"), quarantined_rows=quarantined_rows)
 
 
 def run_file_job(lines: DataFrame, users: DataFrame, output_table: str, quarantine_table: str | None = None,
@@ -149,6 +176,25 @@ def run_file_job(lines: DataFrame, users: DataFrame, output_table: str, quaranti
     return run_enrichment(lines, users, output_table, tag, quarantine_table=quarantine_table, on_error=on_error)
 
 
+def run_landing_job(spark: SparkSession, path: str, users: DataFrame, output_table: str, quarantine_table: str | None = None,
+                    tag: str = S.TAG_BATCH_FILE, on_error: str = "quarantine") -> JobReport:
+    """The file job over all landing text files under ``path``."""
+    return run_file_job(read_lines(spark, path), users, output_table, quarantine_table, tag, on_error)
+
+
+def run_lookup_job(lines: DataFrame, client_factory: Callable[[], object], replies_table: str, output_table: str,
+                   quarantine_table: str | None = None, tag: str = S.TAG_BATCH_FILE, **options) -> JobReport:
+    """The file job with users fetched from the lookup service, each id once.
+
+    Replies are kept in ``replies_table``, so a later run only asks for ids that are new.
+    ``options`` go to :func:`hueline.operators.remote.async_lookup`.
+    """
+    keys = lookup_keys(project_events(lines))
+    replies = fetch_new_replies(keys, client_factory, replies_table, **options)
+    users = chosen_user_replies(replies).select(F.col("user_id").alias("id"), *USER_ATTRS)
+    return run_file_job(lines, users, output_table, quarantine_table, tag)
+
+
 def run_sql_job(lines: DataFrame, users: DataFrame, output_table: str, quarantine_table: str | None = None,
                 fanout: bool = False, tag: str = S.TAG_BATCH_SQL) -> JobReport:
     """Landing files -> SQL join with bag semantics (or the n² fan-out) -> analytics table (tag BATCH_SQL)."""
@@ -165,6 +211,22 @@ def run_index_job(documents: DataFrame, users: DataFrame, output_table: str, qua
     )
 
 
+def run_search_job(spark: SparkSession, transport_factory: Callable[[], object], index: str, users: DataFrame, output_table: str,
+                   quarantine_table: str | None = None, tag: str = S.TAG_BATCH_INDEX, **options) -> JobReport:
+    """The index job over a live search index, of which it fetches the four event fields.
+
+    ``options`` (``slices``, ``page_size``, ``query``) go to :func:`hueline.sources.index.read_index`.
+    """
+    documents = read_index(spark, index, transport_factory, fields=S.EVENT_FIELDS, **options)
+    return run_index_job(documents, users, output_table, quarantine_table, tag)
+
+
+def refresh_users(users: DataFrame, replies: DataFrame, table: str) -> DataFrame:
+    """Write the user table as it is after the latest good lookup replies to the new ``table``, and read it."""
+    user_dimension_upsert(users, replies).write.parquet(table)
+    return users.sparkSession.read.parquet(table)
+
+
 def replay_quarantine(quarantine: DataFrame, users: DataFrame, output_table: str, remaining_table: str,
                       rows_table: str, tag: str = S.TAG_BATCH_FILE) -> DataFrame:
     """Judge again the lines that were rejected for their user, after the user table was refreshed.

@@ -12,12 +12,13 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hueline import schemas as S
 from hueline.functions import json as J
 from hueline.sinks.index import generated_ids, index_documents
+from hueline.sinks.tables import observed
 
 _SPACE = "^[ \\t\\n\\r]+|[ \\t\\n\\r]+$"
 
@@ -36,6 +37,7 @@ def loadable_lines(lines: DataFrame) -> DataFrame:
 class BulkLoadReport:
     run_id: str
     loaded: int
+    skipped_lines: int
     documents: DataFrame   # doc_id, file_name, line_no, document
     skipped: DataFrame     # file_name, line_no, value
 
@@ -49,11 +51,12 @@ def run_bulk_load(lines: DataFrame, index: str, transport, transport_factory,
     rewrites the same ids.
     """
     run_id = uuid.uuid4().hex
-    classified = loadable_lines(lines)
+    counts = Observation(f"bulk-load-{run_id}")
+    classified = loadable_lines(lines).observe(counts, F.count_if(~F.col("ok")).alias("skipped"))
     documents = classified.where("ok").select(
         generated_ids("file_name", "line_no", run_id=run_id).alias("doc_id"), "file_name", "line_no", "document"
     )
     transport.recreate(index, mapping)
     loaded = index_documents(documents.select("doc_id", "document"), index, transport_factory)
-    skipped = classified.where(~F.col("ok")).select("file_name", "line_no", "value")
-    return BulkLoadReport(run_id, loaded, documents, skipped)
+    skipped = loadable_lines(lines).where(~F.col("ok")).select("file_name", "line_no", "value")
+    return BulkLoadReport(run_id, loaded, observed(counts, "skipped"), documents, skipped)

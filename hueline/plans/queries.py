@@ -23,6 +23,7 @@ from hueline.operators import reports as R
 from hueline.operators import requests as Q
 from hueline.operators import users as U
 from hueline.plans import batch as B
+from hueline.plans import history as H
 from hueline.session import scratch_path
 from hueline.sinks import tables as T
 from hueline.sources.tables import load, stream_path
@@ -173,6 +174,10 @@ def user_sessions(spark: SparkSession, base: str) -> DataFrame:
     return R.user_sessions(_enriched(spark, base))
 
 
+def user_retention(spark: SparkSession, base: str) -> DataFrame:
+    return R.user_retention(_enriched(spark, base))
+
+
 def duplicate_event_report(spark: SparkSession, base: str) -> DataFrame:
     return R.duplicate_event_report(V.parse_events(_lines(spark, base)))
 
@@ -228,7 +233,8 @@ def user_versions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def user_dimension_upsert(spark: SparkSession, base: str) -> DataFrame:
-    return L.user_dimension_upsert(_users(spark, base), load(spark, base, "user_lookups"))
+    """The user table after the latest good replies, written as a new table."""
+    return B.refresh_users(_users(spark, base), load(spark, base, "user_lookups"), scratch_path(spark, "users"))
 
 
 # ---------------------------------------------------------------- ingest requests
@@ -344,6 +350,17 @@ def stream_enrich_distinct_live(spark: SparkSession, base: str) -> DataFrame:
     return W.windowed_enrich(_messages(spark, base), _users(spark, base), "distinct", late_watermark="previous")
 
 
+def stream_micro_batch_table(spark: SparkSession, base: str) -> DataFrame:
+    """What hourly micro-batches of both message topics, read as one stream, append."""
+    messages = _messages(spark, base).unionByName(load(spark, base, "hourly_messages"))
+    return W.rows_by_batch(messages, _users(spark, base))
+
+
+def job_stream_fresh_users(spark: SparkSession, base: str) -> DataFrame:
+    """The stream's events with their users as the lookup service knew them on arrival."""
+    return W.fresh_user_rows(_messages(spark, base), load(spark, base, "user_lookups"))
+
+
 # ---------------------------------------------------------------- batch jobs that write
 
 def _run_into_scratch(spark: SparkSession, name: str, run) -> DataFrame:
@@ -405,6 +422,37 @@ def job_quarantine_replay(spark: SparkSession, base: str) -> DataFrame:
     return B.replay_quarantine(rejected, user_dimension_upsert(spark, base), output, remaining, rows)
 
 
+def job_enrich_as_of(spark: SparkSession, base: str) -> DataFrame:
+    """Events with their users' attributes as they were when the event was created."""
+    output, quarantine = scratch_path(spark, "as-of-output"), scratch_path(spark, "as-of-quarantine")
+    return H.run_as_of_job(_lines(spark, base), load(spark, base, "user_lookups"), output, quarantine)
+
+
+def job_event_history(spark: SparkSession, base: str) -> DataFrame:
+    """Landing files, search index and message stream merged into one history, each event once."""
+    output, quarantine = scratch_path(spark, "history"), scratch_path(spark, "history-quarantine")
+    return H.run_history_job(_lines(spark, base), _index(spark, base), _messages(spark, base), _users(spark, base), output, quarantine)
+
+
+def job_reindex(spark: SparkSession, base: str) -> DataFrame:
+    """One clean index from the live index and its archives."""
+    return H.run_reindex_job(load(spark, base, "indexed_events"), EVENT_INDEX, _folder_index(spark, "reindex"), scratch_path(spark, "reindex-quarantine"))
+
+
+def job_incremental_load(spark: SparkSession, base: str) -> DataFrame:
+    """Each landing folder loaded in a run of its own into one table, no event twice."""
+    output, folders, quarantine = (scratch_path(spark, f"incremental-{part}") for part in ("output", "folders", "quarantine"))
+    H.run_incremental_load(_lines(spark, base), _users(spark, base), output, folders, quarantine)
+    return spark.read.parquet(output).select("load_folder", *S.EVENT_KEY, *U.USER_ATTRS)
+
+
+def job_restate_output(spark: SparkSession, base: str) -> DataFrame:
+    """The file job's rows corrected after the user table was refreshed from lookup replies."""
+    restated, incomplete = scratch_path(spark, "restated"), scratch_path(spark, "restated-incomplete")
+    corrected = H.restate_users(job_batch_file(spark, base), user_dimension_upsert(spark, base), restated, incomplete)
+    return corrected.select(*S.EVENT_KEY, *U.USER_ATTRS)
+
+
 def sink_append(spark: SparkSession, base: str) -> DataFrame:
     """The SQL job's rows appended twice to one new table (a rerun appends again)."""
     output = scratch_path(spark, "sink-append")
@@ -505,20 +553,10 @@ def _folder_index(spark: SparkSession, name: str):
 def job_bulk_load(spark: SparkSession, base: str) -> DataFrame:
     """Load the landing lines into a freshly created index export; return what the index holds, by line."""
     from hueline.plans.index_jobs import run_bulk_load
-    from hueline.sinks.index import FolderIndexTransport, read_folder_index
+    from hueline.sinks.index import read_folder_index
 
     transport = _folder_index(spark, "bulk-load")
-    holder = {}
-
-    def factory():
-        return FolderIndexTransport(holder["folder"], holder["generation"])
-
-    class _Recreating:
-        def recreate(self, index, mapping):
-            transport.recreate(index, mapping)
-            holder.update(folder=transport.folder, generation=transport.generation)
-
-    report = run_bulk_load(_lines(spark, base), EVENT_INDEX, _Recreating(), factory)
+    report = run_bulk_load(_lines(spark, base), EVENT_INDEX, transport, lambda: transport)
     stored = read_folder_index(spark, transport, EVENT_INDEX)
     return stored.join(report.documents.select("doc_id", "file_name", "line_no"), "doc_id", "inner").select(
         "doc_id", "file_name", "line_no", "document"
@@ -533,11 +571,10 @@ def load_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def sink_index(spark: SparkSession, base: str) -> DataFrame:
     """Encoded events bulk-indexed under generated ids; returns the index's contents."""
-    from hueline.sinks.index import FolderIndexTransport, generated_ids, index_documents, read_folder_index
+    from hueline.sinks.index import generated_ids, index_documents, read_folder_index
 
     transport = _folder_index(spark, "sink-index")
     transport.recreate(EVENT_INDEX, S.INDEX_MAPPING)
-    folder, generation = transport.folder, transport.generation
     docs = encode_json(spark, base).select(generated_ids("file_name", "line_no").alias("doc_id"), "document")
-    index_documents(docs, EVENT_INDEX, lambda: FolderIndexTransport(folder, generation))
+    index_documents(docs, EVENT_INDEX, lambda: transport)
     return read_folder_index(spark, transport, EVENT_INDEX)

@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hueline.session import scratch_path, ship_package
+from hueline.sinks.tables import observed
 
 NAMED_FAILURES = 20  # refused documents that an error's message names
 MAX_DOCS = 1000
@@ -198,7 +199,7 @@ class FolderIndexTransport:
         ship_package(docs.sparkSession)
         sent = docs.select("doc_id", "document").mapInPandas(batches, BATCH_SCHEMA).observe(counts, F.coalesce(F.sum(F.size("doc_ids")), F.lit(0)).alias("written"))
         sent.write.mode("overwrite").json(f"{self.location(index)}/load={name}")
-        return int(counts.get["written"])
+        return observed(counts, "written")
 
 
 def _pairs(parts: Iterator[pd.DataFrame]) -> Iterator[tuple[str, str]]:

@@ -8,7 +8,8 @@ failed write appends nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +37,14 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def observed(counts: Observation, name: str) -> int:
+    """A number observed by a job that has succeeded: 0 if its plan turned out empty, for then nothing is observed."""
+    try:
+        return int(counts.get[name] or 0)
+    except Py4JJavaError:
+        return 0
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job itself wrote in this run."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hueline import schemas as S
-from hueline.operators.enrich import fan_out
+from hueline.functions.timestamps import floor_seconds
+from hueline.operators.as_of import as_of_join
+from hueline.operators.enrich import classify_lines, fan_out
 from hueline.operators.events import parse_events
-from hueline.operators.users import USER_ATTRS, user_status
+from hueline.operators.lookups import user_versions
+from hueline.operators.users import USER_ATTRS, project_users, user_status
 from hueline.plans.batch import stamp
 from hueline.streaming.rules import apply_batch_rules
 
@@ -95,3 +98,28 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
         F.col("_f_.event_type").alias("event_type"),
         F.col("_f_.value").alias("value"),
     )
+
+
+def rows_by_batch(messages: DataFrame, users: DataFrame, batch_seconds: int = 3600) -> DataFrame:
+    """What each micro-batch appends when a trigger holds ``batch_seconds`` of arrivals.
+
+    One row for each distinct event of a window, with the start of the batch that brought it first.
+    """
+    judged = classify_lines(parse_events(on_time(messages), "value"), users).where(F.col("reason").isNull())
+    first = F.min("received_at").alias("received_at")
+    rows = judged.groupBy("window_start", *S.EVENT_KEY, *USER_ATTRS).agg(first)
+    return rows.select(floor_seconds("received_at", batch_seconds).alias("batch_start"), "window_start", *S.EVENT_KEY, *USER_ATTRS)
+
+
+def fresh_user_rows(messages: DataFrame, replies: DataFrame) -> DataFrame:
+    """The distinct events of each window with their user's attributes as last known when the message arrived.
+
+    Messages that arrive before the first usable reply for their user are left out.
+    """
+    versions = user_versions(project_users(replies)).select(F.col("id").alias("user_id"), *USER_ATTRS, "valid_from")
+    events = parse_events(on_time(messages), "value").where(F.col("reason").isNull()).select("window_start", "received_at", *S.EVENT_KEY)
+    # Of an event's messages in a window the first received counts, if its user was known by then.
+    known = as_of_join(events.distinct(), versions, "user_id", "received_at", "valid_from", USER_ATTRS)
+    record = ["name", "email", "country", "valid_from"]
+    first = known.groupBy("window_start", *S.EVENT_KEY).agg(F.min(F.struct("received_at", *record)).alias("_first_"))
+    return first.select("window_start", *S.EVENT_KEY, *[F.col(f"_first_.{c}").alias(c) for c in record])

@@ -124,3 +124,17 @@ def test_folder_export_holds_bulk_batches(spark, scratch):
     sizes = [len(r.doc_ids) for r in spark.read.json(index.location("color")).where("doc_ids is not null").collect()]
     assert sorted(sizes) == [37, 100, 100, 100, 100, 100]
     assert sorted(tuple(r) for r in read_folder_index(spark, index, "color").collect()) == sorted(DOCS)
+
+
+def test_bulk_load_reports_skipped_lines_and_replaces_the_index(spark, scratch):
+    from hueline.plans.index_jobs import run_bulk_load
+    from hueline.sinks.index import FolderIndexTransport, read_folder_index
+    from helpers import lines_df
+
+    index = FolderIndexTransport(scratch)
+    lines = lines_df(spark, [' {"a": 1} ', '{"a": 1}', "", "{'a': 1}", "[1]", '{"b": 2} x'])
+    for _ in range(2):
+        report = run_bulk_load(lines, "color", index, lambda: index)
+        assert (report.loaded, report.skipped_lines) == (2, 4)
+        assert sorted((r.file_name, r.line_no) for r in report.skipped.collect()) == [("f1.json", i) for i in (3, 4, 5, 6)]
+        assert [r.document for r in read_folder_index(spark, index, "color").collect()] == ['{"a": 1}'] * 2

@@ -108,7 +108,7 @@ def _lister(shared, ratio: float, most: int | None):
     def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch.slice(at, 1024) for batch in batches for at in range(0, len(batch), 1024)):
             where, found = near_lists(shared.value, shared.value.lift(matrix(part.column(1), np.float32)), ratio, most)
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), *part.take(pa.array(where)).columns], names=["list", "id", "vector"])
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), *part.take(pa.array(where)).columns], names=["list", "id", "vector", "first"])
 
     return lists
 
@@ -135,7 +135,7 @@ def _scanner(k: int):
         parts = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         if len(queries) and len(stored):
             q, x = (matrix(t.column("vector"), np.float64) for t in (queries, stored))
-            x_ids, q_ids, least = stored.column("id").to_numpy(), queries.column("id").to_numpy(), queries.column("least").to_numpy()
+            x_ids, firsts, q_ids, least = stored.column("id").to_numpy(), stored.column("first").to_numpy(), queries.column("id").to_numpy(), queries.column("least").to_numpy()
             for at in range(0, len(q), 256):
                 products = q[at : at + 256] @ x.T
                 most = min(k, len(x))
@@ -143,7 +143,7 @@ def _scanner(k: int):
                 limit = np.maximum(limit - 1e-9 * (1 + np.abs(limit)), least[at : at + 256])
                 row, found = np.nonzero(products >= limit[:, None])
                 exact = (x[found] * q[at + row]).sum(axis=1)
-                order = np.lexsort((x_ids[found], -exact, row))
+                order = np.lexsort((firsts[found], -exact, row))
                 place = np.arange(len(row)) - np.searchsorted(row, row)  # rows stay in order
                 order = order[place < most]
                 parts.append((q_ids[at + row[order]], x_ids[found[order]], exact[order]))
@@ -184,7 +184,7 @@ def nearest(
     classes = materialize(
         few.groupBy("vector").agg(F.min("id").alias("first"), F.collect_list("id").alias("ids"))
         # An id may come with several vectors, so classes are told apart by the vector too.
-        .select(F.xxhash64("vector", "first").alias("id"), "vector", "ids"), "vectors",
+        .select(F.xxhash64("vector", "first").alias("id"), "vector", "ids", "first"), "vectors",
     )
     asked = asked.withColumnRenamed("id", "query_id").join(classes, "vector")
     wanted = materialize(asked.select("query_id", F.col("id").alias("class")), "queries")
@@ -195,17 +195,17 @@ def nearest(
     sample = classes.orderBy("id").limit(sample_rows).select("vector").toArrow().column(0).to_pylist()
     heads = spark.sparkContext.broadcast(build_heads(np.array(sample, np.float32).reshape(len(sample), size), lists, longest or 0.0) if sample else None)
     schema = "list int, id bigint, vector array<float>"
-    stored = map_batches(classes.select("id", "vector"), _lister(heads, border, 2), schema)
+    stored = map_batches(classes.select("id", "vector", "first"), _lister(heads, border, 2), schema + ", first bigint")
     reading = map_batches(classes.join(wanted.select(F.col("class").alias("id")).distinct(), "id").select("id", "vector"), _reader(heads, reach, k + 1), schema + ", least double")
     # Long lists are compared in blocks: each block of queries meets each block of vectors.
     blocks = max(1, -(-n // (lists * 4 * list_size)))
     block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
     every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     left = reading.select("list", block.alias("a"), every.alias("b"), "id", "vector", "least").groupBy("list", "a", "b")
-    right = stored.select("list", every.alias("a"), block.alias("b"), "id", "vector").groupBy("list", "a", "b")
+    right = stored.select("list", every.alias("a"), block.alias("b"), "id", "vector", "first").groupBy("list", "a", "b")
     found = left.cogroup(right).applyInArrow(_scanner(k + 1), "query bigint, near bigint, score double")
     best = Window.partitionBy("query").orderBy(F.desc("score"), "first")
-    firsts = classes.select(F.col("id").alias("near"), F.array_min("ids").alias("first"), "ids")
+    firsts = classes.select(F.col("id").alias("near"), "first", "ids")
     once = found.groupBy("query", "near").agg(F.max("score").alias("score"))  # a vector may be met in several lists
     top = once.join(firsts, "near").withColumn("n", F.row_number().over(best)).where(F.col("n") <= k + 1)
     rows_near = top.select("query", F.explode("ids").alias("id"), "score")

@@ -10,6 +10,7 @@ such trigram is searched in every text. All steps are DataFrame expressions.
 from __future__ import annotations
 
 import re._parser as patterns
+from collections.abc import Callable
 from dataclasses import dataclass
 from re import _constants as kinds
 
@@ -35,12 +36,16 @@ RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 12, 2),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    # From header to footer; without a footer, the header alone. No private key is longer.
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[A-Za-z0-9+/=:,. \t\r\n-]{0,20000}?-----END [A-Z ]*PRIVATE KEY-----)?"),
     Rule("repo_token", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
 )
 
 MOST_STRINGS = 64
+BLOCK = 256  # items of an array that grows item by item
+CHUNK = 4096  # characters
+SPANS = "array<struct<start:int,order:int,end:int,kind:string>>"
 
 
 def _grams(strings: set[str]) -> frozenset | None:
@@ -147,6 +152,32 @@ def _any(parts: list[Column]) -> Column:
     return first
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it occurs."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(items: Column, step: Callable, emit: Callable, kind: str) -> Column:
+    """``emit(state, item)`` for each item of an array; the state is 0 at first, then ``step(state, item)``.
+
+    Growing an array copies it, so results grow in blocks, joined at the end:
+    time stays nearly in proportion to the items.
+    """
+    def results(blocks: Column) -> Column:
+        def next_block(s: Column, block: Column) -> Column:
+            return F.struct(F.aggregate(block, s["at"], step).alias("at"), F.concat(s["starts"], F.array(s["at"])).alias("starts"))
+
+        def next_item(s: Column, item: Column) -> Column:
+            return F.struct(step(s["at"], item).alias("at"), F.concat(s["found"], F.array(emit(s["at"], item)).cast(kind)).alias("found"))
+
+        first = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+        inside = lambda block, at: F.aggregate(block, F.struct(at.alias("at"), F.array().cast(kind).alias("found")), next_item)["found"]
+        return F.flatten(F.zip_with(blocks, F.aggregate(blocks, first, next_block)["starts"], inside))
+
+    cut = lambda items: F.transform(F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(BLOCK)), lambda at: F.slice(items, at, BLOCK))
+    return bound(bound(items, cut), results)
+
+
 def spans(rule: Rule, order: int) -> Column:
     """The matches in ``text``: an array of (start, order, end, kind), in code points, end exclusive.
 
@@ -156,27 +187,22 @@ def spans(rule: Rule, order: int) -> Column:
     pattern = F.lit(rule.pattern)
     matches = F.regexp_extract_all("text", pattern, F.lit(0))
     measured = matches if rule.group == 0 else F.regexp_extract_all("text", pattern, F.lit(rule.group))
-    parts = F.arrays_zip(
-        F.transform(F.slice(F.split("text", rule.pattern, -1), 1, F.size(matches)), F.length).alias("gap"),
-        F.transform(matches, F.length).alias("length"), F.transform(measured, F.length).alias("measured"),
-    )
-    kind = "array<struct<start:int,order:int,end:int,kind:string>>"
+    gaps = bound(matches, lambda found: F.transform(F.slice(F.split("text", rule.pattern, -1), 1, F.size(found)), F.length))
+    parts = F.arrays_zip(gaps.alias("gap"), F.transform(matches, F.length).alias("length"), F.transform(measured, F.length).alias("measured"))
 
-    def add(state: Column, part: Column) -> Column:
-        start = state["at"] + part["gap"]
-        end = start + part["length"]
-        span = F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(rule.kind).alias("kind"))
-        found = F.when(part["measured"] >= rule.least, F.concat(state["found"], F.array(span))).otherwise(state["found"])
-        return F.struct(end.alias("at"), found.cast(kind).alias("found"))
+    def span(at: Column, part: Column) -> Column:
+        start = at + part["gap"]
+        end = F.when(part["measured"] >= rule.least, start + part["length"])  # none if dropped
+        return F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(rule.kind).alias("kind"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("found"))
-    return F.when(F.expr("text").rlike(rule.pattern), F.aggregate(parts, start, add)["found"]).otherwise(F.array().cast(kind))
+    found = F.filter(running(parts, lambda at, part: at + part["gap"] + part["length"], span, SPANS), lambda s: s["end"].isNotNull())
+    return F.when(F.col("text").rlike(rule.pattern), found).otherwise(F.array().cast(SPANS))
 
 
-def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "doc_id", text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """Per row: the id, ``text``, the columns in ``keep`` and ``secrets``.
+def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "doc_id", text_col: str = "text", keep: list[str] | None = None, secrets_col: str = "secrets") -> DataFrame:
+    """Per row: the id, ``text``, the columns in ``keep`` and the secrets.
 
-    ``secrets`` is an array of (start, order, end, kind), by start and then by the
+    ``secrets_col`` is an array of (start, order, end, kind), by start and then by the
     rules' order; places are code points, the end exclusive. A null text has
     none and comes back empty. Rows that share an id are told apart by their own text,
     null ids included. An empty table gives no rows.
@@ -188,21 +214,29 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str =
     if indexed:
         flags = candidates(texts, indexed).withColumnRenamed("id", "found_id")
         flagged = texts.join(flags, F.col("id").eqNullSafe(F.col("found_id")), "left")
-    none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
-    found = [F.when(F.col(r.kind), spans(r, i)).otherwise(none) if r.kind in indexed else spans(r, i) for i, r in enumerate(rules)]
-    return flagged.select(F.col("id").alias(id_col), F.col("text").alias(text_col), *[F.col(f"kept_{c}").alias(c) for c in keep or []], F.array_sort(F.concat(*found)).alias("secrets"))
+    found = [F.when(F.col(r.kind), spans(r, i)).otherwise(F.array().cast(SPANS)) if r.kind in indexed else spans(r, i) for i, r in enumerate(rules)]
+    return flagged.select(F.col("id").alias(id_col), F.col("text").alias(text_col), *[F.col(f"kept_{c}").alias(c) for c in keep or []], F.array_sort(F.concat(*found)).alias(secrets_col))
 
 
-def mask_secrets(found: DataFrame, text_col: str = "text") -> DataFrame:
+def mask_secrets(found: DataFrame, text_col: str = "text", secrets_col: str = "secrets") -> DataFrame:
     """Replace each secret in the text by its kind in angle brackets; overlapping ones by the first's."""
     text = F.col(text_col)
 
-    def add(state: Column, span: Column) -> Column:
-        start = F.greatest(state["at"], span["start"])
-        before = F.substring(text, state["at"] + 1, start - state["at"])
-        mark = F.when(span["start"] >= state["at"], F.concat(F.lit("<"), span["kind"], F.lit(">"))).otherwise(F.lit(""))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["text"], before, mark).alias("text"))
+    def masked(chunks: Column) -> Column:
+        def part(start: Column, end: Column) -> Column:
+            """The text between two places, from the chunks that hold it: a place in the whole text takes long to find."""
+            first, last = (F.floor(at / CHUNK).cast("int") for at in (start, end))
+            head = F.substring(F.get(chunks, first), start % CHUNK + 1, F.when(first == last, end - start).otherwise(CHUNK))
+            between = F.array_join(F.slice(chunks, first + 2, F.greatest(last - first - 1, F.lit(0))), "")
+            tail = F.when(first < last, F.substring(F.get(chunks, last), F.lit(1), end % CHUNK))
+            return F.concat(*[F.coalesce(x, F.lit("")) for x in (head, between, tail)])
+
+        def piece(at: Column, span: Column) -> Column:
+            mark = F.concat(F.lit("<"), span["kind"], F.lit(">"))
+            return F.when(span["start"] >= at, F.concat(part(at, span["start"]), mark)).otherwise("")
+
+        pieces = running(F.col(secrets_col), lambda at, span: F.greatest(at, span["end"]), piece, "array<string>")
+        return F.concat(F.array_join(pieces, ""), part(F.array_max(F.transform(secrets_col, lambda s: s["end"])), F.length(text)))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    masked = F.aggregate("secrets", start, add, lambda s: F.concat(s["text"], F.substring(text, s["at"] + 1, F.length(text))))
-    return found.withColumn(text_col, F.when(F.size("secrets") > 0, masked).otherwise(text))
+    chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0))
+    return found.withColumn(text_col, F.when(F.size(secrets_col) > 0, bound(chunks, masked)).otherwise(text))

@@ -1,11 +1,10 @@
 """Near-duplicate documents by SimHash fingerprints and BK-trees.
 
 Fingerprints that differ in at most ``radius`` bits agree in at least one of
-``radius + 1`` bands, and the rest of their bits can be banded once more. Each
-fingerprint is sent to the shards of the band pairs it holds, so that a shard
-has only candidates. There a BK-tree, whose edges carry the integer Hamming
-distance to the parent, finds the links: a search follows only edges within
-the radius. Copies share one fingerprint and enter the search once.
+``radius + 1`` bands, so each is sent to one shard for each of its bands. In a
+shard a BK-tree, whose edges carry the integer Hamming distance to the parent,
+finds the links: a search follows only edges within the radius. Copies share
+one fingerprint and enter the search once.
 """
 
 from __future__ import annotations
@@ -21,8 +20,6 @@ from pyspark.sql import functions as F
 from hueline.llm.components import components
 from hueline.llm.tables import map_batches, materialize
 
-LEAF = 32
-
 
 def fingerprint(text: bytes, shingle: int) -> int:
     """The SimHash of the text's word shingles: a bit is set where more than half of their hashes have it."""
@@ -67,12 +64,6 @@ def link_within(values: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray
         stored, searched = nodes.pop()
         if not len(stored) or not len(searched):
             continue
-        if len(stored) <= LEAF or len(searched) <= LEAF:
-            near = np.bitwise_count(values[searched, None] ^ values[None, stored]) <= radius
-            i, j = np.nonzero(near & (searched[:, None] > stored[None, :]))
-            left.append(searched[i])
-            right.append(stored[j])
-            continue
         root = stored[len(stored) // 2]
         to_stored = np.bitwise_count(values[stored] ^ values[root])
         to_searched = np.bitwise_count(values[searched] ^ values[root])
@@ -108,24 +99,16 @@ def _linker(radius: int):
         rest_shard, rest_value = np.empty(0, np.int64), np.empty(0, np.int64)
 
         def links(shard, value):
-            edges = np.flatnonzero(np.diff(shard)) + 1
-            sizes = np.diff(np.concatenate([[0], edges, [len(shard)]]))
-            starts = np.concatenate([[0], edges]).astype(np.int64)
-            a, b = [], []
-            for size in np.unique(sizes[(sizes > 1) & (sizes <= LEAF)]):  # small shards of one size at a time
-                block = value[starts[sizes == size][:, None] + np.arange(size)]
-                i, j = np.triu_indices(size, 1)
-                near = np.bitwise_count(block[:, i] ^ block[:, j]) <= radius
-                a.append(block[:, i][near])
-                b.append(block[:, j][near])
-            for start, size in zip(starts[sizes > LEAF], sizes[sizes > LEAF]):
-                items = np.unique(value[start : start + size])
-                root = forest(len(items), *link_within(items, radius))
-                moved = root != np.arange(len(items))
-                a.append(items[moved])
-                b.append(items[root[moved]])
-            a, b = np.concatenate([[], *a]).astype(np.uint64) if not a else np.concatenate(a), np.concatenate(b) if b else np.empty(0, np.uint64)
-            return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (a, b)], names=["a", "b"])
+            edges = [0, *(np.flatnonzero(np.diff(shard)) + 1).tolist(), len(shard)]
+            a, b = [value[:0]], [value[:0]]
+            for start, end in zip(edges, edges[1:]):
+                if end - start > 1:
+                    items = value[start:end]
+                    root = forest(len(items), *link_within(items, radius))
+                    moved = root != np.arange(len(items))
+                    a.append(items[moved])
+                    b.append(items[root[moved]])
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).view(np.int64)) for x in (a, b)], names=["a", "b"])
 
         for batch in batches:
             shard = np.concatenate([rest_shard, batch.column(0).to_numpy()])
@@ -141,19 +124,9 @@ def _linker(radius: int):
 
 
 def band_shards(value: str, radius: int) -> str:
-    """SQL for the shards of a fingerprint: each band, with each band of the bits outside it."""
-    bands = radius + 1
-    width = -(-64 // bands)
-    keys = []
-    for first in range(bands):
-        rest = [bit for bit in range(64) if bit // width != first]
-        part = -(-len(rest) // bands)
-        for second in range(bands):
-            bits = [b for b in range(64) if b // width == first] + rest[second * part : (second + 1) * part]
-            mask = sum(1 << b for b in bits)
-            mask -= (mask >> 63) << 64
-            keys.append(f"xxhash64({first * bands + second}, {value} & {mask}L)" if mask != -(1 << 63) else f"xxhash64({first * bands + second}, {value})")
-    return f"array({', '.join(keys)})"
+    """SQL for the shards of a fingerprint, one for each of its bands."""
+    width = -(-64 // (radius + 1))
+    return f"transform(sequence(0, {radius}), band -> xxhash64(band, shiftrightunsigned({value}, band * {width}) & {(1 << width) - 1}L))"
 
 
 def near_duplicates(

@@ -23,7 +23,7 @@ from hueline.llm.tables import map_batches, materialize
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"  # end a piece; no phrase reaches across
 BLOCK_WORDS = 1_000_000
-BUCKET_ROWS = 1_000_000
+BUCKET_ROWS = 250_000
 HOT_WORDS = 1000  # words that each make at least one in so many of all; there cannot be more of them
 
 _MARK = b"\xff"  # never occurs in UTF-8
@@ -55,7 +55,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[tuple[str
             for at in range(0, len(words), BLOCK_WORDS):
                 index, numbers, starts = blocks.setdefault(lang, (_Index(), [], []))
                 part = [*words[at : at + BLOCK_WORDS + depth - 1], _MARK]
-                numbers.append(np.fromiter(map(index.__getitem__, part), np.int64, len(part)))
+                numbers.append(np.fromiter(map(index.__getitem__, part), np.int32, len(part)))
                 starts.append(np.arange(len(part)) < BLOCK_WORDS)
                 if sum(map(len, numbers)) >= BLOCK_WORDS:
                     yield lang, list(index), np.concatenate(numbers), np.concatenate(starts)
@@ -86,12 +86,12 @@ def _count_words(seed: int):
 
 def merged_suffixes(numbers: np.ndarray, starts: np.ndarray, distinct: int, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct suffixes of two words or more in a block, as rows of ``depth`` word numbers, and how often each occurs."""
-    columns, padded = [numbers], np.concatenate([numbers, np.zeros(depth, np.int64)])
+    columns, padded = [numbers], np.concatenate([numbers, np.zeros(depth, np.int32)])
     for ahead in range(1, depth):
         columns.append(np.where(columns[-1] == 0, 0, padded[ahead : ahead + len(numbers)]))
     held = starts & (columns[0] > 0) & (columns[1] > 0)
     columns = [c[held] for c in columns]
-    key, size = columns[0], distinct
+    key, size = columns[0].astype(np.int64), distinct
     for column in columns[1:]:
         if size * distinct >= 2**63:
             found, key = np.unique(key, return_inverse=True)

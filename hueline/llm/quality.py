@@ -117,7 +117,7 @@ def salted(groups: DataFrame) -> DataFrame:
 
 
 def robust_scatter(stats: DataFrame, core: float, steps: int) -> DataFrame:
-    """Per language and source the ``center`` and ``inverse`` scatter of its most central rows.
+    """Per language and source the ``center`` and ``inverse`` scatter of its most central rows, which carry a ``salt``.
 
     Starts from the medians and repeats the concentration step of the minimum
     covariance determinant: keep the share ``core`` of rows nearest to the
@@ -125,8 +125,6 @@ def robust_scatter(stats: DataFrame, core: float, steps: int) -> DataFrame:
     shuffle, so a source of any size is spread over all tasks.
     """
     n, by = len(FEATURES), ["lang", "source"]
-    # A large source meets its estimates in several tasks: rows and estimates join on a salt as well.
-    stats = stats.withColumn("salt", F.pmod(F.xxhash64("x"), F.lit(SALTS)).cast("int"))
     medians = stats.groupBy(by).agg(F.array(*[F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in range(n)]).alias("center"))
     start = [1 / s**2 if i == j else 0.0 for i, s in enumerate(FEATURES.values()) for j in range(n)]
     model = materialize(medians.withColumn("inverse", F.array(*map(F.lit, start))), "centres")
@@ -166,10 +164,11 @@ def judge_quality(
     counted = map_batches(rows, _count, f"id {kind}, lang string, source string, " + ", ".join(f"{c} bigint" for c in COUNTS))
     stats = materialize(
         counted.withColumn("base_failed", F.expr("n_words < 20 or 100 * n_repeat_words > 30 * n_words"))
-        .withColumn("x", F.array(*[F.expr(f) for f in FEATURES])), "statistics",
+        .withColumn("x", F.array(*[F.expr(f) for f in FEATURES]))
+        # A large source meets its estimates in several tasks: rows and estimates join on a salt as well, by id, as copies are alike in all else.
+        .withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("int")), "statistics",
     )
-    model = robust_scatter(stats.where("not base_failed").select("lang", "source", "x"), core, steps)
-    stats = stats.withColumn("salt", F.pmod(F.xxhash64("x"), F.lit(SALTS)).cast("int"))
+    model = robust_scatter(stats.where("not base_failed").select("lang", "source", "x", "salt"), core, steps)
     judged = stats.join(salted(model), ["lang", "source", "salt"], "left").withColumn("distance", _distance("center", "inverse"))
     return judged.select(
         F.col("id").alias(id_col), *COUNTS, "base_failed", "distance",

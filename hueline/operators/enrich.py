@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from hueline import schemas as S
 from hueline.operators.events import parse_events
+from hueline.operators.skew import every_part, parts_of_key, split_rows
 from hueline.operators.users import USER_ATTRS, user_status
 
 EVENT_COLUMNS = ["user_id", "color", "source", "created"]
-FAN_OUT_SALTS = 64
+FAN_OUT_PARTS = 64
 COPY_BLOCK = 10_000
 
 
@@ -86,18 +87,17 @@ def fan_out(rows: DataFrame, group_cols: list[str], partners: DataFrame | None =
     This reproduces a join whose user side holds one row per event, giving n²
     rows per group, without pairing rows: n is counted with a partially
     aggregated ``groupBy`` and joined back to every row, then each row is
-    expanded in place, a block of copies at a time. The counts repeat once per
-    salt and rows carry one, so a hot group's rows are expanded in many tasks.
+    expanded in place, a block of copies at a time. Groups that make much of
+    the output are split, so their rows are expanded in many tasks.
     """
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(FAN_OUT_SALTS - 1)))
-    counts = (rows if partners is None else partners).groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n_")).withColumn("_salt_", every_salt)
-    salted = rows.withColumn("_salt_", F.pmod(F.xxhash64(*rows.columns), F.lit(FAN_OUT_SALTS)).cast("int"))
+    parts = parts_of_key(rows, group_cols, FAN_OUT_PARTS, power=2)
+    counts = (rows if partners is None else partners).groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n_"))
     block = F.lit(COPY_BLOCK)
-    blocks = salted.join(counts, [*group_cols, "_salt_"], "inner").withColumn(
+    blocks = split_rows(rows, parts).join(every_part(counts, parts), [*group_cols, "_part_"], "inner").withColumn(
         "_from_", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_n_") - 1, block))
     )
     copies = F.sequence(F.lit(1).cast("bigint"), F.least(block, F.col("_n_") - F.col("_from_")))
-    return blocks.withColumn("_copy_", F.explode(copies)).drop("_n_", "_salt_", "_from_", "_copy_")
+    return blocks.withColumn("_copy_", F.explode(copies)).drop("_n_", "_part_", "_from_", "_copy_")
 
 
 def enrich_sql_fanout(events: DataFrame, users: DataFrame) -> DataFrame:
@@ -106,16 +106,21 @@ def enrich_sql_fanout(events: DataFrame, users: DataFrame) -> DataFrame:
     return fan_out(joined, ["id"]).select("id", *USER_ATTRS, "color", "source", "created")
 
 
-def cogroup_by_user(events: DataFrame, users: DataFrame) -> DataFrame:
+def cogroup_by_user(events: DataFrame, users: DataFrame, block_rows: int | None = None) -> DataFrame:
     """Full outer grouping by user id: each key's user rows and events side by side.
 
-    Meant for inspection of small key sets and tests; the jobs never build
-    these arrays, because a hot user's array would have to fit in one row.
+    One row per key, so a hot user's events have to fit in one row. With
+    ``block_rows`` a key has several rows instead, each with its users and about
+    ``block_rows`` events at most, dealt by hash of the whole event row.
     """
+    block = F.lit(0)
+    if block_rows:
+        blocks = F.ceil(events.select(F.count(F.lit(1))).scalar() / block_rows)
+        block = F.pmod(F.xxhash64(*events.columns), F.greatest(blocks, F.lit(1)))
     user_groups = users.groupBy(F.col("id").alias("user_id")).agg(
         F.collect_list(F.struct(*USER_ATTRS)).alias("users")
     )
-    event_groups = events.groupBy("user_id").agg(
+    event_groups = events.groupBy("user_id", block.alias("_block_")).agg(
         F.collect_list(F.struct("color", "source", "created")).alias("events")
     )
     empty_users = F.array().cast("array<struct<name:string,email:string,country:string>>")

@@ -22,6 +22,7 @@ from hueline.operators import lookups as L
 from hueline.operators import reports as R
 from hueline.operators import requests as Q
 from hueline.operators import users as U
+from hueline.operators.skew import join_plan
 from hueline.plans import batch as B
 from hueline.plans import history as H
 from hueline.session import scratch_path
@@ -129,7 +130,7 @@ def cogroup_by_user(spark: SparkSession, base: str) -> DataFrame:
 
 
 def flatten_groups(spark: SparkSession, base: str) -> DataFrame:
-    return E.flatten_groups(cogroup_by_user(spark, base))
+    return E.flatten_groups(E.cogroup_by_user(_events(spark, base), _users(spark, base), block_rows=10_000))
 
 
 def build_output(spark: SparkSession, base: str) -> DataFrame:
@@ -186,6 +187,11 @@ def key_skew_report(spark: SparkSession, base: str) -> DataFrame:
     return R.key_skew_report(_events(spark, base))
 
 
+def hot_key_join_plan(spark: SparkSession, base: str) -> DataFrame:
+    lines = E.accepted_events(_lines(spark, base), _users(spark, base))
+    return join_plan(lines.select("file_name", "line_no", "user_id"), "user_id")
+
+
 def approx_distinct_users_by_color(spark: SparkSession, base: str) -> DataFrame:
     return R.approx_distinct_users_by_color(_events(spark, base))
 

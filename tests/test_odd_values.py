@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from hueline import schemas as S
 from hueline.functions.timestamps import epoch_millis, format_utc, parse_instant
 from hueline.operators.documents import conform_documents
-from hueline.operators.enrich import enrich_sql_fanout
+from hueline.operators.enrich import cogroup_by_user, enrich_sql_fanout, flatten_groups
 from hueline.operators.events import filter_created_range
 from hueline.operators.reports import approx_distinct_users_by_color
 from hueline.operators.requests import known_user_requests
+from hueline.operators.skew import join_plan
 from hueline.sinks.index import FolderIndexTransport, index_documents, read_folder_index
 
 
@@ -84,6 +85,24 @@ def test_a_hot_user_fans_out_in_several_tasks(spark):
     assert len(parts) >= 4 and max(r["count"] for r in parts) < 300**2 / 2
 
 
+def test_only_hot_keys_are_split(spark):
+    hot, cold = spark.range(4000).select(F.lit(7).alias("k"), "id"), spark.range(6000).select((F.col("id") % 600 + 100).alias("k"), "id")
+    nobody = spark.range(50).select(F.lit(None).cast("bigint").alias("k"), "id")
+    plan = {r.k: r for r in join_plan(hot.union(cold).union(nobody), "k").collect()}
+    assert len(plan) == 601 and sum(r.rows for r in plan.values()) == 10_000
+    assert plan[7].rows == 4000 and plan[7].share == 0.4 and plan[7].parts > 20 and plan[7].largest_part < 2 * 4000 / plan[7].parts
+    assert all(r.parts == 1 and r.largest_part == r.rows == 10 for k, r in plan.items() if k != 7)
+    assert join_plan(cold.limit(0), "k").count() == 0
+
+
+def test_no_block_holds_a_whole_hot_user(spark):
+    events = spark.range(2000).select(F.lit(7).cast("bigint").alias("user_id"), F.col("id").cast("string").alias("file_name"), F.lit("red").alias("color"), F.lit("site").alias("source"), F.timestamp_seconds(F.lit(0)).alias("created"))
+    users = spark.createDataFrame([(7, "n", "2024", "e", "c"), (8, "n", "2024", "e", "c")], S.USER_SCHEMA)
+    sizes = [len(r.events) for r in cogroup_by_user(events, users, block_rows=100).collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 200 and sizes.count(0) == 1
+    assert flatten_groups(cogroup_by_user(events, users, block_rows=100)).count() == 2000
+
+
 def test_loads_add_up_and_a_repeated_load_replaces_itself(spark, scratch):
     index = FolderIndexTransport(scratch)
     index.recreate("color", S.INDEX_MAPPING)

@@ -1,13 +1,14 @@
-"""Scoring texts under a bigram model with Katz backoff, learnt from the corpus itself.
+"""Scoring texts under a trigram model with Katz backoff, learnt from the corpus itself.
 
-Counts are Good-Turing discounted. What a context's discounts leave over goes to
-the words not seen after it, in proportion to their unigram probability; the backoff weight makes each context sum to one.
+Counts are Good-Turing discounted. What a context's discounts leave over goes to the
+words not seen after it, in proportion to their chance after the context without its
+first word, and so on down to single words; backoff weights make each context sum to one.
 
-Both vocabulary and pairs outgrow any one machine, so neither is broadcast. Texts
-are coded into blocks of word numbers. A block asks the owners of its words,
-then of its word pairs, for their counts, once for each distinct one; owners add
-up the requests of all blocks and answer each. Requests, answers and blocks are
-tables of packed arrays in the shared folder.
+Words, pairs and triples outgrow any one machine, so none is broadcast. Texts are
+coded into blocks of word numbers. A block asks the owners of its words, then of its
+pairs, then of its triples, for their counts, once for each distinct one; owners add
+up the requests of all blocks and answer each. Answers and blocks are tables of
+packed arrays in the shared folder.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from hueline.session import ship_package
 
 BLOCK_BYTES = 12 << 20
 DISCOUNTED = 5  # counts above this are taken as they are
+LEFT_OUT = 1  # marks contexts with triples too rare to keep, beside a bit for each discounted count
 END, START = b" ", b"\t"  # cannot be words
 ROW = "block bigint, kind string, bucket int, data binary, seen array<bigint>"
 SCHEMA = pa.schema([("block", pa.int64()), ("kind", pa.string()), ("bucket", pa.int32()), ("data", pa.binary()), ("seen", pa.list_(pa.int64()))])
@@ -56,6 +58,10 @@ def discounts(seen: list[int]) -> np.ndarray:
     return factors
 
 
+def discounted(counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    return counts * np.where(counts <= DISCOUNTED, factors[np.minimum(counts, DISCOUNTED)], 1.0)
+
+
 class Unigrams:
     """Discounted word probabilities; what is left over belongs to the unknown word."""
 
@@ -66,8 +72,7 @@ class Unigrams:
         self.unknown = (left if left > 0 else 1) / self.total
 
     def __call__(self, counts: np.ndarray) -> np.ndarray:
-        factor = np.where(counts <= DISCOUNTED, self.factors[np.minimum(counts, DISCOUNTED)], 1.0)
-        return np.where(counts > 0, counts * factor / self.total, self.unknown)
+        return np.where(counts > 0, discounted(counts, self.factors) / self.total, self.unknown)
 
 
 def _code_block(name: int, batches: list[pa.RecordBatch], buckets: int) -> list[tuple]:
@@ -140,98 +145,202 @@ def _word_owner(buckets: int):
     return answer
 
 
-def _read_block(rows: pa.Table, buckets: int):
-    """The block's texts with the numbers and counts of its words, and its distinct word pairs.
-
-    Pairs are ordered by the bucket of their first word, as are requests and answers.
-    """
-    answers = {(kind, bucket): data for kind, bucket, data in zip(*(rows.column(c).to_pylist() for c in ("kind", "bucket", "data")))}
-    ids, held, packed = pickle.loads(answers["text", None])
-    lengths, codes, sizes, (end, start) = unpack(packed)
-    known = [unpack(answers["numbers", b]) for b in np.flatnonzero(sizes).tolist()]
-    numbers, counts = (np.concatenate([k[i] for k in known]) for i in (0, 1))
-    before = np.empty_like(codes)
-    before[1:] = codes[:-1]
-    before[np.cumsum(lengths) - lengths] = start
-    pairs, at = np.unique(before * len(numbers) + codes, return_inverse=True)
-    owner = numbers[pairs // len(numbers)] % buckets
+def _by_owner(owner: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that puts each bucket's items together, each item's place in it, and the buckets' sizes."""
     order = np.argsort(owner, kind="stable")
     place = np.empty_like(order)
     place[order] = np.arange(len(order))
-    first, second = np.divmod(pairs[order], len(numbers))
-    sizes = np.bincount(owner, minlength=buckets)
-    context = counts.copy()
-    context[start] = counts[end]  # each text starts once and ends once
-    return answers, ids, held, lengths, codes, numbers, counts, context, first, second, place[at], sizes
+    return order, place, np.bincount(owner, minlength=buckets)
+
+
+def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal keys starts, and its length."""
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    return starts, np.diff(starts, append=len(keys))
+
+
+class Block:
+    """One block's texts with the numbers and counts of its words, and its distinct word pairs.
+
+    Pairs are ordered by the bucket of their first word, triples by that of their first two, as are requests and answers.
+    """
+
+    def __init__(self, rows: pa.Table, buckets: int):
+        self.buckets, self.name = buckets, rows.column("block")[0].as_py()
+        self.answers = {(kind, bucket): data for kind, bucket, data in zip(*(rows.column(c).to_pylist() for c in ("kind", "bucket", "data")))}
+        self.ids, self.held, packed = pickle.loads(self.answers["text", None])
+        self.lengths, self.codes, sizes, (end, start) = unpack(packed)
+        self.numbers, self.counts = self.answered("numbers", sizes)
+        self.begin = np.cumsum(self.lengths) - self.lengths
+        self.training = np.repeat(~self.held, self.lengths)
+        before = np.empty_like(self.codes)
+        before[1:] = self.codes[:-1]
+        before[self.begin] = start
+        pairs, at = np.unique(before * len(self.numbers) + self.codes, return_inverse=True)
+        order, place, self.sizes = _by_owner(self.numbers[pairs // len(self.numbers)] % buckets, buckets)
+        self.first, self.second = np.divmod(pairs[order], len(self.numbers))
+        self.at = place[at]
+        self.context = self.counts.copy()
+        self.context[start] = self.counts[end]  # each text starts once and ends once
+
+    def answered(self, kind: str, sizes: np.ndarray) -> list[np.ndarray]:
+        return [np.concatenate(parts) for parts in zip(*(unpack(self.answers[kind, b]) for b in np.flatnonzero(sizes).tolist()))]
+
+    def weigh_pairs(self, unigrams: Unigrams, factors: np.ndarray) -> None:
+        """Each pair's count, the count of its first word as a context, and the chance of its second word there."""
+        self.pair_counts, *few, large, covered = self.answered("pair counts", self.sizes)
+        starts, runs = _runs(self.first)
+        taken = large + sum(r * factors[r] * n for r, n in enumerate(few, 1))
+        times = self.context[self.first[starts]]
+        # A context whose pairs leave nothing over is counted once more, for the words not seen after it.
+        times = times + (taken >= times - 1e-9)
+        backoff = np.repeat((1 - taken / times) / (1 - covered), runs)
+        self.times = np.repeat(times, runs)
+        seen = discounted(self.pair_counts, factors) / self.times
+        self.chance = np.where(self.pair_counts > 0, seen, backoff * unigrams(self.counts[self.second]))
+
+    def find_triples(self) -> None:
+        """Distinct triples whose first two words training has: as two pairs that share the middle word."""
+        follows = np.ones(len(self.codes), bool)
+        follows[self.begin] = False
+        self.third = np.flatnonzero(follows)
+        self.third = self.third[self.pair_counts[self.at[self.third - 1]] > 0]
+        triples, at = np.unique(self.at[self.third - 1] * len(self.first) + self.at[self.third], return_inverse=True)
+        pair = triples // len(self.first)
+        mixed = self.numbers[self.first[pair]] * 0x9E3779B97F4A7 + self.numbers[self.second[pair]]
+        order, place, self.triple_sizes = _by_owner((mixed ^ (mixed >> 29)) % self.buckets, self.buckets)
+        self.pair, self.last = np.divmod(triples[order], len(self.first))
+        self.triple_at = place[at]
+
+    def token_chances(self, factors: np.ndarray) -> np.ndarray:
+        """Each token's chance after the two words before it."""
+        chances = self.chance[self.at]
+        if not len(self.third):
+            return chances
+        counts, kinds, unseen, *few, large, covered = self.answered("triple counts", self.triple_sizes)
+        starts, runs = _runs(self.pair)
+        leaves = LEFT_OUT + sum(1 << r for r in range(1, DISCOUNTED + 1) if factors[r] < 1)
+        times = self.pair_counts[self.pair[starts]] + (kinds & leaves == 0)
+        taken = large + sum(r * factors[r] * n for r, n in enumerate(few, 1))
+        backoff = np.zeros(len(starts))
+        backoff[unseen] = (1 - taken / times[unseen]) / (1 - covered)
+        after_two = np.where(counts > 0, discounted(counts, factors) / np.repeat(times, runs), np.repeat(backoff, runs) * self.chance[self.last])
+        chances[self.third] = after_two[self.triple_at]
+        return chances
 
 
 def _pair_asker(buckets: int):
     def ask(rows: pa.Table) -> pa.Table:
-        _, _, held, lengths, _, numbers, counts, _, first, second, at, sizes = _read_block(rows, buckets)
-        here = np.bincount(at[np.repeat(~held, lengths)], minlength=len(first))
-        block, out, stop = rows.column("block")[0].as_py(), [], np.cumsum(sizes)
-        for bucket in np.flatnonzero(sizes).tolist():
-            part = slice(stop[bucket] - sizes[bucket], stop[bucket])
-            starts = np.flatnonzero(np.diff(first[part], prepend=-1))
-            runs = np.diff(starts, append=sizes[bucket])
-            data = pack(numbers[first[part][starts]], runs, numbers[second[part]], counts[second[part]], here[part])
-            out.append((block, "pairs", bucket, data, None))
+        block, out = Block(rows, buckets), []
+        here = np.bincount(block.at[block.training], minlength=len(block.first))
+        stop = np.cumsum(block.sizes)
+        for bucket in np.flatnonzero(block.sizes).tolist():
+            part = slice(stop[bucket] - block.sizes[bucket], stop[bucket])
+            starts, runs = _runs(block.first[part])
+            second = block.second[part]
+            data = pack(block.numbers[block.first[part][starts]], runs, block.numbers[second], block.counts[second], here[part])
+            out.append((block.name, "pairs", bucket, data, None))
         return table(out)
 
     return ask
 
 
-def _pair_owner(unigrams: Unigrams, least: int):
+def _sums(owner: np.ndarray, totals: np.ndarray, chances: np.ndarray, contexts: int) -> list[np.ndarray]:
+    """Per context, of the words seen after it: how many were seen 1, 2, ... times, the sum of larger counts, and of the chances without it."""
+    few = [np.bincount(owner[totals == r], minlength=contexts) for r in range(1, DISCOUNTED + 1)]
+    large, seen = totals > DISCOUNTED, totals > 0
+    return [
+        *few, np.bincount(owner[large], totals[large], contexts).astype(np.int64),
+        np.bincount(owner[seen], chances[seen], contexts).astype(np.float64),
+    ]
+
+
+def _pair_owner(unigrams: Unigrams):
     def answer(requests: pa.Table) -> pa.Table:
-        """Add up the pairs, and sum for each first word what the pairs kept after it take."""
+        """Add up the pairs, and sum for each first word what the pairs seen take."""
         asked = [unpack(d) for d in requests.column("data").to_pylist()]
         firsts, first_at = np.unique(np.concatenate([a[0] for a in asked]), return_inverse=True)
         first = np.repeat(first_at, np.concatenate([a[1] for a in asked]))
         second, second_at = np.unique(np.concatenate([a[2] for a in asked]), return_inverse=True)
         pairs, one, at = np.unique(first * len(second) + second_at, return_index=True, return_inverse=True)
         totals = np.bincount(at, np.concatenate([a[4] for a in asked]), len(pairs)).astype(np.int64)
-        seen = tally(totals)
-        word_counts = np.concatenate([a[3] for a in asked])[one]
-        kept = totals >= least
-        owner, totals_kept = first[one][kept], totals[kept]
-        sums = [np.bincount(owner[totals_kept == r], minlength=len(firsts)) for r in range(1, DISCOUNTED + 1)]
-        large = totals_kept > DISCOUNTED
-        sums.append(np.bincount(owner[large], totals_kept[large], len(firsts)).astype(np.int64))
-        sums.append(np.bincount(owner, unigrams(word_counts[kept]), len(firsts)).astype(np.float64))
-        totals[~kept] = 0
-        rows, pair_from, first_from = [(None, "seen", None, None, seen)], 0, 0
+        sums = _sums(first[one], totals, unigrams(np.concatenate([a[3] for a in asked])[one]), len(firsts))
+        rows, pair_from, first_from = [(None, "seen", None, None, tally(totals))], 0, 0
         for block, bucket, a in zip(requests.column("block").to_pylist(), requests.column("bucket").to_pylist(), asked):
             mine = first_at[first_from : first_from + len(a[0])]
-            rows.append((block, "weights", bucket, pack(totals[at[pair_from : pair_from + len(a[2])]], *[s[mine] for s in sums]), None))
+            rows.append((block, "pair counts", bucket, pack(totals[at[pair_from : pair_from + len(a[2])]], *[s[mine] for s in sums]), None))
             pair_from, first_from = pair_from + len(a[2]), first_from + len(a[0])
         return table(rows)
 
     return answer
 
 
-def _scorer(buckets: int, unigrams: Unigrams, factors: np.ndarray, total: int, words: int, id_type: pa.DataType):
+def _triple_asker(buckets: int, unigrams: Unigrams, factors: np.ndarray):
+    def ask(rows: pa.Table) -> pa.Table:
+        block, out = Block(rows, buckets), []
+        block.weigh_pairs(unigrams, factors)
+        block.find_triples()
+        here = np.bincount(block.triple_at[block.training[block.third]], minlength=len(block.pair))
+        stop = np.cumsum(block.triple_sizes)
+        for bucket in np.flatnonzero(block.triple_sizes).tolist():
+            part = slice(stop[bucket] - block.triple_sizes[bucket], stop[bucket])
+            starts, runs = _runs(block.pair[part])
+            pair, last = block.pair[part][starts], block.last[part]
+            data = pack(
+                block.numbers[block.first[pair]], block.numbers[block.second[pair]], block.times[last[starts]], runs,
+                block.numbers[block.second[last]], block.pair_counts[last], here[part],
+            )
+            out.append((block.name, "triples", bucket, data, None))
+        return table(out)
+
+    return ask
+
+
+def _triple_owner(pair_factors: np.ndarray, least: int):
+    def answer(requests: pa.Table) -> pa.Table:
+        """Add up the triples, and sum for each first two words what the triples kept take.
+
+        The last two words of a triple that training has are a pair that it has, so their
+        chance follows from counts. Sums go only to blocks with a triple that is not kept.
+        """
+        asked = [unpack(d) for d in requests.column("data").to_pylist()]
+        every = lambda i: np.concatenate([a[i] for a in asked])
+        middles, middle_at = np.unique(every(1), return_inverse=True)
+        firsts, first_at = np.unique(every(0), return_inverse=True)
+        contexts, context_at = np.unique(first_at * len(middles) + middle_at, return_inverse=True)
+        thirds, third_at = np.unique(every(4), return_inverse=True)
+        context = np.repeat(context_at, every(3))
+        triples, one, at = np.unique(context * len(thirds) + third_at, return_index=True, return_inverse=True)
+        totals = np.bincount(at, every(6), len(triples)).astype(np.int64)
+        seen, owner = tally(totals), context[one]
+        left_out = np.bincount(owner[(totals > 0) & (totals < least)], minlength=len(contexts)) > 0
+        totals[totals < least] = 0
+        sums = _sums(owner, totals, discounted(every(5)[one], pair_factors) / np.repeat(every(2), every(3))[one], len(contexts))
+        kinds = (left_out * LEFT_OUT + sum((n > 0) << r for r, n in enumerate(sums[:DISCOUNTED], 1))).astype(np.uint8)
+        rows, triple_from, context_from = [(None, "seen", None, None, seen)], 0, 0
+        for block, bucket, a in zip(requests.column("block").to_pylist(), requests.column("bucket").to_pylist(), asked):
+            mine = context_at[context_from : context_from + len(a[0])]
+            counts = totals[at[triple_from : triple_from + len(a[4])]]
+            unseen = np.logical_or.reduceat(counts == 0, np.cumsum(a[3]) - a[3])
+            rows.append((block, "triple counts", bucket, pack(counts, kinds[mine], unseen, *[s[mine[unseen]] for s in sums]), None))
+            triple_from, context_from = triple_from + len(a[4]), context_from + len(a[0])
+        return table(rows)
+
+    return answer
+
+
+def _scorer(buckets: int, unigrams: Unigrams, pair_factors: np.ndarray, factors: np.ndarray, total: int, words: int, id_type: pa.DataType):
     def score(rows: pa.Table) -> pa.Table:
-        answers, ids, held, lengths, codes, _, counts, context, first, second, at, sizes = _read_block(rows, buckets)
-        known = [unpack(answers["weights", b]) for b in np.flatnonzero(sizes).tolist()]
-        pair_counts = np.concatenate([k[0] for k in known])
-        starts = np.flatnonzero(np.diff(first, prepend=-1))
-        *few, large, covered = (np.concatenate([k[i] for k in known]) for i in range(1, DISCOUNTED + 3))
-        taken = large + sum(r * factors[r] * n for r, n in enumerate(few, 1))
-        times = context[first[starts]]
-        # A context whose pairs leave nothing over is counted once more, for the words not kept.
-        times = times + (taken >= times - 1e-9)
-        backoff = (1 - taken / times) / (1 - covered)
-        each = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(first)))
-        factor = np.where(pair_counts <= DISCOUNTED, factors[np.minimum(pair_counts, DISCOUNTED)], 1.0)
-        chance = np.where(pair_counts > 0, pair_counts * factor / times[each], backoff[each] * unigrams(counts[second]))
-        begin = np.cumsum(lengths) - lengths
-        add = lambda values: np.add.reduceat(values, begin)
-        of_token = counts[codes]
+        block = Block(rows, buckets)
+        block.weigh_pairs(unigrams, pair_factors)
+        block.find_triples()
+        add = lambda values: np.add.reduceat(values, block.begin)
+        of_token = block.counts[block.codes]
         columns = [
-            held, lengths, add((of_token > 0).astype(np.int64)), np.full(len(lengths), total),
-            add(np.log10((of_token + 1) / (total + words + 1))), add(np.log10(chance)[at]),
+            block.held, block.lengths, add((of_token > 0).astype(np.int64)), np.full(len(block.lengths), total),
+            add(np.log10((of_token + 1) / (total + words + 1))), add(np.log10(block.token_chances(factors))),
         ]
-        id_column = pa.ipc.open_stream(ids).read_all().column(0).cast(id_type)
+        id_column = pa.ipc.open_stream(block.ids).read_all().column(0).cast(id_type)
         return pa.table([id_column, *map(pa.array, columns)], names=["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     return score
@@ -242,7 +351,7 @@ def score_texts(docs: DataFrame, held_out_col: str, least: int = 1, id_col: str
 
     Tokens are the words, A-Z lower-cased, and one end. Returns the id, ``held_out``,
     ``n_tokens``, ``n_known`` (tokens that training has), ``train_tokens``, ``base_score`` (unigrams
-    with one added) and ``score``. Pairs seen fewer than ``least`` times leave their share to the
+    with one added) and ``score``. Triples seen fewer than ``least`` times leave their share to the
     backoff. A null text is an empty one: its end alone; a null mark is not held out. Repeated
     rows are learnt and scored each; an empty table gives no rows; other columns are not read.
     """
@@ -264,9 +373,13 @@ def score_texts(docs: DataFrame, held_out_col: str, least: int = 1, id_col: str
     unigrams = Unigrams(total, of_words)
     numbered = blocks.union(numbers.where("kind = 'numbers'"))
     pairs = numbered.groupBy("block").applyInArrow(_pair_asker(buckets), ROW)
-    weights = materialize(pairs.groupBy("bucket").applyInArrow(_pair_owner(unigrams, least), ROW), "weights")
-    factors = discounts(seen(weights, DISCOUNTED + 1))
-    scorer = _scorer(buckets, unigrams, factors, total, words, to_arrow_type(id_kind))
+    weights = materialize(pairs.groupBy("bucket").applyInArrow(_pair_owner(unigrams), ROW), "pairs")
+    pair_factors = discounts(seen(weights, DISCOUNTED + 1))
+    paired = numbered.union(weights.where("kind = 'pair counts'"))
+    triples = paired.groupBy("block").applyInArrow(_triple_asker(buckets, unigrams, pair_factors), ROW)
+    longest = materialize(triples.groupBy("bucket").applyInArrow(_triple_owner(pair_factors, least), ROW), "triples")
+    factors = discounts(seen(longest, DISCOUNTED + 1))
+    scorer = _scorer(buckets, unigrams, pair_factors, factors, total, words, to_arrow_type(id_kind))
     columns = "held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    scored = numbered.union(weights.where("kind = 'weights'")).groupBy("block").applyInArrow(scorer, f"id {id_kind.simpleString()}, {columns}")
+    scored = paired.union(longest.where("kind = 'triple counts'")).groupBy("block").applyInArrow(scorer, f"id {id_kind.simpleString()}, {columns}")
     return scored.withColumnRenamed("id", id_col)

@@ -12,6 +12,7 @@ from hueline.session import scratch_path, ship_package
 
 
 SLICE_BYTES = 4 << 20
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def map_batches(df: DataFrame, worker: Callable[[Iterator], Iterator], schema: str) -> DataFrame:
@@ -29,10 +30,16 @@ def map_batches(df: DataFrame, worker: Callable[[Iterator], Iterator], schema: s
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet in the cluster's shared folder and read it back.
 
-    Cuts the lineage: later jobs read the table, also after executors are lost.
+    Cuts the lineage: later jobs read the table, also after executors are lost. So
+    Spark may remove the shuffle files of the write as soon as the table stands.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    path, conf = scratch_path(df.sparkSession, name), df.sparkSession.conf
+    before = conf.get(REMOVE_SHUFFLES, None)
+    conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.unset(REMOVE_SHUFFLES) if before is None else conf.set(REMOVE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

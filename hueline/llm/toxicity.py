@@ -31,6 +31,7 @@ DECORATED = re.compile(r"([^\w\s])\1\1+$")
 TRIPLE = re.compile(r"(.)\1\1")
 STEM = 5
 CACHE_WORDS = 1_000_000
+HELD_FEATURES = 500_000
 
 
 def plain(word: str) -> str:
@@ -102,13 +103,23 @@ class Model:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per feature, the toxic and clean documents that hold it; per character trigram, its count."""
+    """Per feature, the toxic and clean documents that hold it; per character trigram, its count.
+
+    Counts are passed on whenever many features are held, so a key may come more than once.
+    """
     toxic, clean = Counter(), Counter()
     for batch in batches:
         for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             words = {plain(w) for w in (text or "").lower().split()}
             found = {f for w in words if w and not is_noisy(w) for f in features(w)}
             (toxic if label else clean).update(found)
+        if len(toxic) + len(clean) > HELD_FEATURES:
+            yield _counted(toxic, clean)
+            toxic, clean = Counter(), Counter()
+    yield _counted(toxic, clean)
+
+
+def _counted(toxic: Counter, clean: Counter) -> pa.RecordBatch:
     grams = Counter()
     for counts in (toxic, clean):
         for word, n in counts.items():
@@ -122,31 +133,31 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         [toxic[k] for k in keys] + list(grams.values()), [clean[k] for k in keys] + [0] * len(grams),
     ]
     kinds = [pa.string(), pa.string(), pa.int64(), pa.int64()]
-    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["kind", "key", "toxic", "clean"])
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["kind", "key", "toxic", "clean"])
 
 
 def train(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
 ) -> Model:
-    """Learn from at most ``max_rows`` labelled documents, chosen by the hash of their id.
+    """Learn from every labelled document.
 
     A feature counts as telling if it appears in enough toxic documents and at
     least four fifths of the documents that hold it are toxic. Rows with a null id or
     label are left out. Without any toxic row every document scores the prior.
+    The model stays small however many documents there are: "enough" grows with
+    the toxic ones, and the alphabet bounds the character trigrams.
     """
-    chosen = (
-        labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).dropna().distinct()
-        .orderBy(F.xxhash64("id"), "id", "label").limit(max_rows)
-    )
+    chosen = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).dropna().distinct()
+    # Texts stream past a hash table of their partition's labels, which may be too many to broadcast.
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    labelled = texts.join(F.broadcast(chosen), "id").select("text", "label")
+    labelled = texts.join(chosen.hint("shuffle_hash"), "id").select("text", "label")
     counts = map_batches(labelled, _count, "kind string, key string, toxic bigint, clean bigint").groupBy("kind", "key").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
     )
     n_toxic, n = chosen.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("*")).first()
     least = max(4, n_toxic // 50)
     telling = F.expr(f"kind = 'gram' or toxic >= {least} and toxic >= 4 * clean")
-    found = counts.where(telling).collect()  # bounded by the labelled rows taken
+    found = counts.where(telling).collect()
     weights = {r["key"]: min(0.995, r["toxic"] / (r["toxic"] + r["clean"] + 1)) for r in found if r["kind"] == "word"}
     return Model({r["key"]: r["toxic"] for r in found if r["kind"] == "gram"}, weights, (n_toxic + 1) / (n + 2) / 4)
 

@@ -1,6 +1,7 @@
 """The pipeline's stages on a small table with odd rows. Insults and credentials are made up for these tests."""
 
 import random
+import zlib
 from collections import Counter
 
 import pytest
@@ -56,3 +57,13 @@ def test_stages_accept_an_empty_table(spark, folder):
     none = queries.read(spark, folder, "documents").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, none, folder).count() == 0
+
+
+def test_rare_insults_are_learnt_from_a_large_table(spark, tmp_path):
+    """Each of ten made-up insults stands in just the four labelled documents that a telling word needs."""
+    learnt = [i for i in range(30_000) if zlib.crc32(str(i).encode()) % 5]
+    insults = dict(zip(learnt[::500], [f"{word}ish" for word in WORDS[:10] for _ in range(4)]))
+    docs = spark.createDataFrame([(i, f"you {insults[i]} one" if i in insults else "good morning") for i in range(30_000)], "doc_id int, text string")
+    spark.createDataFrame([(i, int(i in insults)) for i in range(30_000)], "doc_id int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = {r.doc_id for r in corpus_pipeline.keep_civil(spark, docs, str(tmp_path)).select("doc_id").collect()}
+    assert kept == set(range(30_000)) - set(insults)

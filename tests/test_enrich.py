@@ -2,9 +2,9 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from hueline.operators.enrich import (cogroup_by_user, distinct_events, enrich_distinct, enrich_sql,
+from hueline.operators.enrich import (classify_lines, cogroup_by_user, distinct_events, enrich_distinct, enrich_sql,
                                       enrich_sql_fanout, fan_out, flatten_groups)
-from hueline.operators.events import project_events
+from hueline.operators.events import parse_events, project_events
 from hueline.operators.users import one_user_per_key
 
 from helpers import event, lines_df, users_df
@@ -76,3 +76,12 @@ def test_empty_input_keeps_schema(spark):
     empty = project_events(lines_df(spark, []).where(F.lit(False)))
     out = enrich_distinct(empty, users_df(spark, USERS))
     assert out.count() == 0 and out.columns == ["user_id", "color", "source", "created", "name", "email", "country"]
+
+
+def test_lines_are_joined_to_users_without_sorting_them(spark, capsys):
+    users = users_df(spark, [(1, "Ann", "a@x", "France")])
+    joined = classify_lines(parse_events(lines_df(spark, [event(1), event(2), ""])), users)
+    assert sorted((r.line_no, r.reason) for r in joined.collect() if r.reason) == [(2, "unknown_user"), (3, "blank")]
+    joined.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan

@@ -1,3 +1,4 @@
+import os
 import re
 
 import pytest
@@ -84,3 +85,9 @@ def test_index_job_reads_like_the_file_job(spark, scratch):
     assert {(r.user_id, r.color, r.event_source) for r in rows} == {(1, "red", "BATCH_ES"), (2, "blue", "BATCH_ES")}
     assert len(rows) == 2
     assert [r.doc_id for r in spark.read.parquet(f"{scratch}/q").collect()] == ["d4"]
+
+
+def test_judged_lines_are_not_sorted_by_outcome(spark, scratch):
+    accepted, rejected = B.split_by_outcome(B.classified_lines(lines_df(spark, VALUES), users_df(spark, USERS)), ["line_no"], "value", S.EVENT_KEY)
+    assert (accepted.count(), rejected.count()) == (5, 4)
+    assert not [name for file in accepted.inputFiles() for name in os.path.dirname(file).split("/") if "=" in name]

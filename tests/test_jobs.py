@@ -9,6 +9,7 @@ from hueline.operators.enrich import enrich_distinct
 from hueline.operators.events import project_events
 from hueline.plans import batch as B
 from hueline.sinks import tables as T
+from hueline.sources import tables as sources
 
 from helpers import event, lines_df, users_df
 
@@ -87,6 +88,15 @@ def test_index_job_reads_like_the_file_job(spark, scratch):
     assert [r.doc_id for r in spark.read.parquet(f"{scratch}/q").collect()] == ["d4"]
 
 
+def test_tasks_hold_a_bounded_number_of_events(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sources, "ROWS_PER_TASK", 50)
+    values = [event(1, created=f"2024-03-01T10:{i // 60:02}:{i % 60:02}Z") for i in range(1_000)]
+    accepted, _ = B.split_by_outcome(B.classified_lines(lines_df(spark, values), users_df(spark, USERS)), ["line_no"], "value", [*S.EVENT_KEY, "name", "email", "country"])
+    rows = B.enriched_rows(accepted, B.MODE_DISTINCT).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in rows) == 1_000
+    assert max(r["count"] for r in rows) <= 100
+
+
 def test_judged_lines_are_not_sorted_by_outcome(spark, scratch):
     accepted, rejected = B.split_by_outcome(B.classified_lines(lines_df(spark, VALUES), users_df(spark, USERS)), ["line_no"], "value", S.EVENT_KEY)
     assert (accepted.count(), rejected.count()) == (5, 4)

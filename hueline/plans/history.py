@@ -17,6 +17,7 @@ from hueline.plans.batch import QUARANTINE_SCHEMA, JobReport, run_enrichment, sp
 from hueline.session import scratch_path
 from hueline.sinks import tables
 from hueline.sinks.index import generated_ids, index_documents
+from hueline.sources.tables import deal
 
 LINE = ["file_name", "line_no"]
 
@@ -31,14 +32,14 @@ def run_as_of_job(lines: DataFrame, replies: DataFrame, output_table: str, quara
     spark, path = lines.sparkSession, scratch_path(lines.sparkSession, "versions")
     user_versions(project_users(replies)).select(F.col("id").alias("user_id"), *USER_ATTRS, "valid_from").write.parquet(path)
     versions = spark.read.parquet(path)
-    known = versions.select(F.col("user_id").alias("_known_")).distinct()
+    known = versions.select(F.col("user_id").alias("_known_")).distinct().hint("shuffle_hash")
     parsed = parse_events(lines)
     judged = parsed.join(known, parsed["user_id"] == known["_known_"], "left").withColumn(
         "reason", F.coalesce("reason", F.when(F.col("_known_").isNull(), F.lit(S.REASON_UNKNOWN_USER)))
     )
     accepted, rejected = split_by_outcome(judged, LINE, "value", S.EVENT_KEY)
     tables.append(rejected, quarantine_table, QUARANTINE_SCHEMA)
-    rows = as_of_join(accepted.distinct(), versions, "user_id", "created", "valid_from", USER_ATTRS, or_first=True)
+    rows = as_of_join(deal(accepted, S.EVENT_KEY).distinct(), versions, "user_id", "created", "valid_from", USER_ATTRS, or_first=True)
     tables.append(rows, output_table)
     return spark.read.parquet(output_table)
 
@@ -65,7 +66,7 @@ def run_history_job(lines: DataFrame, documents: DataFrame, messages: DataFrame,
     accepted, rejected = split_by_outcome(classify_lines(parsed, users), ["origin", "record"], "value", ["origin", "record", *S.EVENT_KEY, *USER_ATTRS])
     tables.merge_new_keys(rejected.distinct(), quarantine_table, ["origin", "record", "value"], rejected.schema)
     counts = [F.count_if(F.col("origin") == origin).alias(origin) for _, _, origin, _, _ in sources]
-    history = accepted.distinct().groupBy(*S.EVENT_KEY, *USER_ATTRS).agg(*counts)
+    history = deal(accepted, S.EVENT_KEY).distinct().groupBy(*S.EVENT_KEY, *USER_ATTRS).agg(*counts)
     tables.merge_new_keys(history, history_table, S.EVENT_KEY, history.schema)
     return lines.sparkSession.read.parquet(history_table)
 
@@ -82,7 +83,7 @@ def run_reindex_job(indexed: DataFrame, index: str, transport, quarantine_table:
     )
     tables.append(rejected.select("index_name", "doc_id", "reason"), quarantine_table)
     event = F.to_json(F.struct("user_id", "color", "source", F.unix_millis("created").alias("created")))
-    events = accepted.distinct().groupBy(*S.EVENT_KEY).agg(F.count(F.lit(1)).alias("copies")).withColumn("_event_", event)
+    events = deal(accepted, S.EVENT_KEY).distinct().groupBy(*S.EVENT_KEY).agg(F.count(F.lit(1)).alias("copies")).withColumn("_event_", event)
     events = events.select(generated_ids("_event_", run_id="event").alias("doc_id"), *S.EVENT_KEY, "copies")
     transport.recreate(index, S.INDEX_MAPPING)
     document = event_document(F.col("color"), F.col("source"), F.col("user_id"), F.col("created"))

@@ -125,7 +125,7 @@ def restate_users(output: DataFrame, users: DataFrame, restated_table: str, inco
     listed in ``incomplete_table``. Returns the corrected rows.
     """
     output_schema = ", ".join(f"{name} {kind}" for name, kind in output.dtypes)
-    now = user_status(users).select(F.col("id").alias("_id_"), "complete", *[F.col(a).alias(f"_{a}_") for a in USER_ATTRS])
+    now = user_status(users).select(F.col("id").alias("_id_"), "complete", *[F.col(a).alias(f"_{a}_") for a in USER_ATTRS]).hint("shuffle_hash")
     joined = output.join(now, output["user_id"] == now["_id_"], "left")
     changed = F.lit(False)
     for a in USER_ATTRS:
@@ -133,6 +133,6 @@ def restate_users(output: DataFrame, users: DataFrame, restated_table: str, inco
     corrected = F.coalesce(F.col("complete") & changed, F.lit(False))
     values = {a: F.when(F.col("_corrected_"), F.col(f"_{a}_")).otherwise(F.col(a)).alias(a) for a in USER_ATTRS}
     marked = joined.withColumn("_corrected_", corrected)
-    marked.select(*[values.get(c, F.col(c)) for c in output.columns], F.col("_corrected_").alias("corrected")).write.partitionBy("corrected").parquet(restated_table)
+    marked.select(*[values.get(c, F.col(c)) for c in output.columns], F.col("_corrected_").alias("corrected")).write.parquet(restated_table)
     marked.where("not complete").select("user_id").distinct().write.parquet(incomplete_table)
     return output.sparkSession.read.schema(f"{output_schema}, corrected boolean").parquet(restated_table).where("corrected").drop("corrected")

@@ -96,6 +96,16 @@ def landing_folder(file_name: str = "file_name"):
     return F.expr(f"left({file_name}, greatest(0, char_length({file_name}) - char_length(substring_index({file_name}, '/', -1)) - 1))")
 
 
+def lines_of_folder(lines: DataFrame, folder: str) -> DataFrame:
+    """The lines of the files that lie directly in ``folder``.
+
+    The first condition follows from the second, but the scan can use it to skip
+    the parts of a table that hold other folders.
+    """
+    inside = F.col("file_name").startswith(f"{folder}/") if folder else F.lit(True)
+    return lines.where(inside & (landing_folder() == folder))
+
+
 def run_incremental_load(lines: DataFrame, users: DataFrame, output_table: str, folders_table: str, quarantine_table: str) -> dict[str, JobReport]:
     """Load the landing folders that ``folders_table`` doesn't list yet, one after the other by name.
 
@@ -104,13 +114,12 @@ def run_incremental_load(lines: DataFrame, users: DataFrame, output_table: str,
     adds only what is missing. Returns a report for each folder loaded.
     """
     spark = lines.sparkSession
-    placed = lines.withColumn("_folder_", landing_folder())
     done = tables.read_table(spark, folders_table, schema=T.StructType([T.StructField("folder", T.StringType())]))
-    new = placed.select(F.col("_folder_").alias("folder")).distinct().join(done, "folder", "left_anti").orderBy("folder")
+    new = lines.select(landing_folder().alias("folder")).distinct().join(done, "folder", "left_anti").orderBy("folder")
     reports = {}
     for folder in [row.folder for row in new.collect()]:
         reports[folder] = run_enrichment(
-            placed.where(F.col("_folder_") == folder).drop("_folder_"), users, output_table, S.TAG_BATCH_FILE,
+            lines_of_folder(lines, folder), users, output_table, S.TAG_BATCH_FILE,
             quarantine_table=quarantine_table, merge_key=S.EVENT_KEY, labels={"load_folder": folder},
         )
         tables.append(spark.createDataFrame([(folder,)], "folder string"), folders_table)

@@ -116,6 +116,16 @@ def test_incremental_loads_write_each_event_once(spark, scratch):
     assert read() == want and spark.read.parquet(tables[2]).count() == 1
 
 
+def test_other_folders_are_skipped_by_the_scan(spark, scratch, capsys):
+    names = ["a/b/1", "a/b/c/2", "a/bc/3", "4", "/5", "a/b%/6", "a/b/7"]
+    spark.createDataFrame([(name, 1, "") for name in names], "file_name string, line_no bigint, value string").write.parquet(f"{scratch}/lines")
+    lines = spark.read.parquet(f"{scratch}/lines")
+    found = lambda folder: sorted(r.file_name for r in H.lines_of_folder(lines, folder).collect())
+    assert [found(f) for f in ("a/b", "a/b/c", "a", "")] == [["a/b/1", "a/b/7"], ["a/b/c/2"], [], ["/5", "4"]]
+    H.lines_of_folder(lines, "a/b").explain()
+    assert "StringStartsWith(file_name,a/b/)" in capsys.readouterr().out
+
+
 def test_changed_users_are_restated_once(spark, scratch):
     B.run_file_job(lines_df(spark, [event(1), event(1, "blue"), event(2)]), users_df(spark, USERS), f"{scratch}/out")
     now = users_df(spark, [(1, "Ann ", "ann@example.org", "France"), (2, None, "b", "c")])

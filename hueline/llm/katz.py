@@ -7,8 +7,9 @@ first word, and so on down to single words; backoff weights make each context su
 Words, pairs and triples outgrow any one machine, so none is broadcast. Texts are
 coded into blocks of word numbers. A block asks the owners of its words, then of its
 pairs, then of its triples, for their counts, once for each distinct one; owners add
-up the requests of all blocks and answer each. Answers and blocks are tables of
-packed arrays in the shared folder.
+up the requests of all blocks and answer each. Most pairs stand in one block alone;
+it then has all triples that begin with them and asks nobody. Answers and blocks are
+tables of packed arrays in the shared folder.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -163,12 +165,13 @@ class Block:
     """One block's texts with the numbers and counts of its words, and its distinct word pairs.
 
     Pairs are ordered by the bucket of their first word, triples by that of their first two, as are requests and answers.
+    Triples whose first two words no other block has come last.
     """
 
     def __init__(self, rows: pa.Table, buckets: int):
         self.buckets, self.name = buckets, rows.column("block")[0].as_py()
         self.answers = {(kind, bucket): data for kind, bucket, data in zip(*(rows.column(c).to_pylist() for c in ("kind", "bucket", "data")))}
-        self.ids, self.held, packed = pickle.loads(self.answers["text", None])
+        self.ids, self.held, packed = pickle.loads(self.answers.pop(("text", None)))
         self.lengths, self.codes, sizes, (end, start) = unpack(packed)
         self.numbers, self.counts = self.answered("numbers", sizes)
         self.begin = np.cumsum(self.lengths) - self.lengths
@@ -183,12 +186,13 @@ class Block:
         self.context = self.counts.copy()
         self.context[start] = self.counts[end]  # each text starts once and ends once
 
-    def answered(self, kind: str, sizes: np.ndarray) -> list[np.ndarray]:
-        return [np.concatenate(parts) for parts in zip(*(unpack(self.answers[kind, b]) for b in np.flatnonzero(sizes).tolist()))]
+    def answered(self, kind: str, sizes: np.ndarray, *own: list[np.ndarray]) -> list[np.ndarray]:
+        """The owners' answers, joined bucket by bucket, and behind them the block's own."""
+        return [np.concatenate(parts) for parts in zip(*(unpack(self.answers.pop((kind, b))) for b in np.flatnonzero(sizes).tolist()), *own)]
 
     def weigh_pairs(self, unigrams: Unigrams, factors: np.ndarray) -> None:
         """Each pair's count, the count of its first word as a context, and the chance of its second word there."""
-        self.pair_counts, *few, large, covered = self.answered("pair counts", self.sizes)
+        self.pair_counts, self.alone, *few, large, covered = self.answered("pair counts", self.sizes)
         starts, runs = _runs(self.first)
         taken = large + sum(r * factors[r] * n for r, n in enumerate(few, 1))
         times = self.context[self.first[starts]]
@@ -208,16 +212,27 @@ class Block:
         triples, at = np.unique(self.at[self.third - 1] * len(self.first) + self.at[self.third], return_inverse=True)
         pair = triples // len(self.first)
         mixed = self.numbers[self.first[pair]] * 0x9E3779B97F4A7 + self.numbers[self.second[pair]]
-        order, place, self.triple_sizes = _by_owner((mixed ^ (mixed >> 29)) % self.buckets, self.buckets)
+        owner = np.where(self.alone[pair], self.buckets, (mixed ^ (mixed >> 29)) % self.buckets)
+        order, place, sizes = _by_owner(owner, self.buckets + 1)
+        self.triple_sizes, self.asked = sizes[:-1], len(triples) - sizes[-1]
         self.pair, self.last = np.divmod(triples[order], len(self.first))
         self.triple_at = place[at]
+        self.here = np.bincount(self.triple_at[self.training[self.third]], minlength=len(triples))
 
-    def token_chances(self, factors: np.ndarray) -> np.ndarray:
+    def own_triples(self, least: int) -> list[np.ndarray]:
+        """What an owner would answer on the triples whose first two words no other block has."""
+        starts, runs = _runs(self.pair[self.asked :])
+        context = np.repeat(np.arange(len(starts)), runs)
+        counts, kinds, sums = _triple_sums(context, self.here[self.asked :], self.chance[self.last[self.asked :]], len(starts), least)
+        unseen = np.bincount(context[counts == 0], minlength=len(starts)) > 0
+        return [counts, kinds, unseen, *[s[unseen] for s in sums]]
+
+    def token_chances(self, factors: np.ndarray, least: int) -> np.ndarray:
         """Each token's chance after the two words before it."""
         chances = self.chance[self.at]
         if not len(self.third):
             return chances
-        counts, kinds, unseen, *few, large, covered = self.answered("triple counts", self.triple_sizes)
+        counts, kinds, unseen, *few, large, covered = self.answered("triple counts", self.triple_sizes, self.own_triples(least))
         starts, runs = _runs(self.pair)
         leaves = LEFT_OUT + sum(1 << r for r in range(1, DISCOUNTED + 1) if factors[r] < 1)
         times = self.pair_counts[self.pair[starts]] + (kinds & leaves == 0)
@@ -255,20 +270,30 @@ def _sums(owner: np.ndarray, totals: np.ndarray, chances: np.ndarray, contexts:
     ]
 
 
+def _triple_sums(context: np.ndarray, totals: np.ndarray, chances: np.ndarray, contexts: int, least: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The counts of the triples kept; per first two words, which counts occur, as bits, and the sums of ``_sums``."""
+    left_out = np.bincount(context[(totals > 0) & (totals < least)], minlength=contexts) > 0
+    kept = np.where(totals < least, 0, totals)
+    sums = _sums(context, kept, chances, contexts)
+    return kept, (left_out * LEFT_OUT + sum((n > 0) << r for r, n in enumerate(sums[:DISCOUNTED], 1))).astype(np.uint8), sums
+
+
 def _pair_owner(unigrams: Unigrams):
     def answer(requests: pa.Table) -> pa.Table:
-        """Add up the pairs, and sum for each first word what the pairs seen take."""
+        """Add up the pairs, tell which of them one block alone has, and sum for each first word what the pairs seen take."""
         asked = [unpack(d) for d in requests.column("data").to_pylist()]
         firsts, first_at = np.unique(np.concatenate([a[0] for a in asked]), return_inverse=True)
         first = np.repeat(first_at, np.concatenate([a[1] for a in asked]))
         second, second_at = np.unique(np.concatenate([a[2] for a in asked]), return_inverse=True)
         pairs, one, at = np.unique(first * len(second) + second_at, return_index=True, return_inverse=True)
         totals = np.bincount(at, np.concatenate([a[4] for a in asked]), len(pairs)).astype(np.int64)
+        alone = np.bincount(at, minlength=len(pairs)) == 1
         sums = _sums(first[one], totals, unigrams(np.concatenate([a[3] for a in asked])[one]), len(firsts))
         rows, pair_from, first_from = [(None, "seen", None, None, tally(totals))], 0, 0
         for block, bucket, a in zip(requests.column("block").to_pylist(), requests.column("bucket").to_pylist(), asked):
             mine = first_at[first_from : first_from + len(a[0])]
-            rows.append((block, "pair counts", bucket, pack(totals[at[pair_from : pair_from + len(a[2])]], *[s[mine] for s in sums]), None))
+            pair = at[pair_from : pair_from + len(a[2])]
+            rows.append((block, "pair counts", bucket, pack(totals[pair], alone[pair], *[s[mine] for s in sums]), None))
             pair_from, first_from = pair_from + len(a[2]), first_from + len(a[0])
         return table(rows)
 
@@ -277,10 +302,10 @@ def _pair_owner(unigrams: Unigrams):
 
 def _triple_asker(buckets: int, unigrams: Unigrams, factors: np.ndarray):
     def ask(rows: pa.Table) -> pa.Table:
-        block, out = Block(rows, buckets), []
+        block = Block(rows, buckets)
         block.weigh_pairs(unigrams, factors)
         block.find_triples()
-        here = np.bincount(block.triple_at[block.training[block.third]], minlength=len(block.pair))
+        out = [(block.name, "seen", block.name % buckets, None, tally(block.here[block.asked :]))]
         stop = np.cumsum(block.triple_sizes)
         for bucket in np.flatnonzero(block.triple_sizes).tolist():
             part = slice(stop[bucket] - block.triple_sizes[bucket], stop[bucket])
@@ -288,7 +313,7 @@ def _triple_asker(buckets: int, unigrams: Unigrams, factors: np.ndarray):
             pair, last = block.pair[part][starts], block.last[part]
             data = pack(
                 block.numbers[block.first[pair]], block.numbers[block.second[pair]], block.times[last[starts]], runs,
-                block.numbers[block.second[last]], block.pair_counts[last], here[part],
+                block.numbers[block.second[last]], block.pair_counts[last], block.here[part],
             )
             out.append((block.name, "triples", bucket, data, None))
         return table(out)
@@ -303,6 +328,10 @@ def _triple_owner(pair_factors: np.ndarray, least: int):
         The last two words of a triple that training has are a pair that it has, so their
         chance follows from counts. Sums go only to blocks with a triple that is not kept.
         """
+        rows = [(None, "seen", None, None, seen) for seen in requests.column("seen").to_pylist() if seen]
+        requests = requests.filter(pc.equal(requests.column("kind"), "triples"))
+        if not len(requests):
+            return table(rows)
         asked = [unpack(d) for d in requests.column("data").to_pylist()]
         every = lambda i: np.concatenate([a[i] for a in asked])
         middles, middle_at = np.unique(every(1), return_inverse=True)
@@ -312,12 +341,10 @@ def _triple_owner(pair_factors: np.ndarray, least: int):
         context = np.repeat(context_at, every(3))
         triples, one, at = np.unique(context * len(thirds) + third_at, return_index=True, return_inverse=True)
         totals = np.bincount(at, every(6), len(triples)).astype(np.int64)
-        seen, owner = tally(totals), context[one]
-        left_out = np.bincount(owner[(totals > 0) & (totals < least)], minlength=len(contexts)) > 0
-        totals[totals < least] = 0
-        sums = _sums(owner, totals, discounted(every(5)[one], pair_factors) / np.repeat(every(2), every(3))[one], len(contexts))
-        kinds = (left_out * LEFT_OUT + sum((n > 0) << r for r, n in enumerate(sums[:DISCOUNTED], 1))).astype(np.uint8)
-        rows, triple_from, context_from = [(None, "seen", None, None, seen)], 0, 0
+        rows.append((None, "seen", None, None, tally(totals)))
+        chances = discounted(every(5)[one], pair_factors) / np.repeat(every(2), every(3))[one]
+        totals, kinds, sums = _triple_sums(context[one], totals, chances, len(contexts), least)
+        triple_from, context_from = 0, 0
         for block, bucket, a in zip(requests.column("block").to_pylist(), requests.column("bucket").to_pylist(), asked):
             mine = context_at[context_from : context_from + len(a[0])]
             counts = totals[at[triple_from : triple_from + len(a[4])]]
@@ -329,7 +356,7 @@ def _triple_owner(pair_factors: np.ndarray, least: int):
     return answer
 
 
-def _scorer(buckets: int, unigrams: Unigrams, pair_factors: np.ndarray, factors: np.ndarray, total: int, words: int, id_type: pa.DataType):
+def _scorer(buckets: int, unigrams: Unigrams, pair_factors: np.ndarray, factors: np.ndarray, least: int, total: int, words: int, id_type: pa.DataType):
     def score(rows: pa.Table) -> pa.Table:
         block = Block(rows, buckets)
         block.weigh_pairs(unigrams, pair_factors)
@@ -338,7 +365,7 @@ def _scorer(buckets: int, unigrams: Unigrams, pair_factors: np.ndarray, factors:
         of_token = block.counts[block.codes]
         columns = [
             block.held, block.lengths, add((of_token > 0).astype(np.int64)), np.full(len(block.lengths), total),
-            add(np.log10((of_token + 1) / (total + words + 1))), add(np.log10(block.token_chances(factors))),
+            add(np.log10((of_token + 1) / (total + words + 1))), add(np.log10(block.token_chances(factors, least))),
         ]
         id_column = pa.ipc.open_stream(block.ids).read_all().column(0).cast(id_type)
         return pa.table([id_column, *map(pa.array, columns)], names=["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
@@ -379,7 +406,7 @@ def score_texts(docs: DataFrame, held_out_col: str, least: int = 1, id_col: str
     triples = paired.groupBy("block").applyInArrow(_triple_asker(buckets, unigrams, pair_factors), ROW)
     longest = materialize(triples.groupBy("bucket").applyInArrow(_triple_owner(pair_factors, least), ROW), "triples")
     factors = discounts(seen(longest, DISCOUNTED + 1))
-    scorer = _scorer(buckets, unigrams, pair_factors, factors, total, words, to_arrow_type(id_kind))
+    scorer = _scorer(buckets, unigrams, pair_factors, factors, least, total, words, to_arrow_type(id_kind))
     columns = "held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     scored = paired.union(longest.where("kind = 'triple counts'")).groupBy("block").applyInArrow(scorer, f"id {id_kind.simpleString()}, {columns}")
     return scored.withColumnRenamed("id", id_col)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hueline.llm import quality, secret_scan, sequences, simhash, toxicity
-from hueline.llm.queries import fold, read, tokenizer
+from hueline.llm.queries import read, tokenizer
 from hueline.llm.tables import materialize
 
 
@@ -29,8 +29,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop toxic documents, by a model learnt from the labels outside the held-out fold."""
-    model = toxicity.train(docs, read(spark, folder, "labels").where(fold(5) != 0))
+    """Drop toxic documents, by a model learnt from every label there is."""
+    model = toxicity.train(docs, read(spark, folder, "labels"))
     return without(docs, toxicity.score_toxicity(docs, model).where("score >= 0.5"))
 
 

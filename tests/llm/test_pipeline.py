@@ -67,3 +67,12 @@ def test_rare_insults_are_learnt_from_a_large_table(spark, tmp_path):
     spark.createDataFrame([(i, int(i in insults)) for i in range(30_000)], "doc_id int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     kept = {r.doc_id for r in corpus_pipeline.keep_civil(spark, docs, str(tmp_path)).select("doc_id").collect()}
     assert kept == set(range(30_000)) - set(insults)
+
+
+def test_every_label_is_learnt_from(spark, tmp_path):
+    """The made-up insult stands only in documents whose labels an evaluation would hold out."""
+    held = [i for i in range(200) if zlib.crc32(str(i).encode()) % 5 == 0]
+    docs = spark.createDataFrame([(i, "you bridgeish one" if i in held else "good morning") for i in range(200)], "doc_id int, text string")
+    spark.createDataFrame([(i, int(i in held)) for i in range(200)], "doc_id int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = {r.doc_id for r in corpus_pipeline.keep_civil(spark, docs, str(tmp_path)).select("doc_id").collect()}
+    assert kept == set(range(200)) - set(held)

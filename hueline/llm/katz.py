@@ -32,7 +32,7 @@ from hueline.llm.arrays import pack, unpack
 from hueline.llm.tables import map_batches, materialize
 from hueline.session import ship_package
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 DISCOUNTED = 5  # counts above this are taken as they are
 LEFT_OUT = 1  # marks contexts with triples too rare to keep, beside a bit for each discounted count
 END, START = b" ", b"\t"  # cannot be words
@@ -61,7 +61,7 @@ def discounts(seen: list[int]) -> np.ndarray:
 
 
 def discounted(counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    return counts * np.where(counts <= DISCOUNTED, factors[np.minimum(counts, DISCOUNTED)], 1.0)
+    return counts * np.append(factors, 1.0)[np.minimum(counts, DISCOUNTED + 1)]
 
 
 class Unigrams:
@@ -100,7 +100,7 @@ def _code_block(name: int, batches: list[pa.RecordBatch], buckets: int) -> list[
         for batch in batches:
             writer.write_batch(batch.select([0]))
     ids = sink.getvalue().to_pybytes()
-    data = pickle.dumps((ids, np.array(held, bool), pack(lengths, place[codes], sizes, place[:2])), protocol=5)
+    data = pickle.dumps((ids, np.array(held, bool), pack(lengths, place.astype(np.int32)[codes], sizes, place[:2])), protocol=5)
     rows = [(name, "text", None, data, None)]
     for bucket, part in enumerate(np.split(order, np.cumsum(sizes)[:-1])):
         if len(part):
@@ -147,12 +147,31 @@ def _word_owner(buckets: int):
     return answer
 
 
-def _by_owner(owner: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The order that puts each bucket's items together, each item's place in it, and the buckets' sizes."""
-    order = np.argsort(owner, kind="stable")
-    place = np.empty_like(order)
-    place[order] = np.arange(len(order))
-    return order, place, np.bincount(owner, minlength=buckets)
+def _sort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers from 0 in order, and where each stood, equal ones as they came; ``keys`` is used up.
+
+    They are sorted with their position in the low bits, where these fit: less time and memory than ``np.argsort``.
+    """
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        order = np.argsort(keys, kind="stable")
+        return keys[order], order
+    keys <<= bits
+    keys |= np.arange(len(keys))
+    keys.sort()
+    order = (keys & ((1 << bits) - 1)).astype(np.int32 if bits < 32 else np.int64)
+    keys >>= bits
+    return keys, order
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in order, where each stands first, and each key's place among them; ``keys`` is used up."""
+    keys, order = _sort(keys)
+    new = np.ones(len(keys), bool)
+    np.not_equal(keys[1:], keys[:-1], out=new[1:])
+    at = np.empty_like(order)
+    at[order] = np.cumsum(new, dtype=order.dtype) - 1
+    return keys[new], order[new], at
 
 
 def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -161,6 +180,20 @@ def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(keys))
 
 
+def _weigh(times: np.ndarray, factors: np.ndarray, kinds: np.ndarray, unseen: np.ndarray, *sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each context's counts are divided by, and its backoff weight where a word unseen after it needs one.
+
+    A context whose words seen leave nothing over is counted once more, for the words not seen after it.
+    """
+    *few, large, covered = sums
+    leaves = LEFT_OUT + sum(1 << r for r in range(1, DISCOUNTED + 1) if factors[r] < 1)
+    times = times + (kinds & leaves == 0)
+    taken = large + sum(r * factors[r] * n for r, n in enumerate(few, 1))
+    backoff = np.zeros(len(times))
+    backoff[unseen] = (1 - taken / times[unseen]) / (1 - covered)
+    return times, backoff
+
+
 class Block:
     """One block's texts with the numbers and counts of its words, and its distinct word pairs.
 
@@ -176,70 +209,87 @@ class Block:
         self.numbers, self.counts = self.answered("numbers", sizes)
         self.begin = np.cumsum(self.lengths) - self.lengths
         self.training = np.repeat(~self.held, self.lengths)
-        before = np.empty_like(self.codes)
-        before[1:] = self.codes[:-1]
-        before[self.begin] = start
-        pairs, at = np.unique(before * len(self.numbers) + self.codes, return_inverse=True)
-        order, place, self.sizes = _by_owner(self.numbers[pairs // len(self.numbers)] % buckets, buckets)
-        self.first, self.second = np.divmod(pairs[order], len(self.numbers))
-        self.at = place[at]
+        pairs = np.empty(len(self.codes), np.int64)
+        pairs[1:] = self.codes[:-1]
+        pairs[self.begin] = start
+        pairs *= len(self.numbers)
+        pairs += self.codes
+        pairs, _, self.at = _distinct(pairs)
+        self.first, self.second = (half.astype(np.int32) for half in np.divmod(pairs, len(self.numbers)))
+        self.sizes = np.bincount(self.numbers[self.first] % buckets, minlength=buckets)  # a bucket's words stand together
         self.context = self.counts.copy()
         self.context[start] = self.counts[end]  # each text starts once and ends once
 
     def answered(self, kind: str, sizes: np.ndarray, *own: list[np.ndarray]) -> list[np.ndarray]:
         """The owners' answers, joined bucket by bucket, and behind them the block's own."""
-        return [np.concatenate(parts) for parts in zip(*(unpack(self.answers.pop((kind, b))) for b in np.flatnonzero(sizes).tolist()), *own)]
+        parts = [unpack(self.answers.pop((kind, b))) for b in np.flatnonzero(sizes).tolist()] + [*own]
+        for part in parts:
+            part.reverse()
+        return [np.concatenate([part.pop() for part in parts]) for _ in range(len(parts[0]))]
 
     def weigh_pairs(self, unigrams: Unigrams, factors: np.ndarray) -> None:
         """Each pair's count, the count of its first word as a context, and the chance of its second word there."""
-        self.pair_counts, self.alone, *few, large, covered = self.answered("pair counts", self.sizes)
+        self.pair_counts, self.alone, *sums = self.answered("pair counts", self.sizes)
         starts, runs = _runs(self.first)
-        taken = large + sum(r * factors[r] * n for r, n in enumerate(few, 1))
-        times = self.context[self.first[starts]]
-        # A context whose pairs leave nothing over is counted once more, for the words not seen after it.
-        times = times + (taken >= times - 1e-9)
-        backoff = np.repeat((1 - taken / times) / (1 - covered), runs)
-        self.times = np.repeat(times, runs)
-        seen = discounted(self.pair_counts, factors) / self.times
-        self.chance = np.where(self.pair_counts > 0, seen, backoff * unigrams(self.counts[self.second]))
+        times, backoff = _weigh(self.context[self.first[starts]], factors, *sums)
+        self.times, backoff = np.repeat(times, runs), np.repeat(backoff, runs)
+        self.chance = backoff
+        self.chance *= unigrams(self.counts)[self.second]
+        seen = self.pair_counts > 0
+        self.chance[seen] = discounted(self.pair_counts[seen], factors) / self.times[seen]
+
+    def pair_owners(self) -> np.ndarray:
+        """The bucket that counts the triples beginning with each pair; one past the last for pairs that no other block has."""
+        mixed = self.numbers[self.first]
+        mixed *= 0x9E3779B97F4A7
+        mixed += self.numbers[self.second]
+        mixed ^= mixed >> 29
+        mixed %= self.buckets
+        mixed[self.alone] = self.buckets
+        return mixed.astype(np.int32)
 
     def find_triples(self) -> None:
         """Distinct triples whose first two words training has: as two pairs that share the middle word."""
-        follows = np.ones(len(self.codes), bool)
+        follows = np.zeros(len(self.codes), bool)
+        follows[1:] = (self.pair_counts > 0)[self.at[:-1]]
         follows[self.begin] = False
-        self.third = np.flatnonzero(follows)
-        self.third = self.third[self.pair_counts[self.at[self.third - 1]] > 0]
-        triples, at = np.unique(self.at[self.third - 1] * len(self.first) + self.at[self.third], return_inverse=True)
-        pair = triples // len(self.first)
-        mixed = self.numbers[self.first[pair]] * 0x9E3779B97F4A7 + self.numbers[self.second[pair]]
-        owner = np.where(self.alone[pair], self.buckets, (mixed ^ (mixed >> 29)) % self.buckets)
-        order, place, sizes = _by_owner(owner, self.buckets + 1)
+        self.third = np.flatnonzero(follows).astype(self.at.dtype)
+        owner = self.pair_owners()
+        by_second = owner * (self.numbers.max() + 1) + self.numbers[self.second]  # equal second words side by side pack well
+        _, order = _sort(by_second)
+        triples = np.empty(len(order), np.int64)
+        triples[order] = np.arange(len(order))
+        triples = triples[self.at[self.third - 1]]
+        triples *= len(order)
+        triples += self.at[self.third]
+        triples, _, self.triple_at = _distinct(triples)
+        self.last = (triples % len(order)).astype(order.dtype)
+        triples //= len(order)
+        self.pair = order[triples]
+        sizes = np.bincount(owner[self.pair], minlength=self.buckets + 1)
         self.triple_sizes, self.asked = sizes[:-1], len(triples) - sizes[-1]
-        self.pair, self.last = np.divmod(triples[order], len(self.first))
-        self.triple_at = place[at]
         self.here = np.bincount(self.triple_at[self.training[self.third]], minlength=len(triples))
 
     def own_triples(self, least: int) -> list[np.ndarray]:
         """What an owner would answer on the triples whose first two words no other block has."""
         starts, runs = _runs(self.pair[self.asked :])
         context = np.repeat(np.arange(len(starts)), runs)
-        counts, kinds, sums = _triple_sums(context, self.here[self.asked :], self.chance[self.last[self.asked :]], len(starts), least)
+        counts, kinds, sums = _context_sums(context, self.here[self.asked :], self.chance[self.last[self.asked :]], len(starts), least)
         unseen = np.bincount(context[counts == 0], minlength=len(starts)) > 0
         return [counts, kinds, unseen, *[s[unseen] for s in sums]]
 
     def token_chances(self, factors: np.ndarray, least: int) -> np.ndarray:
         """Each token's chance after the two words before it."""
-        chances = self.chance[self.at]
         if not len(self.third):
-            return chances
-        counts, kinds, unseen, *few, large, covered = self.answered("triple counts", self.triple_sizes, self.own_triples(least))
+            return self.chance[self.at]
+        counts, *sums = self.answered("triple counts", self.triple_sizes, self.own_triples(least))
         starts, runs = _runs(self.pair)
-        leaves = LEFT_OUT + sum(1 << r for r in range(1, DISCOUNTED + 1) if factors[r] < 1)
-        times = self.pair_counts[self.pair[starts]] + (kinds & leaves == 0)
-        taken = large + sum(r * factors[r] * n for r, n in enumerate(few, 1))
-        backoff = np.zeros(len(starts))
-        backoff[unseen] = (1 - taken / times[unseen]) / (1 - covered)
-        after_two = np.where(counts > 0, discounted(counts, factors) / np.repeat(times, runs), np.repeat(backoff, runs) * self.chance[self.last])
+        times, backoff = _weigh(self.pair_counts[self.pair[starts]], factors, *sums)
+        after_two = np.repeat(backoff, runs)
+        after_two *= self.chance[self.last]
+        kept = counts > 0
+        after_two[kept] = discounted(counts[kept], factors) / np.repeat(times, runs)[kept]
+        chances = self.chance[self.at]
         chances[self.third] = after_two[self.triple_at]
         return chances
 
@@ -270,8 +320,8 @@ def _sums(owner: np.ndarray, totals: np.ndarray, chances: np.ndarray, contexts:
     ]
 
 
-def _triple_sums(context: np.ndarray, totals: np.ndarray, chances: np.ndarray, contexts: int, least: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """The counts of the triples kept; per first two words, which counts occur, as bits, and the sums of ``_sums``."""
+def _context_sums(context: np.ndarray, totals: np.ndarray, chances: np.ndarray, contexts: int, least: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The counts kept, those of ``least`` or more; per context, which of them occur, as bits, and the sums of ``_sums``."""
     left_out = np.bincount(context[(totals > 0) & (totals < least)], minlength=contexts) > 0
     kept = np.where(totals < least, 0, totals)
     sums = _sums(context, kept, chances, contexts)
@@ -280,20 +330,26 @@ def _triple_sums(context: np.ndarray, totals: np.ndarray, chances: np.ndarray, c
 
 def _pair_owner(unigrams: Unigrams):
     def answer(requests: pa.Table) -> pa.Table:
-        """Add up the pairs, tell which of them one block alone has, and sum for each first word what the pairs seen take."""
+        """Add up the pairs, tell which of them one block alone has, and sum for each first word what the pairs seen take.
+
+        Sums go only to blocks with a pair that training has not.
+        """
         asked = [unpack(d) for d in requests.column("data").to_pylist()]
-        firsts, first_at = np.unique(np.concatenate([a[0] for a in asked]), return_inverse=True)
-        first = np.repeat(first_at, np.concatenate([a[1] for a in asked]))
-        second, second_at = np.unique(np.concatenate([a[2] for a in asked]), return_inverse=True)
-        pairs, one, at = np.unique(first * len(second) + second_at, return_index=True, return_inverse=True)
+        firsts, _, first_at = _distinct(np.concatenate([a[0] for a in asked]))
+        first = np.repeat(first_at.astype(np.int64), np.concatenate([a[1] for a in asked]))
+        second, _, second_at = _distinct(np.concatenate([a[2] for a in asked]))
+        pairs, one, at = _distinct(first * len(second) + second_at)
         totals = np.bincount(at, np.concatenate([a[4] for a in asked]), len(pairs)).astype(np.int64)
         alone = np.bincount(at, minlength=len(pairs)) == 1
-        sums = _sums(first[one], totals, unigrams(np.concatenate([a[3] for a in asked])[one]), len(firsts))
+        chances = unigrams(np.concatenate([a[3] for a in asked])[one])
+        _, kinds, sums = _context_sums(first[one], totals, chances, len(firsts), 1)
         rows, pair_from, first_from = [(None, "seen", None, None, tally(totals))], 0, 0
         for block, bucket, a in zip(requests.column("block").to_pylist(), requests.column("bucket").to_pylist(), asked):
             mine = first_at[first_from : first_from + len(a[0])]
             pair = at[pair_from : pair_from + len(a[2])]
-            rows.append((block, "pair counts", bucket, pack(totals[pair], alone[pair], *[s[mine] for s in sums]), None))
+            counts = totals[pair]
+            unseen = np.logical_or.reduceat(counts == 0, np.cumsum(a[1]) - a[1])
+            rows.append((block, "pair counts", bucket, pack(counts, alone[pair], kinds[mine], unseen, *[s[mine[unseen]] for s in sums]), None))
             pair_from, first_from = pair_from + len(a[2]), first_from + len(a[0])
         return table(rows)
 
@@ -312,7 +368,7 @@ def _triple_asker(buckets: int, unigrams: Unigrams, factors: np.ndarray):
             starts, runs = _runs(block.pair[part])
             pair, last = block.pair[part][starts], block.last[part]
             data = pack(
-                block.numbers[block.first[pair]], block.numbers[block.second[pair]], block.times[last[starts]], runs,
+                block.numbers[block.first[pair]], np.diff(block.numbers[block.second[pair]], prepend=0), block.times[last[starts]], runs,
                 block.numbers[block.second[last]], block.pair_counts[last], block.here[part],
             )
             out.append((block.name, "triples", bucket, data, None))
@@ -334,16 +390,16 @@ def _triple_owner(pair_factors: np.ndarray, least: int):
             return table(rows)
         asked = [unpack(d) for d in requests.column("data").to_pylist()]
         every = lambda i: np.concatenate([a[i] for a in asked])
-        middles, middle_at = np.unique(every(1), return_inverse=True)
-        firsts, first_at = np.unique(every(0), return_inverse=True)
-        contexts, context_at = np.unique(first_at * len(middles) + middle_at, return_inverse=True)
-        thirds, third_at = np.unique(every(4), return_inverse=True)
-        context = np.repeat(context_at, every(3))
-        triples, one, at = np.unique(context * len(thirds) + third_at, return_index=True, return_inverse=True)
+        middles, _, middle_at = _distinct(np.concatenate([np.cumsum(a[1]) for a in asked]))
+        firsts, _, first_at = _distinct(every(0))
+        contexts, _, context_at = _distinct(first_at.astype(np.int64) * len(middles) + middle_at)
+        thirds, _, third_at = _distinct(every(4))
+        context = np.repeat(context_at.astype(np.int64), every(3))
+        triples, one, at = _distinct(context * len(thirds) + third_at)
         totals = np.bincount(at, every(6), len(triples)).astype(np.int64)
         rows.append((None, "seen", None, None, tally(totals)))
         chances = discounted(every(5)[one], pair_factors) / np.repeat(every(2), every(3))[one]
-        totals, kinds, sums = _triple_sums(context[one], totals, chances, len(contexts), least)
+        totals, kinds, sums = _context_sums(context[one], totals, chances, len(contexts), least)
         triple_from, context_from = 0, 0
         for block, bucket, a in zip(requests.column("block").to_pylist(), requests.column("bucket").to_pylist(), asked):
             mine = context_at[context_from : context_from + len(a[0])]
@@ -391,7 +447,7 @@ def score_texts(docs: DataFrame, held_out_col: str, least: int = 1, id_col: str
     buckets = -(-size // BLOCK_BYTES) + 1
     coded = materialize(map_batches(texts, _coder(buckets), ROW), "coded")
     blocks = coded.where("kind = 'text'")
-    numbers = materialize(coded.where("kind = 'words'").groupBy("bucket").applyInArrow(_word_owner(buckets), ROW), "numbers")
+    numbers = materialize(coded.where("kind = 'words'").groupBy("bucket").applyInArrow(_word_owner(buckets), ROW), "numbers", free_shuffles=True)
 
     def seen(answers: DataFrame, n: int) -> list[int]:
         return [v or 0 for v in answers.where("kind = 'seen'").agg(*[F.sum(F.col("seen")[i]) for i in range(n)]).first()]
@@ -400,11 +456,11 @@ def score_texts(docs: DataFrame, held_out_col: str, least: int = 1, id_col: str
     unigrams = Unigrams(total, of_words)
     numbered = blocks.union(numbers.where("kind = 'numbers'"))
     pairs = numbered.groupBy("block").applyInArrow(_pair_asker(buckets), ROW)
-    weights = materialize(pairs.groupBy("bucket").applyInArrow(_pair_owner(unigrams), ROW), "pairs")
+    weights = materialize(pairs.groupBy("bucket").applyInArrow(_pair_owner(unigrams), ROW), "pairs", free_shuffles=True)
     pair_factors = discounts(seen(weights, DISCOUNTED + 1))
     paired = numbered.union(weights.where("kind = 'pair counts'"))
     triples = paired.groupBy("block").applyInArrow(_triple_asker(buckets, unigrams, pair_factors), ROW)
-    longest = materialize(triples.groupBy("bucket").applyInArrow(_triple_owner(pair_factors, least), ROW), "triples")
+    longest = materialize(triples.groupBy("bucket").applyInArrow(_triple_owner(pair_factors, least), ROW), "triples", free_shuffles=True)
     factors = discounts(seen(longest, DISCOUNTED + 1))
     scorer = _scorer(buckets, unigrams, pair_factors, factors, least, total, words, to_arrow_type(id_kind))
     columns = "held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"

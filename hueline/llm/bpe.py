@@ -26,6 +26,7 @@ from hueline.llm.tables import map_batches
 from hueline.llm.words import cut_texts, word_text
 
 BLOCK_BYTES = 6 << 20
+CUT_BYTES = 256 << 10
 BETWEEN = b"\xfe"  # never part of a word in UTF-8
 CUT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -67,15 +68,18 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block(held)
 
 
-def read_block(data: bytes) -> pa.Table:
-    return pa.ipc.open_stream(data).read_all()
+def read_block(data: bytes) -> Iterator[pa.RecordBatch]:
+    """The rows of a block, a few texts at a time: cut words take ten times their text."""
+    for batch in pa.ipc.open_stream(data):
+        rows = max(1, len(batch) * CUT_BYTES // max(1, batch.nbytes))
+        yield from (batch.slice(at, rows) for at in range(0, len(batch), rows))
 
 
 def _words_by_owner(data: bytes, buckets: int) -> list[list[bytes]]:
     """The distinct words of a block, sorted, for each of the buckets that own them."""
     owned, distinct = [[] for _ in range(buckets)], set()
-    for texts in read_block(data).column("text").chunks:  # a few megabytes each: cut words take ten times their text
-        distinct.update(*cut_texts(texts))
+    for rows in read_block(data):
+        distinct.update(*cut_texts(rows.column("text")))
     for word in distinct:
         owned[xxhash.xxh3_64_intdigest(word) % buckets].append(word)
     return [sorted(words) for words in owned]
@@ -110,8 +114,11 @@ def _owner(ranks, pattern: str):
 
 
 def _assembler(ranks, pattern: str, buckets: int, id_type: pa.DataType):
+    schema = pa.schema({"id": id_type, "ids": pa.binary()})
+
     def assemble(blocks: pa.Table, answers: pa.Table) -> pa.Table:
-        encoder, known, rows, ids = load_ranks(ranks.value, pattern)[0], {}, [], []
+        pa.default_memory_pool().release_unused()  # what earlier blocks took, before this one adds to it
+        encoder, known, encoded = load_ranks(ranks.value, pattern)[0], {}, []
         answered = dict(zip(answers.column("owner").to_pylist(), answers.column("ids").to_pylist()))
         for data in blocks.column("data").to_pylist():
             if not known:
@@ -122,10 +129,10 @@ def _assembler(ranks, pattern: str, buckets: int, id_type: pa.DataType):
                         known.update(zip(words, (joined[a:b] for a, b in zip([0, *ends], ends))))
                     else:  # the block was made anew after a loss, with other texts than those asked for
                         known.update((w, pack_ids(encoder.encode_ordinary(word_text(w)))) for w in words)
-            table = read_block(data)
-            rows += table.column("id").chunks
-            ids += [b"".join(map(known.__getitem__, words)) for texts in table.column("text").chunks for words in cut_texts(texts)]
-        return pa.table({"id": pa.chunked_array(rows, id_type), "ids": pa.array(ids, pa.binary())})
+            for rows in read_block(data):
+                ids = pa.array([b"".join(map(known.__getitem__, words)) for words in cut_texts(rows.column("text"))], pa.binary())
+                encoded.append(pa.RecordBatch.from_arrays([rows.column("id"), ids], schema=schema))
+        return pa.Table.from_batches(encoded, schema)
 
     return assemble
 

@@ -2,9 +2,12 @@
 
 import os
 import random
+import tracemalloc
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -37,6 +40,25 @@ def test_encode_equals_the_library_and_decodes_back(spark, docs):
     assert sorted(((r.doc_id, bytes(r.ids), bytes(r.decoded)) for r in found), key=key) == sorted(wanted, key=key)
 
 
+def test_only_a_few_texts_of_a_block_are_cut_at_a_time():
+    texts = pa.array(["a few common words again " * 100] * 2000)
+    rows = pa.RecordBatch.from_arrays([pa.array(range(2000)), texts], names=["id", "text"])
+    block = next(bpe._pack(iter([rows]))).column("data")[0].as_py()
+    asked = bpe._words_by_owner(block, 1)[0]
+    ids = pa.table({"owner": [0], "block": [0], "ids": [bpe.pack(np.ones(len(asked), np.uint32), np.arange(len(asked), dtype="<u4"))]})
+    with open(f"{FOLDER}/byte_bpe_multi_50k.tiktoken", "rb") as file:
+        ranks = SimpleNamespace(value=file.read())
+    bpe.load_ranks(ranks.value, bpe.CUT)
+    tracemalloc.start()
+    try:
+        encoded = bpe._assembler(ranks, bpe.CUT, 1, pa.int64())(pa.table({"data": [block]}), ids)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert encoded.num_rows == 2000
+    assert peak < 2 * texts.nbytes
+
+
 def test_counts_equal_the_library(docs):
     path = f"{FOLDER}/word_bpe_49k.json"
     tokenizer = Tokenizer.from_file(path)

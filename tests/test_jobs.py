@@ -45,6 +45,22 @@ def test_rerun_appends_again(spark, scratch):
     assert spark.read.parquet(f"{scratch}/out").count() == 2 * 5
 
 
+def test_rows_that_are_only_appended_are_not_stored_in_between(spark, scratch):
+    values, base = [*VALUES, None, event(None), event(2, "blue"), ""], spark.conf.get("spark.checkpoint.dir")
+    lines, users = lines_df(spark, values).union(lines_df(spark, values[:2])), users_df(spark, [*USERS, USERS[1]])
+    tables = lambda: {name for name in os.listdir(base) if name.startswith("judged-")}
+    before = tables()
+    report = B.run_sql_job(lines, users, f"{scratch}/out")
+    assert tables() == before
+    assert B.run_sql_job(lines, users, f"{scratch}/stored", f"{scratch}/quarantine").output_rows == report.output_rows == 11
+    assert len(tables() - before) == 1
+    found, stored = (spark.read.parquet(f"{scratch}/{name}") for name in ("out", "stored"))
+    assert found.dtypes == stored.dtypes
+    assert _fixed(found.collect()) == _fixed(stored.collect())
+    B.run_sql_job(lines.limit(0), users, f"{scratch}/empty")
+    assert spark.read.parquet(f"{scratch}/empty").count() == 0
+
+
 def test_strict_policy_fails_and_writes_nothing(spark, scratch):
     lines, users = lines_df(spark, VALUES, file_name="landing/a.json"), users_df(spark, USERS)
     with pytest.raises(B.RejectedInputError, match=r"landing/a\.json:\d+"):

op13_phrase_mining: cut and number words with Arrow

Symptom: Phrase mining spent most of its CPU time in Python, making an object of every word of every text and looking it up, twice over.
Evidence: Over 0.51 GB Python took 493 CPU seconds a GB and the JVM 325; on 21 MB of text, numbering the words took 3.9 s, sorting their suffixes 0.4 s.
Fix: Texts of a language are joined to blocks, which Arrow's own functions cut into words and number; a finished block is freed before the next is made.
Effect: at 0.6 GB of input CPU 1301 -> 927 s, shuffle 3.40 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.44 GB, longest task 37 -> 16 s, peak JVM execution memory of a task 336 -> 369 MB; at 6 GB of input CPU 10640 -> 6669 s, shuffle 35.28 -> 35.67 GB, spill 0.00 -> 0.00 GB, read 13.34 -> 13.34 GB, longest task 94 -> 50 s, peak JVM execution memory of a task 841 -> 841 MB; with hot keys, at 0.6 GB of input CPU 1132 -> 448 s, shuffle 0.86 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 53 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -11,10 +11,11 @@ part too small to hold a frequent phrase is given up unsorted.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, starmap
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from hueline.llm.tables import map_batches, materialize
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"  # end a piece; no phrase reaches across
+BLOCK_BYTES = 5_000_000  # of text; about a million words in most languages
 BLOCK_WORDS = 1_000_000
 BUCKET_ROWS = 250_000
 HOT_WORDS = 1000  # words that each make at least one in so many of all; there cannot be more of them
@@ -30,38 +32,41 @@ _MARK = b"\xff"  # never occurs in UTF-8
 _TO_MARKS = bytes.maketrans(BREAKS, _MARK * len(BREAKS))
 
 
-class _Index(dict):
-    """The words of a block, numbered as they come; the mark between pieces is 0."""
-
-    def __init__(self):
-        super().__init__({_MARK: 0})
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self)
-        return number
-
-
 def _blocks(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[tuple[str, list[bytes], np.ndarray, np.ndarray]]:
     """Blocks of about a million words of one language: the language, its distinct
     words, their numbers in order of the text, and which positions start a suffix.
 
-    A very long text is spread over several blocks. Each part also holds the
-    words that complete its last suffixes; those start suffixes in the next.
+    The mark between pieces is word 0. A very long text is spread over several
+    blocks. Each part also holds the words that complete its last suffixes; those
+    start suffixes in the next.
     """
-    blocks: dict[str, tuple[_Index, list[np.ndarray], list[np.ndarray]]] = {}
+    texts: dict[str, bytearray] = {}
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            words = text.lower().translate(_TO_MARKS).replace(_MARK, b" \xff ").split()
-            for at in range(0, len(words), BLOCK_WORDS):
-                index, numbers, starts = blocks.setdefault(lang, (_Index(), [], []))
-                part = [*words[at : at + BLOCK_WORDS + depth - 1], _MARK]
-                numbers.append(np.fromiter(map(index.__getitem__, part), np.int32, len(part)))
-                starts.append(np.arange(len(part)) < BLOCK_WORDS)
-                if sum(map(len, numbers)) >= BLOCK_WORDS:
-                    yield lang, list(index), np.concatenate(numbers), np.concatenate(starts)
-                    del blocks[lang]
-    for lang, (index, numbers, starts) in blocks.items():
-        yield lang, list(index), np.concatenate(numbers), np.concatenate(starts)
+            block = texts.setdefault(lang, bytearray())
+            block += text + _MARK
+            if len(block) >= BLOCK_BYTES:
+                yield from _numbered_words(lang, texts.pop(lang), depth)
+    for lang, block in texts.items():
+        yield from _numbered_words(lang, block, depth)
+
+
+def _numbered_words(lang: str, text: bytearray, depth: int) -> Iterator[tuple[str, list[bytes], np.ndarray, np.ndarray]]:
+    """The blocks of one run of texts, each of which ends with a mark."""
+    pieces = text.lower().translate(_TO_MARKS).replace(_MARK, b" \xff ").strip()
+    # Arrow cuts strings only, and at the same ASCII white space as bytes.split(); it doesn't look at other bytes.
+    mark, pieces = (pa.array([x], pa.large_binary()).cast(pa.large_string(), safe=False) for x in (_MARK, pieces))
+    words = pc.ascii_split_whitespace(pieces).flatten()
+    del pieces
+    size = -(-len(words) // max(1, round(len(words) / BLOCK_WORDS)))
+    for at in range(0, len(words), size):
+        part = pa.concat_arrays([mark, words[at : at + size + depth - 1]]).dictionary_encode()
+        if at + size >= len(words):
+            words = mark  # the last part has its own copy
+        distinct, numbers = part.dictionary.cast(pa.large_binary()).to_pylist(), part.indices.to_numpy()
+        del part
+        pa.default_memory_pool().release_unused()
+        yield lang, distinct, numbers, np.arange(len(numbers)) <= size
 
 
 def word_keys(lang: str, words: list[bytes], seed: int) -> np.ndarray:
@@ -104,24 +109,24 @@ def merged_suffixes(numbers: np.ndarray, starts: np.ndarray, distinct: int, dept
 
 
 def _cut_suffixes(seed: int, depth: int, hot, buckets: int):
-    def worker(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, words, numbers, starts in _blocks(batches, depth):
-            rows, counts = merged_suffixes(numbers, starts, len(words), depth)
-            keys = word_keys(lang, words, seed)
-            frequent = np.isin(keys, hot.value)
-            # Two hot words may start a large share of all suffixes: the words behind them route as well.
-            spread = frequent[rows[0]] & frequent[rows[1]]
-            rows = keys[rows]
-            route = rows[0].view(np.uint64) * np.uint64(3) + rows[1].view(np.uint64)
-            for more in rows[2:]:
-                route = np.where(spread, route * np.uint64(5) + more.view(np.uint64), route)
-            route = (route ^ (route >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array((route % np.uint64(buckets)).astype(np.int64)), pa.array(spread), *map(pa.array, rows), pa.array(counts)],
-                names=["bucket", "spread", *_names(depth), "n"],
-            )
-
-    return worker
+    def cut(lang: str, words: list[bytes], numbers: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
+        rows, counts = merged_suffixes(numbers, starts, len(words), depth)
+        keys = word_keys(lang, words, seed)
+        frequent = np.isin(keys, hot.value)
+        # Two hot words may start a large share of all suffixes: the words behind them route as well.
+        spread = frequent[rows[0]] & frequent[rows[1]]
+        rows = keys[rows]
+        route = rows[0].view(np.uint64) * np.uint64(3) + rows[1].view(np.uint64)
+        for more in rows[2:]:
+            route = np.where(spread, route * np.uint64(5) + more.view(np.uint64), route)
+        route = (route ^ (route >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)
+        return pa.RecordBatch.from_arrays(
+            [pa.array((route % np.uint64(buckets)).astype(np.int64)), pa.array(spread), *map(pa.array, rows), pa.array(counts)],
+            names=["bucket", "spread", *_names(depth), "n"],
+        )
+
+    # starmap lets go of a block before the next is made.
+    return lambda batches: starmap(cut, _blocks(batches, depth))
 
 
 def _names(depth: int) -> list[str]:

@@ -81,6 +81,17 @@ def test_phrases_reach_across_blocks_and_buckets(docs, rows, monkeypatch):
     assert sorted(map(tuple, phrases.mine_phrases(docs).collect())) == collocations(rows, 3, 10, 2000)
 
 
+def test_words_are_cut_at_ascii_white_space_only():
+    import pyarrow as pa
+
+    # Made-up texts, some of them no valid UTF-8.
+    texts = [b"", b" ", b".", b"Ab  aB\tc", b"\xc3( \xfe x", "a\u00a0b c\x85d \u2003".encode(), b"\x1ca b\x1d\x00", b"no end,"]
+    batch = pa.RecordBatch.from_arrays([pa.array(["en"] * len(texts)), pa.array(texts)], names=["lang", "text"])
+    [(lang, words, numbers, starts)] = phrases._blocks(iter([batch]), 3)
+    assert lang == "en" and words[0] == b"\xff" and len(set(words)) == len(words) and starts.all()
+    assert [words[i] for i in numbers if i] == [w for t in texts for w in t.lower().replace(b".", b" ").replace(b",", b" ").split()]
+
+
 def test_quicksort_counts_equal_a_count_of_prefixes():
     chance = np.random.default_rng(3)
     suffixes, counts = chance.integers(0, 6, (4, 3000)), chance.integers(1, 4, 3000)
